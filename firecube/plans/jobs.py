@@ -152,3 +152,63 @@ def olap_query_job(spark: SparkSession, source_dir: str) -> DataFrame:
         sets=[["regiao_uf", "ano"], ["regiao_uf"], []],
         grouping_id="nivel",
     )
+
+
+# ------------------------------------------------------------- audits
+
+
+def _audit(name):
+    from firecube.plans import audits
+
+    fn = getattr(audits, name)
+
+    def job(spark: SparkSession, source_dir: str) -> DataFrame:
+        return fn(warehouse_for(spark, source_dir))
+
+    job.__name__ = f"{name}_job"
+    job.__doc__ = fn.__doc__
+    return job
+
+
+audit_row_counts_job = _audit("audit_row_counts")
+audit_schema_job = _audit("audit_schema")
+profile_columns_job = _audit("profile_columns")
+audit_nulls_job = _audit("audit_nulls")
+audit_ranges_job = _audit("audit_ranges")
+audit_domain_job = _audit("audit_domain")
+audit_row_rules_job = _audit("audit_row_rules")
+audit_duplicates_job = _audit("audit_duplicates")
+audit_orphans_job = _audit("audit_orphans")
+audit_link_attributes_job = _audit("audit_link_attributes")
+audit_dependency_job = _audit("audit_dependency")
+audit_distinct_coverage_job = _audit("audit_distinct_coverage")
+audit_time_span_job = _audit("audit_time_span")
+audit_key_order_job = _audit("audit_key_order")
+shared_date_keys_job = _audit("shared_date_keys")
+dimension_coverage_job = _audit("dimension_coverage")
+earliest_fire_timestamps_job = _audit("earliest_fire_timestamps")
+
+
+def warehouse_audit_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The whole audit of a fresh build, written as a table and read back."""
+    from firecube.plans.audits import warehouse_audit
+    from firecube.session import new_work_dir
+
+    target = new_work_dir(spark, "warehouse-audit")
+    warehouse_audit(warehouse_for(spark, source_dir)).write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
+
+
+def temporal_gaps_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Largest gap between consecutive distinct timestamps of each cleaned source."""
+    from firecube.plans.audits import temporal_gaps
+
+    return temporal_gaps(clean_fires_job(spark, source_dir), clean_weather_job(spark, source_dir))
+
+
+def raw_input_validation_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Report on the raw inputs before cleaning."""
+    from firecube.plans.audits import raw_input_validation
+
+    return raw_input_validation(_raw(spark, source_dir, "fire_detections"),
+                                _raw(spark, source_dir, "weather_readings"))
