@@ -212,3 +212,208 @@ def raw_input_validation_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
     return raw_input_validation(_raw(spark, source_dir, "fire_detections"),
                                 _raw(spark, source_dir, "weather_readings"))
+
+
+# ------------------------------------------------- build, views, refresh
+
+
+def _build_spec(source_dir: str, target: str):
+    from firecube.plans.schemas import WAREHOUSE_TABLES
+    from firecube.sources.spec import BuildSpec
+
+    return BuildSpec.for_folders(source_dir, target, WAREHOUSE_TABLES)
+
+
+def warehouse_build_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Full refresh into a new folder; returns the seven tables and their row counts."""
+    from firecube.plans.warehouse import run_build
+    from firecube.session import new_work_dir
+
+    target = new_work_dir(spark, "warehouse-build")
+    return run_build(spark, _build_spec(source_dir, target), manifest=f"{target}/_manifest")
+
+
+def materialize_olap_views_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the eight OLAP results of a fresh build as catalog tables."""
+    from firecube.plans.views import materialize_views
+    from firecube.session import new_work_dir
+
+    return materialize_views(spark, warehouse_for(spark, source_dir), new_work_dir(spark, "olap-views"))
+
+
+def daily_refresh_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rebuild the warehouse, then refresh the stored OLAP results."""
+    from firecube.plans.views import daily_refresh
+    from firecube.session import new_work_dir
+
+    target = new_work_dir(spark, "daily-refresh")
+    return daily_refresh(spark, _build_spec(source_dir, f"{target}/tables"), f"{target}/views",
+                         manifest=f"{target}/tables/_manifest")
+
+
+# --------------------------------------------------------- incremental
+
+
+def _delivery_merge(spark: SparkSession, source_dir: str):
+    from firecube.plans.incremental import merge_fire_delivery
+
+    wh = warehouse_for(spark, source_dir)
+    delivery = clean_fires(_raw(spark, source_dir, "fire_delivery"))
+    return merge_fire_delivery(
+        wh.fct_queimada, wh.dim_data, wh.dim_local_queimada, wh.dim_local_clima, wh.dim_horario_queimada,
+        _raw(spark, source_dir, "state_directory"), _raw(spark, source_dir, "municipality_directory"), delivery)
+
+
+def dim_date_append_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The date dimension extended with the timestamps of the later delivery."""
+    from firecube.plans.incremental import append_dates
+
+    wh = warehouse_for(spark, source_dir)
+    return append_dates(wh.dim_data, clean_fires(_raw(spark, source_dir, "fire_delivery")))
+
+
+def dim_fire_location_append_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fire location dimension extended with the points of the later delivery."""
+    from firecube.plans.incremental import append_points
+
+    wh = warehouse_for(spark, source_dir)
+    return append_points(wh.dim_local_queimada, wh.dim_local_clima, _raw(spark, source_dir, "state_directory"),
+                         _raw(spark, source_dir, "municipality_directory"),
+                         clean_fires(_raw(spark, source_dir, "fire_delivery")))
+
+
+def fire_fact_upsert_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge the later delivery into a fresh build and store the merged tables.
+
+    The extended dimensions are written first, then the merged fact, each to
+    a new folder; the stored fact is returned.
+    """
+    from firecube.plans.incremental import merge_fire_delivery
+    from firecube.session import new_work_dir
+
+    target = new_work_dir(spark, "fire-upsert")
+    wh = warehouse_for(spark, source_dir)
+    states = _raw(spark, source_dir, "state_directory")
+    munis = _raw(spark, source_dir, "municipality_directory")
+    delivery = clean_fires(_raw(spark, source_dir, "fire_delivery"))
+    merged = merge_fire_delivery(wh.fct_queimada, wh.dim_data, wh.dim_local_queimada, wh.dim_local_clima,
+                                 wh.dim_horario_queimada, states, munis, delivery)
+    merged.dim_data.write.mode("overwrite").parquet(f"{target}/dim_data")
+    merged.dim_local_queimada.write.mode("overwrite").parquet(f"{target}/dim_local_queimada")
+    dates = spark.read.parquet(f"{target}/dim_data")
+    points = spark.read.parquet(f"{target}/dim_local_queimada")
+    again = merge_fire_delivery(wh.fct_queimada, dates, points, wh.dim_local_clima, wh.dim_horario_queimada,
+                                states, munis, delivery)
+    again.fct_queimada.write.mode("overwrite").parquet(f"{target}/fct_queimada")
+    return spark.read.parquet(f"{target}/fct_queimada")
+
+
+# ------------------------------------------------------------ streaming
+
+
+def _stream_source(source_dir: str, name: str) -> str:
+    # The file source watches a folder or a glob; the glob picks this table's files.
+    return f"{source_dir.rstrip('/')}/{name}.parquet*"
+
+
+def stream_fire_ingest_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream the detections into the deduplicated detection table."""
+    from firecube.session import new_work_dir
+    from firecube.streaming.ingest import fire_ingest, fire_table
+
+    work = new_work_dir(spark, "stream-fires")
+    fire_ingest(spark, _stream_source(source_dir, "fire_detections"), f"{work}/table", f"{work}/checkpoint")
+    return fire_table(spark, f"{work}/table")
+
+
+def stream_weather_ingest_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream the readings into the deduplicated reading table."""
+    from firecube.session import new_work_dir
+    from firecube.streaming.ingest import weather_ingest, weather_table
+
+    work = new_work_dir(spark, "stream-weather")
+    weather_ingest(spark, _stream_source(source_dir, "weather_readings"), f"{work}/table", f"{work}/checkpoint")
+    return weather_table(spark, f"{work}/table")
+
+
+def stream_daily_fire_counts_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Running fire counts and fire power per state and day over the detection stream."""
+    from firecube.session import new_work_dir
+    from firecube.streaming.ingest import daily_fire_counts, daily_table
+
+    work = new_work_dir(spark, "stream-daily")
+    daily_fire_counts(spark, _stream_source(source_dir, "fire_detections"), f"{work}/table", f"{work}/checkpoint")
+    return daily_table(spark, f"{work}/table")
+
+
+# ---------------------------------------------------------- maintenance
+
+
+def table_rewrite_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rewrite the fire fact compactly (zstd, at most 1 M rows per file) and publish it."""
+    from firecube.plans.maintenance import publish, rewrite_table
+    from firecube.session import new_work_dir
+
+    location = new_work_dir(spark, "fct-queimada-compact")
+    rewrite_table(warehouse_for(spark, source_dir).fct_queimada, location, compression="zstd",
+                  max_records_per_file=1_000_000)
+    return publish(spark, f"fct_queimada_{location.rsplit('-', 1)[-1]}", location)
+
+
+def table_cluster_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Both facts laid out by date key ranges (sorted by date, then location);
+    returns the clustered fire fact."""
+    from firecube.plans.maintenance import cluster_table
+    from firecube.session import new_work_dir
+
+    wh = warehouse_for(spark, source_dir)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions", "8"))
+    root = new_work_dir(spark, "clustered")
+    cluster_table(wh.fct_queimada, f"{root}/fct_queimada", ["id_data", "id_local"], parts)
+    cluster_table(wh.fct_clima, f"{root}/fct_clima", ["id_data", "id_local"], parts)
+    return spark.read.parquet(f"{root}/fct_queimada")
+
+
+def table_analyze_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Column statistics of the seven tables, also stored in the catalog for the planner."""
+    from firecube.plans.maintenance import analyze_tables, column_statistics, publish
+    from firecube.plans.warehouse import warehouse_root
+    from firecube.session import new_work_dir
+
+    wh = warehouse_for(spark, source_dir)
+    root = warehouse_root(spark, source_dir)
+    suffix = new_work_dir(spark, "stats").rsplit("-", 1)[-1]
+    names = {}
+    for t in wh.tables():
+        names[f"{t}_{suffix}"] = t
+        publish(spark, f"{t}_{suffix}", f"{root}/{t}")
+    analyze_tables(spark, names)
+    out = None
+    for t, df in wh.tables().items():
+        part = column_statistics(t, df)
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+# ---------------------------------------------------------------- misc
+
+
+def load_municipality_directory_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The municipality directory conformed to code and name."""
+    from firecube.plans.directories import conform_municipalities
+
+    return conform_municipalities(_raw(spark, source_dir, "municipality_directory"))
+
+
+def approx_distinct_locations_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate distinct fire points per state, for sizing the location dimension."""
+    from firecube.plans.sizing import approx_distinct_points
+
+    return approx_distinct_points(clean_fires_job(spark, source_dir))
+
+
+def approx_duplicate_share_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate share of detections whose time-place key repeats."""
+    from firecube.plans.sizing import approx_duplicate_share
+
+    return approx_duplicate_share(clean_fires_job(spark, source_dir))

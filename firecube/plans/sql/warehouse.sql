@@ -23,6 +23,18 @@ clean_weather AS (
   FROM weather_readings
   WHERE sigla_uf IS NOT NULL AND id_municipio IS NOT NULL
 ),
+clean_delivery AS (
+  SELECT ano, mes, data_hora, bioma, sigla_uf,
+         CASE WHEN regexp_full_match(trim(id_municipio), '[+-]?[0-9]+')
+              THEN TRY_CAST(trim(id_municipio) AS INTEGER) END AS id_municipio,
+         latitude, longitude, satelite,
+         NULLIF(TRY_CAST(trunc(dias_sem_chuva) AS BIGINT), -999) AS dias_sem_chuva,
+         precipitacao,
+         NULLIF(risco_fogo, -999) AS risco_fogo,
+         potencia_radiativa_fogo
+  FROM fire_delivery
+  WHERE bioma IS NOT NULL
+),
 states AS (SELECT DISTINCT sigla, nome, regiao FROM state_directory),
 municipalities AS (SELECT DISTINCT id_municipio, nome_municipio FROM municipality_directory),
 all_ts AS (

@@ -188,13 +188,15 @@ MANIFEST_OUT = T.StructType([
 
 
 def run_build(spark: SparkSession, spec: BuildSpec, manifest: str | None = None,
-              resume: bool = False) -> DataFrame:
+              resume: bool = False, only: list[str] | None = None) -> DataFrame:
     """Run a full build (or finish an interrupted one) and return its manifest.
 
     Sources are checked against their declared columns before use; every
     sink writes by overwrite; a failed write raises.  With ``resume`` the
     tables the latest run recorded as finished are kept, and everything else
-    is written again (overwriting any half-written output).
+    is written again (overwriting any half-written output).  ``only``
+    limits the run to some tables (the others must already be stored); the
+    manifest then lists just those.
     """
     if spec.shuffle_partitions:
         spark.conf.set("spark.sql.shuffle.partitions", str(spec.shuffle_partitions))
@@ -216,6 +218,8 @@ def run_build(spark: SparkSession, spec: BuildSpec, manifest: str | None = None,
 
     counts: dict[str, int] = {}
     for name, make in table_builders(spark, raw, stored, spec.shuffle_partitions).items():
+        if only is not None and name not in only:
+            continue
         if name in done:
             counts[name] = done[name]
             continue
@@ -226,7 +230,7 @@ def run_build(spark: SparkSession, spec: BuildSpec, manifest: str | None = None,
         counts[name] = back.count()
         if manifest:
             _record(spark, manifest, build_id, "done", name, counts[name])
-    return spark.createDataFrame([(n, counts[n]) for n in WAREHOUSE_TABLES], MANIFEST_OUT)
+    return spark.createDataFrame([(n, counts[n]) for n in WAREHOUSE_TABLES if n in counts], MANIFEST_OUT)
 
 
 # --------------------------------------------------------- per-session cache
@@ -234,12 +238,11 @@ def run_build(spark: SparkSession, spec: BuildSpec, manifest: str | None = None,
 _BUILT: dict[tuple[str, str], str] = {}
 
 
-def warehouse_for(spark: SparkSession, source_dir: str) -> Warehouse:
-    """The warehouse built from the raw tables in ``source_dir``.
+def warehouse_root(spark: SparkSession, source_dir: str) -> str:
+    """Folder of the warehouse built from the raw tables in ``source_dir``.
 
-    Built once per session and source folder into the shared working folder,
-    then opened from storage, so queries get Parquet scans with column
-    pruning and filter pushdown.
+    Built once per session and source folder into the shared working
+    folder; later calls reuse it.
     """
     key = (spark.sparkContext.applicationId, os.path.abspath(source_dir))
     root = _BUILT.get(key)
@@ -248,4 +251,10 @@ def warehouse_for(spark: SparkSession, source_dir: str) -> Warehouse:
         spec = BuildSpec.for_folders(source_dir, root, WAREHOUSE_TABLES)
         run_build(spark, spec)
         _BUILT[key] = root
-    return Warehouse.read(spark, root)
+    return root
+
+
+def warehouse_for(spark: SparkSession, source_dir: str) -> Warehouse:
+    """The warehouse built from ``source_dir``, opened from storage, so
+    queries get Parquet scans with column pruning and filter pushdown."""
+    return Warehouse.read(spark, warehouse_root(spark, source_dir))

@@ -9,6 +9,35 @@ from firecube.plans.reference_sql import available, reference_query
 from tests.compare import assert_same_rows, duck_rows, spark_rows
 
 JOBS = {
+    "audit_row_counts": jobs.audit_row_counts_job,
+    "audit_nulls": jobs.audit_nulls_job,
+    "audit_ranges": jobs.audit_ranges_job,
+    "audit_domain": jobs.audit_domain_job,
+    "audit_row_rules": jobs.audit_row_rules_job,
+    "audit_duplicates": jobs.audit_duplicates_job,
+    "audit_orphans": jobs.audit_orphans_job,
+    "audit_link_attributes": jobs.audit_link_attributes_job,
+    "audit_dependency": jobs.audit_dependency_job,
+    "audit_distinct_coverage": jobs.audit_distinct_coverage_job,
+    "audit_time_span": jobs.audit_time_span_job,
+    "audit_key_order": jobs.audit_key_order_job,
+    "profile_columns": jobs.profile_columns_job,
+    "temporal_gaps": jobs.temporal_gaps_job,
+    "shared_date_keys": jobs.shared_date_keys_job,
+    "dimension_coverage": jobs.dimension_coverage_job,
+    "raw_input_validation": jobs.raw_input_validation_job,
+    "earliest_fire_timestamps": jobs.earliest_fire_timestamps_job,
+    "load_municipality_directory": jobs.load_municipality_directory_job,
+    "warehouse_build": jobs.warehouse_build_job,
+    "table_rewrite": jobs.table_rewrite_job,
+    "table_cluster": jobs.table_cluster_job,
+    "materialize_olap_views": jobs.materialize_olap_views_job,
+    "stream_fire_ingest": jobs.stream_fire_ingest_job,
+    "stream_weather_ingest": jobs.stream_weather_ingest_job,
+    "stream_daily_fire_counts": jobs.stream_daily_fire_counts_job,
+    "dim_date_append": jobs.dim_date_append_job,
+    "dim_fire_location_append": jobs.dim_fire_location_append_job,
+    "fire_fact_upsert": jobs.fire_fact_upsert_job,
     "clean_fires": jobs.clean_fires_job,
     "clean_weather": jobs.clean_weather_job,
     "dim_date": jobs.dim_date_job,
@@ -37,10 +66,15 @@ JOBS = {
 
 
 def test_every_reference_has_a_job():
-    missing = [n for n in available() if n not in JOBS]
+    missing = [n for n in available() if n not in JOBS and n not in WITH_SETUP]
     assert not missing
 
 
+# Queries whose reference needs an earlier run to exist first; their tests
+# live beside the code that prepares that state.
+WITH_SETUP = {"warehouse_resume"}
+
+
 @pytest.mark.parametrize("name", sorted(JOBS))
 def test_matches_reference(spark, sf001, name):
     if name not in available():
