@@ -24,8 +24,12 @@ def available() -> list[str]:
 
 def reference_query(name: str) -> str:
     """A complete statement: the warehouse definitions followed by the query."""
-    body = (_SQL / f"{name}.sql").read_text(encoding="utf-8").strip().rstrip(";")
-    return f"WITH {_strip_comments(warehouse_definitions())}\n{body}"
+    return with_warehouse((_SQL / f"{name}.sql").read_text(encoding="utf-8"))
+
+
+def with_warehouse(body: str) -> str:
+    """Prefix a query over the warehouse tables with their definitions."""
+    return f"WITH {_strip_comments(warehouse_definitions())}\n{body.strip().rstrip(';')}"
 
 
 def _strip_comments(sql: str) -> str:

@@ -32,6 +32,7 @@ JOBS = {
     "table_rewrite": jobs.table_rewrite_job,
     "table_cluster": jobs.table_cluster_job,
     "materialize_olap_views": jobs.materialize_olap_views_job,
+    "daily_refresh": jobs.daily_refresh_job,
     "stream_fire_ingest": jobs.stream_fire_ingest_job,
     "stream_weather_ingest": jobs.stream_weather_ingest_job,
     "stream_daily_fire_counts": jobs.stream_daily_fire_counts_job,
@@ -66,15 +67,10 @@ JOBS = {
 
 
 def test_every_reference_has_a_job():
-    missing = [n for n in available() if n not in JOBS and n not in WITH_SETUP]
+    missing = [n for n in available() if n not in JOBS]
     assert not missing
 
 
-# Queries whose reference needs an earlier run to exist first; their tests
-# live beside the code that prepares that state.
-WITH_SETUP = {"warehouse_resume"}
-
-
 @pytest.mark.parametrize("name", sorted(JOBS))
 def test_matches_reference(spark, sf001, name):
     if name not in available():
