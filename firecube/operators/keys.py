@@ -5,8 +5,8 @@ table into one task.  Here the distinct members are range-partitioned on the
 natural key (after ``distinct`` every key is unique, so the ranges are even
 whatever the skew of the source), sorted inside each partition, and numbered
 locally with ``monotonically_increasing_id``.  The numbered rows are written
-to the reliable checkpoint folder, which fixes the numbering even if an
-executor is lost later.  Per-partition counts form a table with one row per
+once as a staging table in the shared checkpoint folder, which fixes the
+numbering for every later use and survives the loss of an executor.  Per-partition counts form a table with one row per
 partition, a size bounded by the partition count; their running sums are the
 offsets that turn local numbers into the global 0-based rank.
 """
@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from firecube.session import ensure_checkpoint_dir
+from firecube.session import new_work_dir
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row number in the low 33 bits
 
@@ -42,18 +42,20 @@ def dense_keys(members: DataFrame, order_by: Sequence[str], key: str,
 
     ``members`` must already be distinct on ``order_by``.  The key column is
     an ``int`` placed first; ties cannot occur because the natural key is
-    unique.  The result is materialized (checkpointed), so using it twice
-    gives the same keys.
+    unique.  The numbering is materialized as a staging table, so using the
+    result twice gives the same keys.
     """
-    ensure_checkpoint_dir(members.sparkSession)
+    spark = members.sparkSession
     n = _target_partitions(members, partitions)
     order = natural_order(order_by)
-    numbered = (
+    staging = new_work_dir(spark, "keys")
+    (
         members.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
         .withColumn("_mid", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
+        .write.mode("errorifexists").parquet(staging)
     )
+    numbered = spark.read.parquet(staging)
     part = F.shiftrightunsigned(F.col("_mid"), _LOCAL_BITS)
     local = F.col("_mid") - F.shiftleft(part, _LOCAL_BITS)
     # One row per partition: a table whose size is bounded by ``n``.

@@ -223,18 +223,28 @@ def duplicates(df: DataFrame, table: str, keys: Sequence[str], share_limit: floa
     return report_row(shared, table, "duplicate_share", label, "_share", Limit.at_most(share_limit))
 
 
-def orphans(child: DataFrame, child_table: str, fk: str, parent: DataFrame, parent_key: str,
-            nullable: bool = False) -> DataFrame:
-    """Two rows: non-NULL foreign keys with no parent, and NULL foreign keys."""
-    keys = parent.select(F.col(parent_key).alias("_pk")).distinct()
-    dangling = (
+def null_fk(fk: str, nullable: bool = False) -> ScalarRule:
+    """NULL foreign keys; for a nullable bridge column the rule only reports."""
+    return ScalarRule("null_fk", fk, F.count_if(F.col(fk).isNull()), Limit(always=True) if nullable else ZERO)
+
+
+def dangling(child: DataFrame, child_table: str, fk: str, parent: DataFrame, parent_key: str) -> DataFrame:
+    """Non-NULL foreign keys with no parent row (an anti join, so a repeated
+    parent key does not matter)."""
+    keys = parent.select(F.col(parent_key).alias("_pk"))
+    missing = (
         child.select(F.col(fk).alias("_fk")).where(F.col("_fk").isNotNull())
         .join(keys, F.col("_fk") == F.col("_pk"), "left_anti")
         .agg(F.count(F.lit(1)).alias("_o"))
     )
-    nulls = child.agg(F.count_if(F.col(fk).isNull()).alias("_o"))
-    return report_row(dangling, child_table, "dangling_fk", fk, "_o").unionByName(
-        report_row(nulls, child_table, "null_fk", fk, "_o", Limit(always=True) if nullable else ZERO))
+    return report_row(missing, child_table, "dangling_fk", fk, "_o")
+
+
+def orphans(child: DataFrame, child_table: str, fk: str, parent: DataFrame, parent_key: str,
+            nullable: bool = False) -> DataFrame:
+    """Two rows: non-NULL foreign keys with no parent, and NULL foreign keys."""
+    nulls = TableRules(child_table, [null_fk(fk, nullable)]).report(child)
+    return dangling(child, child_table, fk, parent, parent_key).unionByName(nulls)
 
 
 def link_agrees(child: DataFrame, child_table: str, bridge: str, parent: DataFrame, parent_key: str,

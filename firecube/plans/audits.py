@@ -178,11 +178,19 @@ REFERENCES = [
 
 
 def orphan_report(tables: Mapping[str, DataFrame], only: set[str] | None = None) -> DataFrame:
-    parts = [Q.orphans(tables[c], c, fk, tables[p], pk, nullable)
-             for c, fk, p, pk, nullable in REFERENCES if only is None or (c in only and p in only)]
+    refs = [r for r in REFERENCES if only is None or (r[0] in only and r[2] in only)]
+    parts = [Q.dangling(tables[c], c, fk, tables[p], pk) for c, fk, p, pk, _ in refs]
+    parts.append(_scalar_report(tables, [null_fk_rules(refs)]))
     return Q.union_reports(_spark(tables), parts)
 
 
+def null_fk_rules(refs=REFERENCES) -> dict[str, list[Q.ScalarRule]]:
+    out: dict[str, list[Q.ScalarRule]] = {}
+    for c, fk, _p, _pk, nullable in refs:
+        out.setdefault(c, []).append(Q.null_fk(fk, nullable))
+    return out
+
+
 def link_report(tables: Mapping[str, DataFrame], only: set[str] | None = None) -> DataFrame:
     parts = []
     if only is None or {"dim_local_queimada", "dim_local_clima"} <= only:
@@ -306,11 +314,12 @@ def warehouse_audit(wh, limits=None, share_limits=None, minimums=None, duplicate
         if not ok:
             bad[t] = bad.get(t, 0) + 1
     good = {t for t in WAREHOUSE_TABLES if t not in bad}
+    refs = [r for r in REFERENCES if r[0] in good and r[2] in good]
     parts = [
         _scalar_report(tables, [row_count_rules(limits), null_rules(share_limits), range_rules(), domain_rules(),
-                                row_rules(), distinct_rules(minimums)], only=good),
+                                row_rules(), distinct_rules(minimums), null_fk_rules(refs)], only=good),
         duplicate_report(tables, duplicate_share, only=good),
-        orphan_report(tables, only=good),
+        *[Q.dangling(tables[c], c, fk, tables[p], pk) for c, fk, p, pk, _ in refs],
         link_report(tables, only=good),
         dependency_report(tables, only=good),
         key_order_report(tables, only=good),

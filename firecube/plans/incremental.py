@@ -55,7 +55,16 @@ def merge_fire_delivery(fct_queimada: DataFrame, dim_data: DataFrame, dim_local_
     """
     dates = append_dates(dim_data, delivery_clean)
     points = append_points(dim_local_queimada, dim_local_clima, states, municipalities, delivery_clean)
+    return MergeResult(dates, points, upsert_fire_fact(fct_queimada, dates, points, dim_minute, delivery_clean))
+
+
+def upsert_fire_fact(fct_queimada: DataFrame, dates: DataFrame, points: DataFrame, dim_minute: DataFrame,
+                     delivery_clean: DataFrame) -> DataFrame:
+    """The fire fact with the delivery's key triples replaced or added.
+
+    ``dates`` and ``points`` must already hold every delivery member (see
+    ``append_dates`` and ``append_points``).
+    """
     incoming = fact_fire(delivery_clean, dates, points, dim_minute)
     kept = anti_join(fct_queimada, incoming, FACT_KEYS, null_safe=True)
-    merged = kept.select(*FCT_QUEIMADA.fieldNames()).unionByName(incoming.select(*FCT_QUEIMADA.fieldNames()))
-    return MergeResult(dates, points, merged)
+    return kept.select(*FCT_QUEIMADA.fieldNames()).unionByName(incoming.select(*FCT_QUEIMADA.fieldNames()))

@@ -254,16 +254,6 @@ def daily_refresh_job(spark: SparkSession, source_dir: str) -> DataFrame:
 # --------------------------------------------------------- incremental
 
 
-def _delivery_merge(spark: SparkSession, source_dir: str):
-    from firecube.plans.incremental import merge_fire_delivery
-
-    wh = warehouse_for(spark, source_dir)
-    delivery = clean_fires(_raw(spark, source_dir, "fire_delivery"))
-    return merge_fire_delivery(
-        wh.fct_queimada, wh.dim_data, wh.dim_local_queimada, wh.dim_local_clima, wh.dim_horario_queimada,
-        _raw(spark, source_dir, "state_directory"), _raw(spark, source_dir, "municipality_directory"), delivery)
-
-
 def dim_date_append_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """The date dimension extended with the timestamps of the later delivery."""
     from firecube.plans.incremental import append_dates
@@ -285,26 +275,22 @@ def dim_fire_location_append_job(spark: SparkSession, source_dir: str) -> DataFr
 def fire_fact_upsert_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge the later delivery into a fresh build and store the merged tables.
 
-    The extended dimensions are written first, then the merged fact, each to
-    a new folder; the stored fact is returned.
+    The extended dimensions are written first; the merged fact is then keyed
+    against the stored dimensions and written; the stored fact is returned.
     """
-    from firecube.plans.incremental import merge_fire_delivery
+    from firecube.plans.incremental import append_dates, append_points, upsert_fire_fact
     from firecube.session import new_work_dir
 
     target = new_work_dir(spark, "fire-upsert")
     wh = warehouse_for(spark, source_dir)
-    states = _raw(spark, source_dir, "state_directory")
-    munis = _raw(spark, source_dir, "municipality_directory")
     delivery = clean_fires(_raw(spark, source_dir, "fire_delivery"))
-    merged = merge_fire_delivery(wh.fct_queimada, wh.dim_data, wh.dim_local_queimada, wh.dim_local_clima,
-                                 wh.dim_horario_queimada, states, munis, delivery)
-    merged.dim_data.write.mode("overwrite").parquet(f"{target}/dim_data")
-    merged.dim_local_queimada.write.mode("overwrite").parquet(f"{target}/dim_local_queimada")
-    dates = spark.read.parquet(f"{target}/dim_data")
-    points = spark.read.parquet(f"{target}/dim_local_queimada")
-    again = merge_fire_delivery(wh.fct_queimada, dates, points, wh.dim_local_clima, wh.dim_horario_queimada,
-                                states, munis, delivery)
-    again.fct_queimada.write.mode("overwrite").parquet(f"{target}/fct_queimada")
+    append_dates(wh.dim_data, delivery).write.mode("overwrite").parquet(f"{target}/dim_data")
+    append_points(wh.dim_local_queimada, wh.dim_local_clima, _raw(spark, source_dir, "state_directory"),
+                  _raw(spark, source_dir, "municipality_directory"), delivery
+                  ).write.mode("overwrite").parquet(f"{target}/dim_local_queimada")
+    merged = upsert_fire_fact(wh.fct_queimada, spark.read.parquet(f"{target}/dim_data"),
+                              spark.read.parquet(f"{target}/dim_local_queimada"), wh.dim_horario_queimada, delivery)
+    merged.write.mode("overwrite").parquet(f"{target}/fct_queimada")
     return spark.read.parquet(f"{target}/fct_queimada")
 
 

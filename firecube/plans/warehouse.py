@@ -236,6 +236,7 @@ def run_build(spark: SparkSession, spec: BuildSpec, manifest: str | None = None,
 # --------------------------------------------------------- per-session cache
 
 _BUILT: dict[tuple[str, str], str] = {}
+_OPENED: dict[str, Warehouse] = {}
 
 
 def warehouse_root(spark: SparkSession, source_dir: str) -> str:
@@ -257,4 +258,7 @@ def warehouse_root(spark: SparkSession, source_dir: str) -> str:
 def warehouse_for(spark: SparkSession, source_dir: str) -> Warehouse:
     """The warehouse built from ``source_dir``, opened from storage, so
     queries get Parquet scans with column pruning and filter pushdown."""
-    return Warehouse.read(spark, warehouse_root(spark, source_dir))
+    root = warehouse_root(spark, source_dir)
+    if root not in _OPENED:
+        _OPENED[root] = Warehouse.read(spark, root)
+    return _OPENED[root]
