@@ -14,9 +14,9 @@ appended to, so nothing is lost or counted twice.
   of any lateness still count.  ``compact`` rewrites the folders into one
   snapshot.
 * The daily counter keeps running totals in the streaming state store,
-  keyed by day window and state, with a watermark on the detection time, so
-  state for days older than the allowed lateness is dropped.  Each batch
-  writes the updated totals; the table is the latest total per key.
+  keyed by day and state; each batch writes the updated totals, and the
+  table is the latest total per key.  An optional watermark bounds the state
+  by lateness instead.
 """
 
 from __future__ import annotations
@@ -35,10 +35,6 @@ from firecube.plans.schemas import FIRE_MEASURES, RAW_FIRES, RAW_WEATHER, WEATHE
 FIRE_KEY = ["data_hora", "id_municipio", "sigla_uf", "latitude", "longitude", "bioma"]
 WEATHER_KEY = ["data_hora", "id_municipio", "sigla_uf"]
 
-# Rows may arrive this long after rows with later times and must still count.
-ALLOWED_LATENESS = "121 days"
-
-
 def read_stream(spark: SparkSession, source: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
     """Parquet files under ``source`` (a folder or a glob) as a stream, oldest first."""
     reader = spark.readStream.schema(schema).option("latestFirst", "false")
@@ -145,19 +141,28 @@ DAILY_SCHEMA = T.StructType([
 
 
 def daily_fire_counts(spark: SparkSession, source: str, target: str, checkpoint: str,
-                      files_per_batch: int | None = None, lateness: str = ALLOWED_LATENESS,
+                      files_per_batch: int | None = None, lateness: str | None = None,
                       once: bool = True, processing_time: str | None = None):
-    """Start the running count of fires and fire power per state and day."""
+    """Start the running count of fires and fire power per state and day.
+
+    The state store holds one running total per (day, state): a size set by
+    the calendar and the number of state codes, not by the rows.  So by
+    default rows of any lateness are counted.  ``lateness`` (for example
+    ``"121 days"``) adds a watermark that drops state, and rows, older than
+    that behind the latest detection.
+    """
     clean = clean_fires(read_stream(spark, source, RAW_FIRES, files_per_batch)).where(
         F.col("data_hora").isNotNull())
-    # Watermarks need a zoned timestamp; the calendar day is taken from the
-    # zone-less value, so it never depends on the session time zone.
+    if lateness:
+        # Watermarks need a zoned timestamp; the calendar day still comes
+        # from the zone-less value, so it never depends on the session zone.
+        clean = clean.withColumn("_event", F.col("data_hora").cast("timestamp")).withWatermark("_event", lateness)
+        keys = [F.window("_event", "1 day").start.alias("w_start")]
+    else:
+        keys = [F.lit(None).cast("timestamp").alias("w_start")]
     totals = (
-        clean.withColumn("_event", F.col("data_hora").cast("timestamp"))
-        .withWatermark("_event", lateness)
-        .groupBy(F.window("_event", "1 day").alias("w"), F.to_date("data_hora").alias("dia"), "sigla_uf")
+        clean.groupBy(*keys, F.to_date("data_hora").alias("dia"), "sigla_uf")
         .agg(F.count(F.lit(1)).alias("n_focos"), F.sum("potencia_radiativa_fogo").alias("soma_potencia"))
-        .select(F.col("w.start").alias("w_start"), "dia", "sigla_uf", "n_focos", "soma_potencia")
     )
 
     def per_batch(batch: DataFrame) -> DataFrame:
