@@ -84,6 +84,14 @@ def key_lookup(df: DataFrame, dim: DataFrame, on: Mapping[str, str | Column], ke
     join for dimensions that grow with the facts.
     """
     out_name = alias or key
+    if not null_safe and all(isinstance(e, str) for e in on.values()):
+        # Plain columns: join by name, so the output keeps the left columns
+        # and the join's hash partitioning on them stays usable downstream.
+        right = dim.select(F.col(key).alias(f"_lk_key_{out_name}"), *[F.col(d).alias(e) for d, e in on.items()])
+        if allow_broadcast:
+            right = sized_broadcast(right, max_rows, known_small)
+        out = df.join(right, list(on.values()), "left")
+        return out.select(*df.columns, F.col(f"_lk_key_{out_name}").alias(out_name))
     tmp = {d: f"_lk_{i}" for i, d in enumerate(on)}
     left = df
     for d, expr in on.items():

@@ -29,7 +29,7 @@ FACT_KEYS = ["id_data", "id_local", "id_horario"]
 
 
 def keyed_fires(fires: DataFrame, dates: DataFrame, points: DataFrame, minutes: DataFrame,
-                max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS, keep_natural: bool = False) -> DataFrame:
     """Cleaned detections with their three surrogate keys, before deduplication."""
     rows = fires.select("data_hora", *FIRE_POINT, *FIRE_MEASURES)
     rows = key_lookup(rows, dates, {"date_time_iso": "data_hora"}, "id_data", max_rows=max_broadcast_rows)
@@ -39,7 +39,8 @@ def keyed_fires(fires: DataFrame, dates: DataFrame, points: DataFrame, minutes:
         {"hora": F.hour("data_hora"), "minuto": F.minute("data_hora")},
         "id_horario", known_small=True,
     )
-    return rows.select(*FACT_KEYS, *FIRE_MEASURES)
+    natural = ["data_hora", *FIRE_POINT] if keep_natural else []
+    return rows.select(*natural, *FACT_KEYS, *FIRE_MEASURES)
 
 
 def fact_fire(fires: DataFrame, dates: DataFrame, points: DataFrame, minutes: DataFrame,
