@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from firecube.operators import quality as Q
 from firecube.operators.keys import dense_keys
+from firecube.operators.ordering import top_n
 from firecube.operators.setops import intersect_share
 from firecube.plans.schemas import (
     FIRE_MEASURES,
@@ -267,8 +268,24 @@ def audit_key_order(wh) -> DataFrame:
 
 
 def repeated_fact_keys(wh) -> DataFrame:
-    """Each repeated key triple of the fire fact with its count."""
-    return Q.repeated_keys(_tables(wh)["fct_queimada"], FACT_KEY)
+    """Each key triple that occurs more than once in either fact, with its count."""
+    t = _tables(wh)
+    parts = [Q.repeated_keys(t[name], FACT_KEY).select(F.lit(name).alias("table_name"), *FACT_KEY,
+                                                     F.col("n").cast("bigint").alias("n"))
+             for name in ("fct_queimada", "fct_clima")]
+    return parts[0].unionByName(parts[1])
+
+
+def missing_dimension_keys(wh) -> DataFrame:
+    """Each distinct fact key value that its dimension lacks."""
+    t = _tables(wh)
+    parts = [missing_keys(t[fact], fk, t[dim], key).select(
+        F.lit(fact).alias("table_name"), F.lit(fk).alias("column_name"), F.col(fk).cast("int").alias("missing_key"))
+        for fact, fk, dim, key, _ in COVERAGE]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 # ------------------------------------------------------------------- schema
@@ -502,6 +519,6 @@ def earliest_fire_timestamps(wh, n: int = 10_000) -> DataFrame:
     ts = (t["fct_queimada"].select("id_data").distinct()
           .join(t["dim_data"].select("id_data", "date_time_iso"), "id_data")
           .select("date_time_iso").distinct())
-    first = ts.orderBy("date_time_iso").limit(n)
+    first = top_n(ts, n, ["date_time_iso"])
     numbered = dense_keys(first, ["date_time_iso"], "_p", partitions=1)
     return numbered.select((F.col("_p") + 1).cast("int").alias("posicao"), "date_time_iso")

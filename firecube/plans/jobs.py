@@ -187,6 +187,8 @@ audit_key_order_job = _audit("audit_key_order")
 shared_date_keys_job = _audit("shared_date_keys")
 dimension_coverage_job = _audit("dimension_coverage")
 earliest_fire_timestamps_job = _audit("earliest_fire_timestamps")
+repeated_fact_keys_job = _audit("repeated_fact_keys")
+missing_dimension_keys_job = _audit("missing_dimension_keys")
 
 
 def warehouse_audit_job(spark: SparkSession, source_dir: str) -> DataFrame:

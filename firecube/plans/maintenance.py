@@ -122,6 +122,25 @@ def column_statistics(name: str, df: DataFrame) -> DataFrame:
                       "min_text", "max_text")
 
 
+def create_tables(spark: SparkSession, schemas: dict[str, T.StructType], root: str,
+                  database: str | None = None) -> list[str]:
+    """Create each table with its declared columns if it does not exist yet.
+
+    Tables are Parquet files under ``root/<name>``; existing tables (and
+    their data) are left alone.  Returns the qualified names.
+    """
+    names = []
+    if database:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(database)}")
+    for name, schema in schemas.items():
+        full = f"{database}.{name}" if database else name
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {_quote(full)} ({columns}) USING parquet "
+                  f"LOCATION '{root.rstrip('/')}/{name}'")
+        names.append(full)
+    return names
+
+
 def analyze_tables(spark: SparkSession, tables: dict[str, str]) -> None:
     """Store optimizer statistics for catalog tables (name -> any label)."""
     for name in tables:

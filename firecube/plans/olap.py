@@ -30,6 +30,7 @@ from firecube.operators.aggregates import (
     semi_additive,
 )
 from firecube.operators.joins import drill_across, star_join
+from firecube.operators.ordering import sort_rows
 from firecube.plans.warehouse import Warehouse
 
 MONTHS = list(range(1, 13))
@@ -100,8 +101,8 @@ def slice_september_rain(wh: Warehouse, month: int = 9) -> DataFrame:
     dates = wh.dim_data.where(F.col("mes") == month)
     j = star_join(w, [(dates, "id_data", ["mes"]), (wh.dim_local_clima, "id_local", ["nome_uf"])])
     out = j.groupBy("nome_uf").agg(F.avg("precipitacao_dia").alias("media_precipitacao"))
-    return out.select(F.lit(month).cast("int").alias("mes"), "nome_uf", "media_precipitacao").orderBy(
-        F.col("media_precipitacao").desc_nulls_first())
+    out = out.select(F.lit(month).cast("int").alias("mes"), "nome_uf", "media_precipitacao")
+    return sort_rows(out, [("media_precipitacao", "desc", "nulls_first")])
 
 
 def _air_quality(wh: Warehouse, months: Sequence[int], region: str, by: Sequence[str],

@@ -27,6 +27,8 @@ JOBS = {
     "dimension_coverage": jobs.dimension_coverage_job,
     "raw_input_validation": jobs.raw_input_validation_job,
     "earliest_fire_timestamps": jobs.earliest_fire_timestamps_job,
+    "repeated_fact_keys": jobs.repeated_fact_keys_job,
+    "missing_dimension_keys": jobs.missing_dimension_keys_job,
     "load_municipality_directory": jobs.load_municipality_directory_job,
     "warehouse_build": jobs.warehouse_build_job,
     "table_rewrite": jobs.table_rewrite_job,

@@ -72,3 +72,27 @@ def test_table_found_under_alias_and_suffix(spark, scratch_dir):
     df = open_warehouse_table(spark, "dim_horario_queimada", [os.path.join(scratch_dir, "draft"), scratch_dir],
                               aliases={"dim_horario_queimada": ["dim_horarios"]})
     assert df.count() == 3
+
+
+def test_create_tables_once_with_declared_types(spark, scratch_dir):
+    from firecube.plans.maintenance import create_tables
+    from firecube.plans.schemas import WAREHOUSE_SCHEMAS
+
+    names = create_tables(spark, WAREHOUSE_SCHEMAS, scratch_dir, database="empty_wh")
+    assert len(names) == 7
+    for name, schema in WAREHOUSE_SCHEMAS.items():
+        t = spark.table(f"empty_wh.{name}")
+        assert [(f.name, f.dataType) for f in t.schema.fields] == [(f.name, f.dataType) for f in schema.fields]
+        assert t.count() == 0
+    spark.createDataFrame([(5, 5)], WAREHOUSE_SCHEMAS["dim_horario_clima"]).write.insertInto("empty_wh.dim_horario_clima")
+    create_tables(spark, WAREHOUSE_SCHEMAS, scratch_dir, database="empty_wh")
+    assert spark.table("empty_wh.dim_horario_clima").count() == 1
+
+
+def test_sort_rows_null_placement(spark):
+    from firecube.operators.ordering import sort_rows, top_n
+
+    df = spark.createDataFrame([(1.0,), (None,), (3.0,), (2.0,)], "v double")
+    assert [r.v for r in sort_rows(df, [("v", "desc", "nulls_first")]).collect()] == [None, 3.0, 2.0, 1.0]
+    assert [r.v for r in sort_rows(df, [("v", "desc")]).collect()] == [3.0, 2.0, 1.0, None]
+    assert [r.v for r in top_n(df, 2, ["v"]).collect()] == [None, 1.0]
