@@ -219,8 +219,8 @@ def circular_stats(df: DataFrame, by: Sequence[str], angle: str, n_out: str = "n
 def pearson(df: DataFrame, x: str, y: str, by: Sequence[str] = ()) -> DataFrame:
     """Sample Pearson correlation over complete pairs, with ``n``.
 
-    NULL when fewer than two pairs or either variable is constant, instead of
-    a division by zero.
+    NULL when fewer than two pairs or either variable is constant (min equal
+    to max), instead of a division by zero.
     """
     pairs = df.where(F.col(x).isNotNull() & F.col(y).isNotNull())
     agg = pairs.groupBy(*by).agg(
@@ -228,10 +228,52 @@ def pearson(df: DataFrame, x: str, y: str, by: Sequence[str] = ()) -> DataFrame:
         F.covar_samp(x, y).alias("_cov"),
         F.var_samp(x).alias("_vx"),
         F.var_samp(y).alias("_vy"),
+        (F.min(x) < F.max(x)).alias("_x_varies"),
+        (F.min(y) < F.max(y)).alias("_y_varies"),
     )
-    ok = (F.col("n") >= 2) & (F.col("_vx") > 0) & (F.col("_vy") > 0)
-    r = F.when(ok, F.col("_cov") / F.sqrt(F.col("_vx") * F.col("_vy")))
+    ok = (F.col("n") >= 2) & F.col("_x_varies") & F.col("_y_varies") & (F.col("_vx") > 0) & (F.col("_vy") > 0)
+    r = F.col("_cov") / F.sqrt(F.col("_vx") * F.col("_vy"))
     # Rounding can push |r| a hair above 1.
     r = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))
     return agg.select(*by, "n", F.when(ok, r).alias("correlacao"))
 
+
+def group_moments(df: DataFrame, by: Sequence[str], x: str) -> DataFrame:
+    """Per group: count, mean, sum of squared deviations, minimum and maximum
+    of the non-NULL values of ``x``.  An aggregate that combines map-side, so a
+    hot group is reduced to one row before any shuffle."""
+    v = F.col(x)
+    return df.where(v.isNotNull()).groupBy(*by).agg(
+        F.count(v).alias("_n"), F.avg(v).alias("_mean"), (F.var_pop(v) * F.count(v)).alias("_m2"),
+        F.min(v).alias("_lo"), F.max(v).alias("_hi"),
+    )
+
+
+def pearson_of_groups(groups: DataFrame, y: str) -> DataFrame:
+    """Pearson correlation of (x, y) pairs given as groups of ``group_moments``
+    columns, each group paired with one value of ``y``.
+
+    Two passes over the (small) grouped table: the overall means first, then
+    centred sums, which keeps the result as stable as a row-wise computation.
+    """
+    g = groups.where(F.col(y).isNotNull())
+    first = g.agg(
+        F.sum("_n").alias("n"),
+        (F.sum(F.col("_n") * F.col("_mean")) / F.sum("_n")).alias("mx"),
+        (F.sum(F.col("_n") * F.col(y)) / F.sum("_n")).alias("my"),
+        (F.min("_lo") < F.max("_hi")).alias("x_varies"),
+        (F.min(y) < F.max(y)).alias("y_varies"),
+    ).first()
+    n = int(first["n"] or 0)
+    if n < 2 or not first["x_varies"] or not first["y_varies"]:
+        return g.sparkSession.createDataFrame([(n, None)], "n bigint, correlacao double")
+    dx = F.col("_mean") - F.lit(float(first["mx"]))
+    dy = F.col(y) - F.lit(float(first["my"]))
+    sums = g.agg(
+        F.sum(F.col("_n") * dx * dy).alias("_cxy"),
+        F.sum(F.col("_m2") + F.col("_n") * dx * dx).alias("_mxx"),
+        F.sum(F.col("_n") * dy * dy).alias("_myy"),
+    )
+    ok = (F.col("_mxx") > 0) & (F.col("_myy") > 0)
+    r = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("_cxy") / F.sqrt(F.col("_mxx") * F.col("_myy"))))
+    return sums.select(F.lit(n).cast("bigint").alias("n"), F.when(ok, r).alias("correlacao"))

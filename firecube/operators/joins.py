@@ -72,6 +72,12 @@ def unique_lookup(lookup: DataFrame, key: Sequence[str], values: Sequence[str])
     return lookup.groupBy(*key).agg(best).select(*key, *[F.col(f"_v.{v}").alias(v) for v in values])
 
 
+# Rows whose natural key has a NULL part cannot match with plain equality;
+# in a shuffle join they are spread over this many hash buckets instead of
+# all landing in the one partition that NULL hashes to.
+NULL_KEY_SPREAD = 1024
+
+
 def key_lookup(df: DataFrame, dim: DataFrame, on: Mapping[str, str | Column], key: str,
                alias: str | None = None, null_safe: bool = False,
                max_rows: int = DEFAULT_BROADCAST_ROWS, known_small: bool = False,
@@ -81,9 +87,24 @@ def key_lookup(df: DataFrame, dim: DataFrame, on: Mapping[str, str | Column], ke
     ``on`` maps dimension columns to expressions over ``df``.  With plain
     equality a NULL part finds no member and gives a NULL key; ``null_safe``
     matches NULL to NULL instead.  ``allow_broadcast=False`` keeps a shuffle
-    join for dimensions that grow with the facts.
+    join for dimensions that grow with the facts; there, rows with a NULL key
+    part carry a spreading salt so they do not pile up in one task.
     """
     out_name = alias or key
+    if not null_safe and not allow_broadcast and all(isinstance(e, str) for e in on.values()):
+        cols = list(on.values())
+        any_null = F.lit(False)
+        for c in cols:
+            any_null = any_null | F.col(c).isNull()
+        salt = F.when(any_null, F.lit(1) + F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]),
+                                                   F.lit(NULL_KEY_SPREAD))).otherwise(F.lit(0))
+        left = df.withColumn("_lk_salt", salt.cast("int"))
+        # The dimension side's salt is 0 for every row, written as an
+        # expression over a column so that it stays a join key.
+        right = dim.select(F.col(key).alias(f"_lk_key_{out_name}"), *[F.col(d).alias(e) for d, e in on.items()],
+                           (F.col(key) * F.lit(0)).cast("int").alias("_lk_salt"))
+        out = left.join(right, ["_lk_salt", *cols], "left")
+        return out.select(*df.columns, F.col(f"_lk_key_{out_name}").alias(out_name))
     if not null_safe and all(isinstance(e, str) for e in on.values()):
         # Plain columns: join by name, so the output keeps the left columns
         # and the join's hash partitioning on them stays usable downstream.

@@ -22,10 +22,12 @@ from firecube.operators.aggregates import (
     circular_stats,
     count_rows,
     group_aggregate,
+    group_moments,
     grouping_sets,
     mean,
     partition_totals,
     pearson,
+    pearson_of_groups,
     pivot_wide,
     semi_additive,
 )
@@ -285,10 +287,14 @@ def measure_correlation(wh: Warehouse) -> DataFrame:
         F.lit("potencia_vs_dias_sem_chuva").alias("par"), "n", "correlacao")
     risk = pearson(f, "potencia_radiativa_fogo", "risco_fogo").select(
         F.lit("potencia_vs_risco_fogo").alias("par"), "n", "correlacao")
-    fh = _fires_by_clock_hour(wh, "potencia_radiativa_fogo").where(F.col("potencia_radiativa_fogo").isNotNull())
+    # Fires of one weather location and clock hour all pair with the same
+    # reading, so they are reduced to count, mean and squared deviations
+    # before the join: a burst of detections never moves as raw rows.
+    fh = group_moments(_fires_by_clock_hour(wh, "potencia_radiativa_fogo"), ["id_local_clima", "hora_inicio"],
+                       "potencia_radiativa_fogo")
     w = _weather_readings(wh, "umidade_relativa").where(F.col("umidade_relativa").isNotNull())
-    pairs = drill_across(fh, w, {"id_local_clima": "id_local", "hora_inicio": "date_time_iso"})
-    hum = pearson(pairs, "potencia_radiativa_fogo", "umidade_relativa").select(
+    groups = drill_across(fh, w, {"id_local_clima": "id_local", "hora_inicio": "date_time_iso"})
+    hum = pearson_of_groups(groups, "umidade_relativa").select(
         F.lit("potencia_vs_umidade").alias("par"), "n", "correlacao")
     return dry.unionByName(risk).unionByName(hum)
 

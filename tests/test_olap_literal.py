@@ -82,3 +82,22 @@ def test_generic_request_rollup(spark, wh):
                           sets=[["regiao_uf"], []]).collect()
     got = sorted((r.regiao_uf or "", r.n) for r in out)
     assert got == [("", 1), ("", 4), ("Norte", 3)]
+
+
+def test_grouped_pearson_equals_row_wise(spark):
+    from firecube.operators.aggregates import group_moments, pearson_of_groups
+
+    rng = np.random.default_rng(3)
+    keys = rng.integers(0, 6, 200)
+    xs = rng.normal(30, 10, 200)
+    ys = {k: float(v) for k, v in enumerate(rng.normal(60, 15, 6))}
+    rows = [(int(k), float(x)) for k, x in zip(keys, xs)]
+    fires = spark.createDataFrame(rows + [(0, None)], "k int, x double")
+    readings = spark.createDataFrame(list(ys.items()), "k int, y double")
+    groups = group_moments(fires, ["k"], "x").join(readings, "k")
+    got = pearson_of_groups(groups, "y").collect()[0]
+    want = float(np.corrcoef([x for _, x in rows], [ys[k] for k, _ in rows])[0, 1])
+    assert got.n == 200 and got.correlacao == pytest.approx(want, rel=1e-9)
+    constant = spark.createDataFrame([(k, 1.5) for k in range(6)], "k int, x double")
+    g2 = group_moments(constant, ["k"], "x").join(readings, "k")
+    assert pearson_of_groups(g2, "y").collect()[0].correlacao is None
