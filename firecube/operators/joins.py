@@ -86,13 +86,20 @@ def key_lookup(df: DataFrame, dim: DataFrame, on: Mapping[str, str | Column], ke
 
     ``on`` maps dimension columns to expressions over ``df``.  With plain
     equality a NULL part finds no member and gives a NULL key; ``null_safe``
-    matches NULL to NULL instead.  ``allow_broadcast=False`` keeps a shuffle
-    join for dimensions that grow with the facts; there, rows with a NULL key
-    part carry a spreading salt so they do not pile up in one task.
+    matches NULL to NULL instead.  The dimension side is broadcast only when
+    it passes the size check; ``allow_broadcast=False`` always shuffles, for
+    dimensions that grow with the facts.  In a shuffle join, rows with a NULL
+    key part carry a spreading salt, so they do not pile up in one task.
     """
     out_name = alias or key
-    if not null_safe and not allow_broadcast and all(isinstance(e, str) for e in on.values()):
+    plain = not null_safe and all(isinstance(e, str) for e in on.values())
+    if plain:
         cols = list(on.values())
+        right = dim.select(F.col(key).alias(f"_lk_key_{out_name}"), *[F.col(d).alias(e) for d, e in on.items()])
+        if allow_broadcast and (known_small or fits(right, max_rows)):
+            # Join by name, so the output keeps the left columns.
+            out = df.join(F.broadcast(right), cols, "left")
+            return out.select(*df.columns, F.col(f"_lk_key_{out_name}").alias(out_name))
         any_null = F.lit(False)
         for c in cols:
             any_null = any_null | F.col(c).isNull()
@@ -101,18 +108,9 @@ def key_lookup(df: DataFrame, dim: DataFrame, on: Mapping[str, str | Column], ke
         left = df.withColumn("_lk_salt", salt.cast("int"))
         # The dimension side's salt is 0 for every row, written as an
         # expression over a column so that it stays a join key.
-        right = dim.select(F.col(key).alias(f"_lk_key_{out_name}"), *[F.col(d).alias(e) for d, e in on.items()],
-                           (F.col(key) * F.lit(0)).cast("int").alias("_lk_salt"))
+        right = right.withColumn("_lk_salt", (F.col(f"_lk_key_{out_name}") * F.lit(0)).cast("int"))
         out = left.join(right, ["_lk_salt", *cols], "left")
         return out.select(*df.columns, F.col(f"_lk_key_{out_name}").alias(out_name))
-    if not null_safe and all(isinstance(e, str) for e in on.values()):
-        # Plain columns: join by name, so the output keeps the left columns
-        # and the join's hash partitioning on them stays usable downstream.
-        right = dim.select(F.col(key).alias(f"_lk_key_{out_name}"), *[F.col(d).alias(e) for d, e in on.items()])
-        if allow_broadcast:
-            right = sized_broadcast(right, max_rows, known_small)
-        out = df.join(right, list(on.values()), "left")
-        return out.select(*df.columns, F.col(f"_lk_key_{out_name}").alias(out_name))
     tmp = {d: f"_lk_{i}" for i, d in enumerate(on)}
     left = df
     for d, expr in on.items():
