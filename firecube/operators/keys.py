@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -49,12 +50,18 @@ def dense_keys(members: DataFrame, order_by: Sequence[str], key: str,
     n = _target_partitions(members, partitions)
     order = natural_order(order_by)
     staging = new_work_dir(spark, "keys")
-    (
-        members.repartitionByRange(n, *order)
-        .sortWithinPartitions(*order)
-        .withColumn("_mid", F.monotonically_increasing_id())
-        .write.mode("errorifexists").parquet(staging)
-    )
+    # The range partitioner samples its input before the shuffle reads it;
+    # keeping the members for the two passes avoids computing them twice.
+    kept = members.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        (
+            kept.repartitionByRange(n, *order)
+            .sortWithinPartitions(*order)
+            .withColumn("_mid", F.monotonically_increasing_id())
+            .write.mode("errorifexists").parquet(staging)
+        )
+    finally:
+        kept.unpersist()
     numbered = spark.read.parquet(staging)
     part = F.shiftrightunsigned(F.col("_mid"), _LOCAL_BITS)
     local = F.col("_mid") - F.shiftleft(part, _LOCAL_BITS)
