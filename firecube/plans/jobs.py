@@ -357,8 +357,10 @@ def table_cluster_job(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = warehouse_for(spark, source_dir)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions", "8"))
     root = new_work_dir(spark, "clustered")
-    cluster_table(wh.fct_queimada, f"{root}/fct_queimada", ["id_data", "id_local"], parts)
-    cluster_table(wh.fct_clima, f"{root}/fct_clima", ["id_data", "id_local"], parts)
+    cluster_table(wh.fct_queimada, f"{root}/fct_queimada", ["id_data", "id_local"], parts,
+                  bloom_filter_columns=["id_local"])
+    cluster_table(wh.fct_clima, f"{root}/fct_clima", ["id_data", "id_local"], parts,
+                  bloom_filter_columns=["id_local"])
     return spark.read.parquet(f"{root}/fct_queimada")
 
 

@@ -43,19 +43,24 @@ def rewrite_table(df: DataFrame, location: str, fmt: str = "parquet", compressio
 
 
 def cluster_table(df: DataFrame, location: str, order_by: Sequence[str], partitions: int,
-                  partition_by: Sequence[str] = (), compression: str | None = "zstd") -> None:
+                  partition_by: Sequence[str] = (), compression: str | None = "zstd",
+                  bloom_filter_columns: Sequence[str] = ()) -> None:
     """Lay out rows so range filters on ``order_by`` skip files and row groups.
 
     Rows are range-partitioned on ``order_by`` (each output file covers one
     key range) and sorted inside each file, so Parquet min/max statistics
-    prune both files and row groups.  ``partition_by`` adds folder
-    partitions for filters on a low-cardinality column.
+    prune both files and row groups.  Equality lookups on a column that is
+    not leading the order (a location key) use Parquet bloom filters written
+    for ``bloom_filter_columns``.  ``partition_by`` adds folder partitions
+    for filters on a low-cardinality column.
     """
     order = [F.col(c).asc_nulls_first() for c in order_by]
     out = df.repartitionByRange(partitions, *order).sortWithinPartitions(*partition_by, *order)
     writer = out.write.mode("overwrite").format("parquet")
     if compression:
         writer = writer.option("compression", compression)
+    for c in bloom_filter_columns:
+        writer = writer.option(f"parquet.bloom.filter.enabled#{c}", "true")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(location)

@@ -95,3 +95,41 @@ def test_stored_views_are_replaced_on_rerun(spark, sf001):
     assert first == again
     assert spark.table("cube_bioma_risco_fogo_mat").count() == first["cube_bioma_risco_fogo_mat"]
     assert olap.cube_fire_risk(warehouse_for(spark, sf001)).count() == first["cube_bioma_risco_fogo_mat"]
+
+
+def test_clustered_layout_prunes_date_ranges(spark, sf001, scratch_dir):
+    import os
+
+    from firecube.plans.maintenance import cluster_table
+
+    fact = warehouse_for(spark, sf001).fct_queimada
+    target = os.path.join(scratch_dir, "clustered")
+    cluster_table(fact, target, ["id_data", "id_local"], 8, bloom_filter_columns=["id_local"])
+    stored = spark.read.parquet(target)
+    assert stored.exceptAll(fact).count() == 0 and fact.exceptAll(stored).count() == 0
+    bounds = stored.groupBy(F.input_file_name().alias("f")).agg(F.min("id_data").alias("lo"),
+                                                                F.max("id_data").alias("hi")).collect()
+    spans = sorted((r.lo, r.hi) for r in bounds if r.lo is not None)
+    # Key ranges of different files do not overlap, so a date range touches few files.
+    assert all(a[1] < b[0] for a, b in zip(spans, spans[1:]))
+
+
+def test_failed_build_keeps_previous_views(spark, sf001, scratch_dir):
+    import os
+
+    import pytest
+
+    from firecube.plans.schemas import WAREHOUSE_TABLES
+    from firecube.plans.views import daily_refresh
+    from firecube.sources.spec import BuildSpec, SourceSpec
+    from firecube.sources.validate import SchemaMismatch
+
+    jobs.materialize_olap_views_job(spark, sf001)
+    before = spark.table("drill_across_horario_mat").count()
+    spec = BuildSpec.for_folders(sf001, os.path.join(scratch_dir, "tables"), WAREHOUSE_TABLES)
+    broken = BuildSpec({**spec.sources, "fires": SourceSpec("parquet", os.path.join(sf001, "state_directory.parquet"))},
+                       spec.sinks)
+    with pytest.raises(SchemaMismatch):
+        daily_refresh(spark, broken, os.path.join(scratch_dir, "views"))
+    assert spark.table("drill_across_horario_mat").count() == before
+    assert not os.path.exists(os.path.join(scratch_dir, "tables", "dim_data"))
