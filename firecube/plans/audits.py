@@ -179,7 +179,7 @@ REFERENCES = [
 
 
 def orphan_report(tables: Mapping[str, DataFrame], only: set[str] | None = None) -> DataFrame:
-    refs = [r for r in REFERENCES if only is None or (r[0] in only and r[2] in only)]
+    refs = [r for r in REFERENCES if (only is None or r[0] in only) and _has(tables[r[2]], [r[3]])]
     parts = [Q.dangling(tables[c], c, fk, tables[p], pk) for c, fk, p, pk, _ in refs]
     parts.append(_scalar_report(tables, [null_fk_rules(refs)]))
     return Q.union_reports(_spark(tables), parts)
@@ -192,14 +192,19 @@ def null_fk_rules(refs=REFERENCES) -> dict[str, list[Q.ScalarRule]]:
     return out
 
 
+LINKS = [
+    ("dim_local_queimada", "id_local_clima", "dim_local_clima", "id_local", ["id_municipio", "sigla_uf"]),
+    ("dim_horario_queimada", "id_horario_clima", "dim_horario_clima", "id_horario", ["hora"]),
+]
+
+
+def _has(df: DataFrame, columns) -> bool:
+    return all(c in df.columns for c in columns)
+
+
 def link_report(tables: Mapping[str, DataFrame], only: set[str] | None = None) -> DataFrame:
-    parts = []
-    if only is None or {"dim_local_queimada", "dim_local_clima"} <= only:
-        parts.append(Q.link_agrees(tables["dim_local_queimada"], "dim_local_queimada", "id_local_clima",
-                                   tables["dim_local_clima"], "id_local", ["id_municipio", "sigla_uf"]))
-    if only is None or {"dim_horario_queimada", "dim_horario_clima"} <= only:
-        parts.append(Q.link_agrees(tables["dim_horario_queimada"], "dim_horario_queimada", "id_horario_clima",
-                                   tables["dim_horario_clima"], "id_horario", ["hora"]))
+    parts = [Q.link_agrees(tables[c], c, fk, tables[p], pk, cols) for c, fk, p, pk, cols in LINKS
+             if (only is None or c in only) and _has(tables[p], [pk, *cols])]
     return Q.union_reports(_spark(tables), parts)
 
 
@@ -331,7 +336,9 @@ def warehouse_audit(wh, limits=None, share_limits=None, minimums=None, duplicate
         if not ok:
             bad[t] = bad.get(t, 0) + 1
     good = {t for t in WAREHOUSE_TABLES if t not in bad}
-    refs = [r for r in REFERENCES if r[0] in good and r[2] in good]
+    # A relationship rule belongs to its child table; it still runs when the
+    # parent's schema is off, as long as the parent's key column is there.
+    refs = [r for r in REFERENCES if r[0] in good and _has(tables[r[2]], [r[3]])]
     parts = [
         _scalar_report(tables, [row_count_rules(limits), null_rules(share_limits), range_rules(), domain_rules(),
                                 row_rules(), distinct_rules(minimums), null_fk_rules(refs)], only=good),

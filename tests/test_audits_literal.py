@@ -82,10 +82,14 @@ def test_link_disagreement(spark):
 def test_warehouse_audit_gates_on_schema(spark, wh):
     tables = wh.tables()
     tables["fct_clima"] = tables["fct_clima"].drop("so2_ugm3")
+    tables["dim_data"] = tables["dim_data"].withColumn("dia", tables["dim_data"]["dia"].cast("bigint"))
     rep = _report(audits.warehouse_audit(tables))
     assert rep[("fct_clima", "schema", "*")] == (1.0, False)
-    assert not [k for k in rep if k[0] == "fct_clima" and k[1] != "schema"]
+    assert rep[("dim_data", "schema", "*")] == (1.0, False)
+    assert not [k for k in rep if k[0] in ("fct_clima", "dim_data") and k[1] != "schema"]
     assert ("fct_queimada", "not_null", "id_data") in rep
+    # The fire fact's own reference to the date dimension still runs.
+    assert rep[("fct_queimada", "dangling_fk", "id_data")] == (0.0, True)
 
 
 def test_clean_build_passes_structural_rules(spark, wh):
