@@ -215,13 +215,10 @@ def drill_down_biome_risk(wh: Warehouse) -> DataFrame:
     f = star_join(_fires(wh, "id_data", "id_local", "risco_fogo"),
                   [(wh.dim_local_queimada, "id_local", ["sigla_uf", "id_municipio", "bioma"]),
                    (wh.dim_data, "id_data", ["ano"])])
-    cols = ["ano", "sigla_uf", "id_municipio", "bioma"]
-    out = grouping_sets(
-        f, [cols[:2], cols[:3], cols], [mean("media_risco_fogo", "risco_fogo"), count_rows("n_focos")],
-        columns=cols, grouping_id="_gid")
-    nivel = _levels(F.col("_gid"), {3: 1, 1: 2, 0: 3})
-    return out.select(nivel.cast("int").alias("nivel"), F.col("ano").cast("int"), "sigla_uf",
-                      F.col("id_municipio").cast("int"), "bioma", "media_risco_fogo", "n_focos")
+    out = drill_down(f, ["sigla_uf", "id_municipio", "bioma"], ["ano"],
+                     [mean("media_risco_fogo", "risco_fogo"), count_rows("n_focos")])
+    return out.select("nivel", F.col("ano").cast("int"), "sigla_uf", F.col("id_municipio").cast("int"), "bioma",
+                      "media_risco_fogo", "n_focos")
 
 
 def dice_afternoon_air_quality(wh: Warehouse, months: Sequence[int] = (7, 8, 9), region: str = "Norte",
@@ -299,6 +296,29 @@ def measure_correlation(wh: Warehouse) -> DataFrame:
     return dry.unionByName(risk).unionByName(hum)
 
 
+# ------------------------------------------------------------ generic drill-down
+
+
+def drill_down(df: DataFrame, hierarchy: Sequence[str], by: Sequence[str], measures: Sequence[Measure],
+               level_column: str = "nivel", from_level: int = 1) -> DataFrame:
+    """Aggregate at every level of a hierarchy at once, coarse to fine.
+
+    ``hierarchy`` lists the levels (e.g. state, municipality, biome); level
+    ``k`` groups by ``by`` plus the first ``k`` levels, starting at
+    ``from_level``.  Columns below a row's level are NULL; ``level_column``
+    holds ``k``.  One grouping-sets aggregate over a pre-aggregate computes
+    all levels, so the facts are read once.
+    """
+    levels = list(hierarchy)
+    columns = [*by, *levels]
+    sets = [[*by, *levels[:k]] for k in range(from_level, len(levels) + 1)]
+    out = grouping_sets(df, sets, measures, columns=columns, grouping_id="_gid")
+    # grouping_id sets one bit per column left out, the last column lowest.
+    level = {(1 << (len(levels) - k)) - 1: k for k in range(from_level, len(levels) + 1)}
+    return out.select(_levels(F.col("_gid"), level).cast("int").alias(level_column), *columns,
+                      *[m.name for m in measures])
+
+
 # ------------------------------------------------------------ generic request
 
 

@@ -101,3 +101,15 @@ def test_grouped_pearson_equals_row_wise(spark):
     constant = spark.createDataFrame([(k, 1.5) for k in range(6)], "k int, x double")
     g2 = group_moments(constant, ["k"], "x").join(readings, "k")
     assert pearson_of_groups(g2, "y").collect()[0].correlacao is None
+
+
+def test_generic_drill_down_levels(spark):
+    from firecube.operators.aggregates import count_rows
+    from firecube.plans.olap import drill_down
+
+    df = spark.createDataFrame([(2020, "A", "x"), (2020, "A", "y"), (2020, "B", None), (2021, "A", "x")],
+                               "ano int, uf string, mun string")
+    rows = sorted((r.nivel, r.ano, r.uf or "", r.mun or "", r.n) for r in
+                  drill_down(df, ["uf", "mun"], ["ano"], [count_rows("n")]).collect())
+    assert rows == [(1, 2020, "A", "", 2), (1, 2020, "B", "", 1), (1, 2021, "A", "", 1),
+                    (2, 2020, "A", "x", 1), (2, 2020, "A", "y", 1), (2, 2020, "B", "", 1), (2, 2021, "A", "x", 1)]
