@@ -12,9 +12,11 @@ uninterrupted run would have written.
 from __future__ import annotations
 
 import os
+import threading
 import time
 import uuid
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
@@ -187,16 +189,31 @@ MANIFEST_OUT = T.StructType([
 ])
 
 
+# Tables each table is built from; a table is written once these are stored.
+DEPENDS_ON = {
+    "dim_data": [],
+    "dim_horario_clima": [],
+    "dim_horario_queimada": ["dim_horario_clima"],
+    "dim_local_clima": [],
+    "dim_local_queimada": ["dim_local_clima"],
+    "fct_queimada": ["dim_data", "dim_local_queimada", "dim_horario_queimada"],
+    "fct_clima": ["dim_data", "dim_local_clima", "dim_horario_clima"],
+}
+
+
 def run_build(spark: SparkSession, spec: BuildSpec, manifest: str | None = None,
-              resume: bool = False, only: list[str] | None = None) -> DataFrame:
+              resume: bool = False, only: list[str] | None = None, concurrency: int = 3) -> DataFrame:
     """Run a full build (or finish an interrupted one) and return its manifest.
 
     Sources are checked against their declared columns before use; every
-    sink writes by overwrite; a failed write raises.  With ``resume`` the
-    tables the latest run recorded as finished are kept, and everything else
-    is written again (overwriting any half-written output).  ``only``
-    limits the run to some tables (the others must already be stored); the
-    manifest then lists just those.
+    sink writes by overwrite; a failed write raises.  A table is written as
+    soon as the tables it depends on are stored; up to ``concurrency``
+    independent tables are written at the same time, as concurrent Spark
+    jobs, so small dimensions do not leave the cluster idle.  With
+    ``resume`` the tables the latest run recorded as finished are kept, and
+    everything else is written again (overwriting any half-written output).
+    ``only`` limits the run to some tables (the others must already be
+    stored); the manifest then lists just those.
     """
     if spec.shuffle_partitions:
         spark.conf.set("spark.sql.shuffle.partitions", str(spec.shuffle_partitions))
@@ -216,20 +233,36 @@ def run_build(spark: SparkSession, spec: BuildSpec, manifest: str | None = None,
     def stored(name: str) -> DataFrame:
         return read_sink(spark, spec.sinks[name])
 
-    counts: dict[str, int] = {}
-    for name, make in table_builders(spark, raw, stored, spec.shuffle_partitions).items():
-        if only is not None and name not in only:
-            continue
-        if name in done:
-            counts[name] = done[name]
-            continue
-        df = make()
-        write_sink(df, spec.sinks[name])
+    builders = table_builders(spark, raw, stored, spec.shuffle_partitions)
+
+    # Concurrent appends into one folder would share its temporary folder,
+    # so manifest entries are written one at a time.
+    recording = threading.Lock()
+
+    def write(name: str) -> int:
+        write_sink(builders[name](), spec.sinks[name])
         back = stored(name)
         require_columns(back, WAREHOUSE_SCHEMAS[name], f"written table {name}")
-        counts[name] = back.count()
+        rows = back.count()
         if manifest:
-            _record(spark, manifest, build_id, "done", name, counts[name])
+            with recording:
+                _record(spark, manifest, build_id, "done", name, rows)
+        return rows
+
+    wanted = [n for n in WAREHOUSE_TABLES if only is None or n in only]
+    counts: dict[str, int] = {n: done[n] for n in wanted if n in done}
+    stored_now = set(done) | (set(WAREHOUSE_TABLES) - set(wanted))
+    pending = [n for n in wanted if n not in done]
+    with ThreadPoolExecutor(max_workers=max(1, concurrency)) as pool:
+        while pending:
+            ready = [n for n in pending if all(d in stored_now for d in DEPENDS_ON[n])]
+            if not ready:
+                raise RuntimeError(f"tables {pending} depend on tables that are not stored")
+            futures = {n: pool.submit(write, n) for n in ready}
+            for n, fut in futures.items():
+                counts[n] = fut.result()
+                stored_now.add(n)
+            pending = [n for n in pending if n not in futures]
     return spark.createDataFrame([(n, counts[n]) for n in WAREHOUSE_TABLES if n in counts], MANIFEST_OUT)
 
 
