@@ -96,3 +96,31 @@ def test_sort_rows_null_placement(spark):
     assert [r.v for r in sort_rows(df, [("v", "desc", "nulls_first")]).collect()] == [None, 3.0, 2.0, 1.0]
     assert [r.v for r in sort_rows(df, [("v", "desc")]).collect()] == [3.0, 2.0, 1.0, None]
     assert [r.v for r in top_n(df, 2, ["v"]).collect()] == [None, 1.0]
+
+
+def test_bucketed_tables_join_without_shuffle(spark, scratch_dir):
+    from firecube.plans.maintenance import bucket_table
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        facts = spark.range(2000).selectExpr("CAST(id % 97 AS INT) AS id_local", "id AS v")
+        dims = spark.range(97).selectExpr("CAST(id AS INT) AS id_local", "CAST(id * 2 AS INT) AS w")
+        f = bucket_table(spark, facts, "bucket_facts", os.path.join(scratch_dir, "bf"), 8, ["id_local"], ["id_local"])
+        d = bucket_table(spark, dims, "bucket_dims", os.path.join(scratch_dir, "bd"), 8, ["id_local"], ["id_local"])
+        joined = f.join(d, "id_local")
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert "Exchange" not in plan
+        assert joined.count() == 2000
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_key_set_operations(spark):
+    from firecube.operators.setops import intersect_share, key_except, key_intersect
+
+    a = spark.createDataFrame([(1,), (2,), (2,), (3,), (None,)], "k int")
+    b = spark.createDataFrame([(2,), (3,), (4,), (None,)], "k int")
+    assert sorted(r.k for r in key_intersect(a, b, ["k"]).collect()) == [2, 3]
+    assert sorted(r.k for r in key_except(a, b, ["k"]).collect()) == [1]
+    s = intersect_share(a, b, "k").collect()[0]
+    assert (s.n_a, s.n_b, s.n_shared) == (3, 3, 2) and abs(s.share_of_a - 2 / 3) < 1e-12
