@@ -48,9 +48,22 @@ def write_jdbc(df: DataFrame, url: str, table: str, mode: str = "overwrite",
     writer.save()
 
 
-def save_table(df: DataFrame, name: str, mode: str = "overwrite", fmt: str = "parquet") -> None:
-    """Store a result under a catalog name; running again replaces it."""
-    df.write.mode(mode).format(fmt).saveAsTable(name)
+def save_table(df: DataFrame, name: str, mode: str = "overwrite", fmt: str = "parquet",
+               bucket_by: Sequence[str] = (), buckets: int | None = None, path: str | None = None) -> None:
+    """Store a result under a catalog name; running again replaces it.
+
+    With ``bucket_by`` the rows are hashed into ``buckets`` files per key and
+    sorted by it, so joins and aggregations on that key between tables
+    bucketed the same way need no shuffle.
+    """
+    writer = df.write.mode(mode).format(fmt)
+    if path:
+        writer = writer.option("path", path)
+    if bucket_by:
+        if not buckets:
+            raise SpecError("bucketing needs a bucket count")
+        writer = writer.bucketBy(buckets, *bucket_by).sortBy(*bucket_by)
+    writer.saveAsTable(name)
 
 
 def write_sink(df: DataFrame, spec: SinkSpec) -> None:
@@ -58,7 +71,10 @@ def write_sink(df: DataFrame, spec: SinkSpec) -> None:
     if spec.format == "parquet":
         write_parquet(df, spec.location, spec.mode, spec.options.get("compression"))
     elif spec.format == "table":
-        save_table(df, spec.location, spec.mode)
+        opts = spec.options
+        bucket_by = [c.strip() for c in opts.get("bucket_by", "").split(",") if c.strip()]
+        buckets = int(opts["buckets"]) if "buckets" in opts else None
+        save_table(df, spec.location, spec.mode, bucket_by=bucket_by, buckets=buckets, path=opts.get("path"))
     elif spec.format == "jdbc":
         opts = dict(spec.options)
         url = opts.pop("url", None)

@@ -124,3 +124,29 @@ def test_key_set_operations(spark):
     assert sorted(r.k for r in key_except(a, b, ["k"]).collect()) == [1]
     s = intersect_share(a, b, "k").collect()[0]
     assert (s.n_a, s.n_b, s.n_shared) == (3, 3, 2) and abs(s.share_of_a - 2 / 3) < 1e-12
+
+
+def test_build_into_bucketed_catalog_tables(spark, sf0001, scratch_dir):
+    from firecube.plans import olap
+    from firecube.plans.warehouse import Warehouse, run_build
+
+    spark.sql("CREATE DATABASE IF NOT EXISTS bucketed_wh")
+    base = BuildSpec.for_folders(sf0001, os.path.join(scratch_dir, "unused"), WAREHOUSE_TABLES)
+    sinks = {}
+    for t in WAREHOUSE_TABLES:
+        opts = {"path": os.path.join(scratch_dir, t)}
+        if t in ("fct_queimada", "dim_local_queimada"):
+            opts.update(bucket_by="id_local", buckets="8")
+        sinks[t] = {"format": "table", "location": f"bucketed_wh.{t}", "options": opts}
+    d = {"sources": {r: {"format": s.format, "location": s.location} for r, s in base.sources.items()},
+         "sinks": sinks}
+    manifest = {r.table_name: r.row_count for r in run_build(spark, BuildSpec.from_dict(d, WAREHOUSE_TABLES)).collect()}
+    wh = Warehouse.from_tables({t: spark.table(f"bucketed_wh.{t}") for t in WAREHOUSE_TABLES})
+    assert manifest["fct_queimada"] == wh.fct_queimada.count()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = olap.drill_down_fire_counts(wh)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    join_inputs = [line for line in plan.splitlines() if "Exchange hashpartitioning(id_local" in line]
+    assert not join_inputs
