@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import random
 
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
+
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -56,3 +59,14 @@ def test_append_keeps_old_keys_and_matches_null(spark):
 def test_append_nothing_new(spark):
     existing = spark.createDataFrame([(0, 1)], "id int, a int")
     assert append_keys(existing, existing.select("a"), ["a"], "id").count() == 0
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(values=st.lists(st.tuples(st.one_of(st.none(), st.integers(-3, 3)),
+                                 st.one_of(st.none(), st.sampled_from(["a", "b", "ç"]))), max_size=40),
+       parts=st.integers(1, 6))
+def test_keys_property(spark, values, parts):
+    members = sorted(set(values), key=lambda r: ((r[0] is not None, r[0] or 0), (r[1] is not None, r[1] or "")))
+    df = spark.createDataFrame(list(reversed(members)), "a int, b string")
+    got = sorted((r.id, r.a, r.b) for r in dense_keys(df, ["a", "b"], "id", partitions=parts).collect())
+    assert got == [(i, a, b) for i, (a, b) in enumerate(members)]

@@ -65,3 +65,15 @@ def test_daily_counts_survive_restart(spark, sf0001, scratch_dir):
             .groupBy(F.to_date("data_hora").alias("dia"), "sigla_uf")
             .agg(F.count(F.lit(1)).alias("n_focos"), F.sum("potencia_radiativa_fogo").alias("soma_potencia")))
     assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()], "daily")
+
+
+def test_compact_snapshot_equals_table(spark, sf0001, scratch_dir):
+    from firecube.streaming.ingest import compact
+
+    landing = os.path.join(scratch_dir, "landing")
+    _land(_split(spark, sf0001, os.path.join(scratch_dir, "split"), 2), landing)
+    target = os.path.join(scratch_dir, "t")
+    fire_ingest(spark, landing, target, os.path.join(scratch_dir, "c"), files_per_batch=1)
+    table = fire_table(spark, target)
+    snap = compact(spark, table, os.path.join(scratch_dir, "snapshot"))
+    assert snap.exceptAll(table).count() == 0 and table.exceptAll(snap).count() == 0
