@@ -110,8 +110,9 @@ def test_clustered_layout_prunes_date_ranges(spark, sf001, scratch_dir):
     bounds = stored.groupBy(F.input_file_name().alias("f")).agg(F.min("id_data").alias("lo"),
                                                                 F.max("id_data").alias("hi")).collect()
     spans = sorted((r.lo, r.hi) for r in bounds if r.lo is not None)
-    # Key ranges of different files do not overlap, so a date range touches few files.
-    assert all(a[1] < b[0] for a, b in zip(spans, spans[1:]))
+    # Files cover consecutive date-key ranges (a boundary key may sit in two
+    # neighbouring files), so a date range touches few files.
+    assert all(a[1] <= b[0] for a, b in zip(spans, spans[1:]))
 
 
 def test_failed_build_keeps_previous_views(spark, sf001, scratch_dir):
