@@ -38,13 +38,15 @@ def _target_partitions(df: DataFrame, partitions: int | None) -> int:
 
 
 def dense_keys(members: DataFrame, order_by: Sequence[str], key: str,
-               partitions: int | None = None) -> DataFrame:
+               partitions: int | None = None, cache_input: bool = True) -> DataFrame:
     """Number the distinct rows of ``members`` 0, 1, 2, ... in ``order_by`` order.
 
     ``members`` must already be distinct on ``order_by``.  The key column is
     an ``int`` placed first; ties cannot occur because the natural key is
     unique.  The numbering is materialized as a staging table, so using the
-    result twice gives the same keys.
+    result twice gives the same keys.  ``cache_input=False`` reads the
+    members twice instead of keeping them, which is cheaper when they are a
+    plain scan rather than an aggregate.
     """
     spark = members.sparkSession
     n = _target_partitions(members, partitions)
@@ -52,7 +54,7 @@ def dense_keys(members: DataFrame, order_by: Sequence[str], key: str,
     staging = new_work_dir(spark, "keys")
     # The range partitioner samples its input before the shuffle reads it;
     # keeping the members for the two passes avoids computing them twice.
-    kept = members.persist(StorageLevel.MEMORY_AND_DISK)
+    kept = members.persist(StorageLevel.MEMORY_AND_DISK) if cache_input else members
     try:
         (
             kept.repartitionByRange(n, *order)
@@ -61,7 +63,8 @@ def dense_keys(members: DataFrame, order_by: Sequence[str], key: str,
             .write.mode("errorifexists").parquet(staging)
         )
     finally:
-        kept.unpersist()
+        if cache_input:
+            kept.unpersist()
     numbered = spark.read.parquet(staging)
     part = F.shiftrightunsigned(F.col("_mid"), _LOCAL_BITS)
     local = F.col("_mid") - F.shiftleft(part, _LOCAL_BITS)

@@ -278,6 +278,6 @@ def key_checks(df: DataFrame, table: str, key: str, natural_key: Sequence[str])
         key_negative(key),
         ScalarRule("key_duplicate", key, F.count(F.lit(1)) - F.count_distinct(F.col(key))),
     ]).report(df)
-    positions = dense_keys(df.select(*natural_key, key), [*natural_key, key], "_pos")
+    positions = dense_keys(df.select(*natural_key, key), [*natural_key, key], "_pos", cache_input=False)
     order = positions.agg(F.count_if(~F.col(key).eqNullSafe(F.col("_pos"))).alias("_o"))
     return basic.unionByName(report_row(order, table, "key_order", key, "_o"))
