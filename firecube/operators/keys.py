@@ -8,7 +8,8 @@ locally with ``monotonically_increasing_id``.  The numbered rows are written
 once as a staging table in the shared checkpoint folder, which fixes the
 numbering for every later use and survives the loss of an executor.  Per-partition counts form a table with one row per
 partition, a size bounded by the partition count; their running sums are the
-offsets that turn local numbers into the global 0-based rank.
+offsets that turn local numbers into the global 0-based rank.  Partitions are
+sized by adaptive execution unless a count is given.
 """
 
 from __future__ import annotations
@@ -29,14 +30,6 @@ def natural_order(columns: Sequence[str]) -> list[Column]:
     return [F.col(c).asc_nulls_first() for c in columns]
 
 
-def _target_partitions(df: DataFrame, partitions: int | None) -> int:
-    if partitions:
-        return partitions
-    spark = df.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(1, configured)
-
-
 def dense_keys(members: DataFrame, order_by: Sequence[str], key: str,
                partitions: int | None = None, cache_input: bool = True) -> DataFrame:
     """Number the distinct rows of ``members`` 0, 1, 2, ... in ``order_by`` order.
@@ -49,15 +42,18 @@ def dense_keys(members: DataFrame, order_by: Sequence[str], key: str,
     plain scan rather than an aggregate.
     """
     spark = members.sparkSession
-    n = _target_partitions(members, partitions)
     order = natural_order(order_by)
     staging = new_work_dir(spark, "keys")
     # The range partitioner samples its input before the shuffle reads it;
     # keeping the members for the two passes avoids computing them twice.
     kept = members.persist(StorageLevel.MEMORY_AND_DISK) if cache_input else members
     try:
+        # Without an explicit count, adaptive execution merges neighbouring
+        # ranges into partitions of the advisory size; merged partitions keep
+        # their order, so the local numbering stays in natural order.
+        ranged = kept.repartitionByRange(partitions, *order) if partitions else kept.repartitionByRange(*order)
         (
-            kept.repartitionByRange(n, *order)
+            ranged
             .sortWithinPartitions(*order)
             .withColumn("_mid", F.monotonically_increasing_id())
             .write.mode("errorifexists").parquet(staging)
