@@ -31,7 +31,7 @@ def test_keys_equal_global_row_number(spark):
         for r in df.withColumn("k", F.row_number().over(
             Window.orderBy(*[F.col(c).asc_nulls_first() for c in order])) - 1).collect()
     }
-    for parts in (1, 3, 8):
+    for parts in (None, 1, 3, 8):
         got = {(r.a, r.b, r.c): r.id for r in dense_keys(df, order, "id", partitions=parts).collect()}
         assert got == want
 
