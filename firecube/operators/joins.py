@@ -173,9 +173,16 @@ def drill_across(left: DataFrame, right: DataFrame, on: Sequence[str] | Mapping[
     return left.join(right, list(on), how)
 
 
-def anti_join(df: DataFrame, other: DataFrame, on: Sequence[str], null_safe: bool = False) -> DataFrame:
-    """Rows of ``df`` whose key does not occur in ``other``."""
+def anti_join(df: DataFrame, other: DataFrame, on: Sequence[str], null_safe: bool = False,
+              broadcast_rows: int | None = None) -> DataFrame:
+    """Rows of ``df`` whose key does not occur in ``other``.
+
+    With ``broadcast_rows``, the keys of ``other`` are shipped to every task
+    when they pass that size check, so the large side is not shuffled.
+    """
     keys = other.select(*on)
+    if broadcast_rows:
+        keys = sized_broadcast(keys, broadcast_rows)
     if null_safe:
         cond = [df[c].eqNullSafe(keys[c]) for c in on]
         return df.join(keys, cond, "left_anti")

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firecube.operators.joins import anti_join
+from firecube.operators.joins import DEFAULT_BROADCAST_ROWS, anti_join
 from firecube.operators.keys import append_keys
 from firecube.plans.dimensions import date_attributes, fire_location_attributes
 from firecube.plans.facts import FACT_KEYS, fact_fire
@@ -66,5 +66,7 @@ def upsert_fire_fact(fct_queimada: DataFrame, dates: DataFrame, points: DataFram
     ``append_dates`` and ``append_points``).
     """
     incoming = fact_fire(delivery_clean, dates, points, dim_minute)
-    kept = anti_join(fct_queimada, incoming, FACT_KEYS, null_safe=True)
+    # A delivery is a small share of the fact: when its key triples pass the
+    # size check they are broadcast and the stored fact is not shuffled.
+    kept = anti_join(fct_queimada, incoming, FACT_KEYS, null_safe=True, broadcast_rows=DEFAULT_BROADCAST_ROWS)
     return kept.select(*FCT_QUEIMADA.fieldNames()).unionByName(incoming.select(*FCT_QUEIMADA.fieldNames()))
