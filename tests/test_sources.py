@@ -150,3 +150,24 @@ def test_build_into_bucketed_catalog_tables(spark, sf0001, scratch_dir):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     join_inputs = [line for line in plan.splitlines() if "Exchange hashpartitioning(id_local" in line]
     assert not join_inputs
+
+
+def test_command_line_build_and_audit(spark, sf0001, scratch_dir, capsys):
+    import json
+
+    from firecube.__main__ import main
+
+    names = {"fires": "fire_detections", "weather": "weather_readings", "states": "state_directory",
+             "municipalities": "municipality_directory"}
+    spec = {
+        "sources": {r: {"format": "parquet", "location": os.path.join(sf0001, f"{n}.parquet")} for r, n in names.items()},
+        "sinks": {t: {"format": "parquet", "location": os.path.join(scratch_dir, "wh", t)} for t in WAREHOUSE_TABLES},
+    }
+    path = os.path.join(scratch_dir, "build.json")
+    with open(path, "w", encoding="utf-8") as fh:
+        json.dump(spec, fh)
+    main(["build", "--spec", path, "--manifest", os.path.join(scratch_dir, "wh", "_manifest")])
+    assert "fct_queimada" in capsys.readouterr().out
+    main(["audit", "--root", os.path.join(scratch_dir, "wh"), "--out", os.path.join(scratch_dir, "report")])
+    report = spark.read.parquet(os.path.join(scratch_dir, "report"))
+    assert report.where("check_name = 'row_count' AND table_name = 'dim_horario_queimada'").first().passed
