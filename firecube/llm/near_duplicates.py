@@ -12,7 +12,7 @@ copies share would weigh less than what sets them apart.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import cache
 
 import numpy as np
@@ -30,6 +30,8 @@ SIMILARITY = 0.8
 # probability 0.998; at 0.9 with 0.999997.
 BANDS = 12
 ROWS = 4
+# Further leaders that each band offers to texts that are not linked yet.
+LEADERS = 4
 # Word frequencies are counted per hash class; the table has a fixed size.
 CLASS_BITS = 16
 
@@ -165,22 +167,27 @@ def similar_pairs(pairs: DataFrame, idf: np.ndarray, similarity: float) -> DataF
     return pairs.select("a", "b", "text_a", "text_b").mapInArrow(verify, "a string, b string")
 
 
-def _candidates(bands: DataFrame, seed: int) -> DataFrame:
-    """Pairs (a, b) of each text and the leader of each of its bands, the member with the smallest hash."""
-    rank = F.struct(F.xxhash64(F.lit(seed), F.lit(0) if seed == 0 else F.col("band"), "node").alias("rank"), F.col("node").alias("lead"))
-    leaders = bands.groupBy("band").agg(F.min(rank).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    return (bands.join(leaders.select("band", F.col("first.lead").alias("lead")), "band").where("node <> lead")
+def _candidates(bands: DataFrame, seeds: Sequence[int]) -> DataFrame:
+    """Pairs (a, b) of each text and the leaders of its bands.
+
+    A leader is the member with the smallest hash.  Seed 0 ranks texts alike
+    in all bands, so copies mostly share one leader; other seeds rank them
+    anew in each band.
+    """
+    rank = lambda seed: F.struct(F.xxhash64(F.lit(seed), "band" if seed else F.lit(0), "node").alias("rank"), "node")
+    leaders = bands.groupBy("band").agg(F.array(*[F.min(rank(s)) for s in seeds]).alias("first"))
+    leads = leaders.select("band", F.explode(F.array_distinct(F.transform("first", lambda x: x["node"]))).alias("lead"))
+    return (bands.join(leads, "band").where("node <> lead")
             .select(F.greatest("node", "lead").alias("a"), F.least("node", "lead").alias("b")).distinct())
 
 
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """(doc_id, key, class) for every row of ``docs`` (doc_id, text); near copies share a class.
 
-    Equal texts, NULL counting as empty, are one node.  In each round every
-    text is compared with the leaders of its bands, and links between texts
-    join their classes; later rounds take new leaders and only compare texts
-    of different classes, until a round finds no new link.  So the work grows
-    with the members of a group, not with its pairs.
+    Equal texts, NULL counting as empty, are one node.  Every text is first
+    compared with one leader of each of its bands, and links join classes.
+    Texts are then compared with further leaders, but only across classes.  So
+    the work grows with the members of a group, not with its pairs.
     """
     text = F.coalesce("text", F.lit(""))
     keyed = docs.select("doc_id", F.md5(text).alias("key"), text.alias("text"))
@@ -194,24 +201,16 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     found = keyed.join(wanted, (keyed["key"] == wanted["key"]) & keyed["doc_id"].eqNullSafe(wanted["doc_id"]), "left_semi")
     texts = stage(found.select(F.col("key").alias("node"), "text").dropDuplicates(["node"]), "candidates")
 
-    links: DataFrame | None = None
-    classes: DataFrame | None = None
-    seed = 0
-    while True:
-        pairs = _candidates(bands, seed)
-        if classes is not None:
-            pairs = _across(pairs, classes)
+    def linked(pairs: DataFrame) -> DataFrame:
         pairs = pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
         pairs = pairs.join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
-        new = stage(similar_pairs(pairs, idf, similarity), "near-pairs")
-        if new.isEmpty():
-            break
-        links = new if links is None else links.unionByName(new)
-        classes = stage(connected_components(links), "classes")
-        seed += 1
+        return stage(similar_pairs(pairs, idf, similarity), "near-pairs")
+
+    links = linked(_candidates(bands, [0]))
+    classes = connected_components(links)
+    more = linked(_across(_candidates(bands, range(1, 1 + LEADERS)), stage(classes, "classes")))
+    classes = stage(connected_components(links.unionByName(more)), "classes")
     out = signed.select("doc_id", "key")
-    if classes is None:
-        return out.withColumn("class", F.col("key"))
     return (out.join(classes.select(F.col("node").alias("key"), "component"), "key", "left")
             .select("doc_id", "key", F.coalesce("component", "key").alias("class")))
 
