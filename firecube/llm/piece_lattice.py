@@ -16,11 +16,11 @@ from collections.abc import Iterator
 from functools import cache
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
-from firecube.llm.columns import stage
+from firecube.llm.columns import let, stage
 
 SPACE = "▁"
 # A word is a run of characters with the spaces before it; line feeds stand alone.
@@ -68,36 +68,44 @@ def encode_words(words: DataFrame, model: str) -> DataFrame:
     Matches stay in the partition of their word, so nothing is shuffled.
     """
     first_byte = _processor(model).piece_to_id("<0x00>")
-    positions = F.sequence(F.lit(1), F.length("word"))
+    # A text may hold the mark that pieces use for spaces.  No piece has the
+    # noncharacter that stands in for it here, so it is written as bytes.
+    chars = F.translate("word", f" {SPACE}", f"{SPACE}\uffff")
     # Shuffled once here, by word; the grouping below finds each word in place.
-    starts = words.select("word").repartition("word").select(
-        "word", F.posexplode(F.transform(positions, lambda i: F.substring("word", i, F.lit(PIECE_CHARS)))).alias("start", "rest"))
+    starts = words.select("word").repartition("word").select("word", F.posexplode(F.transform(
+        F.sequence(F.lit(1), F.length("word")), lambda i: F.substring(chars, i, F.lit(PIECE_CHARS)))).alias("start", "rest"))
     lengths = F.sequence(F.lit(1), F.length("rest"))
-    parts = starts.select("word", "start", F.explode(F.transform(lengths, lambda k: F.substring("rest", F.lit(1), k))).alias("part"))
-    # A text may hold the mark that pieces use for spaces; it is written as bytes.
-    piece = F.when(~F.contains("part", F.lit(SPACE)), F.translate("part", " ", SPACE))
+    parts = starts.select("word", "start", F.posexplode(F.transform(
+        lengths, lambda k: F.substring("rest", F.lit(1), k))).alias("more", "piece"))
     table = F.broadcast(piece_table(words.sparkSession, model))
-    matched = parts.withColumn("piece", piece).join(table, "piece", "left").where("id is not null or length(part) = 1")
-    hexed = F.hex(F.encode("part", "utf-8"))
-    as_bytes = F.transform(F.sequence(F.lit(1), F.length(hexed), F.lit(2)),
-                           lambda i: F.conv(F.substring(hexed, i, F.lit(2)), 16, 10).cast("int") + first_byte)
-    edge = F.struct(
-        (F.col("start") + F.length("part")).alias("end"), "start", F.coalesce("score", F.lit(BYTES_SCORE)).alias("score"),
-        F.when(F.col("id").isNotNull(), F.array("id")).otherwise(as_bytes).alias("ids"))
+    matched = parts.join(table, "piece", "left").where("id is not null or more = 0")
+    edge = F.struct((F.col("start") + F.col("more") + 1).alias("end"), "start", F.coalesce("score", F.lit(BYTES_SCORE)).alias("score"),
+                    F.coalesce("id", -1 - F.col("start")).alias("id"))
     edges = matched.groupBy("word").agg(F.sort_array(F.collect_list(edge)).alias("edges"))
     # The state holds the best path to every position so far; edges arrive by
     # their end, so a path is complete when an edge starts from it.
     start = F.array(F.struct(F.lit(0.0).alias("score"), F.array().cast("array<int>").alias("ids")))
 
-    def extend(best, e):
-        came = F.get(best, e["start"])
-        path = F.struct((came["score"] + e["score"]).alias("score"), F.concat(came["ids"], e["ids"]).alias("ids"))
+    def extend(best: Column, e: Column) -> Column:
         old = F.get(best, e["end"])
-        return (F.when(old.isNull(), F.concat(best, F.array(path)))
-                .when(path["score"] > old["score"], F.concat(F.slice(best, F.lit(1), e["end"]), F.array(path)))
-                .otherwise(best))
 
-    return edges.select("word", F.aggregate("edges", start, extend, lambda best: F.get(best, F.size(best) - 1)["ids"]).alias("ids"))
+        def step(came: Column) -> Column:
+            score = came["score"] + e["score"]
+            path = F.array(F.struct(score.alias("score"), F.concat(came["ids"], F.array(e["id"])).alias("ids")))
+            return (F.when(old.isNull(), F.concat(best, path))
+                    .when(score > old["score"], F.concat(F.slice(best, F.lit(1), e["end"]), path)).otherwise(best))
+
+        return let(F.get(best, e["start"]), step)
+
+    paths = edges.select("word", F.aggregate("edges", start, extend, lambda best: F.get(best, F.size(best) - 1)["ids"]).alias("ids"))
+
+    def as_bytes(i: Column) -> Column:
+        hexed = F.hex(F.encode(F.substring("word", -i, F.lit(1)), "utf-8"))
+        return F.transform(F.sequence(F.lit(1), F.length(hexed), F.lit(2)),
+                           lambda k: F.conv(F.substring(hexed, k, F.lit(2)), 16, 10).cast("int") + first_byte)
+
+    written = F.flatten(F.transform("ids", lambda i: F.when(i < 0, as_bytes(i)).otherwise(F.array(i))))
+    return paths.select("word", F.when(F.exists("ids", lambda i: i < 0), written).otherwise(F.col("ids")).alias("ids"))
 
 
 def encode_texts(docs: DataFrame, model: str | None = None, frequent: int = FREQUENT) -> DataFrame:
