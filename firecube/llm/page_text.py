@@ -28,6 +28,8 @@ from firecube.llm.columns import stage
 # pages, are furniture.
 RUN_TOKENS = 4
 RUN_PAGES = 3
+# Stands between the blocks of a token stream; pages cannot contain it.
+BREAK = "\x00"
 # Pages of a host that one suffix array holds; larger hosts are split by hash,
 # and their furniture recurs in every part.
 PAGES = 1000
@@ -63,7 +65,7 @@ def _is_aside(name: str, rest: str, in_article: bool) -> bool:
 def split_page(html: str) -> tuple[str | None, str, str]:
     """Text of the marked article (None without one), of the rest of the body, and of the parts outside any article.
 
-    Tags may be unclosed or nested wrongly: an outside part ends with its own
+    The last two keep a mark between blocks.  Tags may be unclosed or nested wrongly: an outside part ends with its own
     closing tag, or with the page.
     """
     found: dict[str, list[str]] = {"article": [], "body": [], "aside": []}
@@ -83,7 +85,7 @@ def split_page(html: str) -> tuple[str | None, str, str]:
         if not name:
             continue
         if name not in INLINE:
-            put(" ")
+            put(f" {BREAK} ")
         if skip:
             if name == skip and not m["rest"].endswith("/"):
                 nested += -1 if m["close"] else 1
@@ -98,8 +100,9 @@ def split_page(html: str) -> tuple[str | None, str, str]:
             depth += 1
             marked = True
     put(html[at:])
-    join = lambda kind: " ".join(unescape("".join(found[kind])).split())
-    return (join("article") if marked else None), join("body"), join("aside")
+    join = lambda kind: unescape("".join(found[kind])).split()
+    article = " ".join(t for t in join("article") if t != BREAK) if marked else None
+    return article, " ".join(join("body")), " ".join(join("aside"))
 
 
 def suffix_array(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -117,9 +120,11 @@ def repeated_tokens(pages: list[list[str]]) -> list[np.ndarray]:
     """For each page, which tokens lie in a run of RUN_TOKENS or more that RUN_PAGES distinct pages share."""
     lengths = np.array([len(p) + 1 for p in pages])
     codes: dict[str, int] = {}
-    # Each page ends with a number of its own, so no shared run crosses pages.
-    stream = np.fromiter((x for i, p in enumerate(pages) for x in (*(codes.setdefault(t, len(codes)) for t in p), -1 - i)),
+    # Breaks and page ends get numbers of their own, so no shared run crosses them.
+    stream = np.fromiter((-1 if t == BREAK else codes.setdefault(t, len(codes)) for p in pages for t in (*p, BREAK)),
                          np.int64, int(lengths.sum()))
+    breaks = stream < 0
+    stream[breaks] = -1 - np.arange(breaks.sum())
     owner = np.repeat(np.arange(len(pages)), lengths)
     order, rank = suffix_array(stream)
     first = np.unique(rank[order] * len(pages) + owner[order])
@@ -135,9 +140,9 @@ def repeated_tokens(pages: list[list[str]]) -> list[np.ndarray]:
 def remove_furniture(group: pd.DataFrame) -> pd.DataFrame:
     """The loose texts of one part of a host without the runs that its pages share."""
     tokens = [t.split() for t in group["loose"]]
-    both = [a + b.split() for a, b in zip(tokens, group["aside"])]
+    both = [[*a, BREAK, *b.split()] for a, b in zip(tokens, group["aside"])]
     covered = repeated_tokens(both)
-    text = [" ".join(t for t, c in zip(ts, cs) if not c) for ts, cs in zip(tokens, covered)]
+    text = [" ".join(t for t, c in zip(ts, cs) if not c and t != BREAK) for ts, cs in zip(tokens, covered)]
     out = group.assign(text=text)
     return out[~out["marked"]][["page_id", "url", "text"]]
 
