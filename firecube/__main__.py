@@ -51,7 +51,8 @@ def main(argv: list[str] | None = None) -> None:
 
         report = warehouse_audit(Warehouse.read(spark, args.root))
         report.write.mode("overwrite").parquet(args.out)
-        spark.read.parquet(args.out).where("NOT passed").show(200, truncate=False)
+        failed = spark.read.parquet(args.out).where("NOT passed")
+        failed.show(failed.count(), truncate=False)
 
 
 if __name__ == "__main__":

@@ -62,3 +62,20 @@ def calendar_columns(ts: str | Column) -> dict[str, Column]:
         "semana_ano": F.weekofyear(ts).cast("int"),
         "estacao": season(ts),
     }
+
+
+def hour_start(ts: Column) -> Column:
+    """The full hour of a zone-less timestamp, whatever the session's zone."""
+    return ts - F.make_dt_interval(F.lit(0), F.lit(0), F.minute(ts), F.extract(F.lit("SECOND"), ts))
+
+
+def whole_days(first: Column, last: Column) -> Column:
+    """Whole days between two zone-less timestamps."""
+    return F.extract(F.lit("DAY"), last - first).cast("bigint")
+
+
+def whole_seconds(first: Column, last: Column) -> Column:
+    """Whole seconds between two zone-less timestamps."""
+    gap = last - first
+    part = lambda unit: F.extract(F.lit(unit), gap).cast("bigint")
+    return ((part("DAY") * 24 + part("HOUR")) * 60 + part("MINUTE")) * 60 + part("SECOND")

@@ -194,26 +194,23 @@ def circular_stats(df: DataFrame, by: Sequence[str], angle: str, n_out: str = "n
     """
     if not by:
         raise ValueError("circular_stats needs at least one grouping column")
+    # One row per group and value; everything else follows from these counts.
+    freq = df.where(F.col(angle).isNotNull()).groupBy(*by, angle).agg(F.count(F.lit(1)).alias("_f"))
     rad = F.radians(F.col(angle))
-    sums = df.where(F.col(angle).isNotNull()).groupBy(*by).agg(
-        F.count(F.col(angle)).alias(n_out),
-        F.sum(F.sin(rad)).alias("_s"),
-        F.sum(F.cos(rad)).alias("_c"),
+    sums = freq.groupBy(*by).agg(
+        F.sum("_f").alias(n_out),
+        F.sum(F.col("_f") * F.sin(rad)).alias("_s"),
+        F.sum(F.col("_f") * F.cos(rad)).alias("_c"),
+        F.max(F.struct(F.col("_f"), (-F.col(angle).cast("double")).alias("_neg"))).alias("_b"),
     )
     deg = F.pmod(F.degrees(F.atan2(F.col("_s"), F.col("_c"))), F.lit(360.0))
     deg = F.when(F.abs(deg - 360.0) < CIRCULAR_EPS, F.lit(0.0)).otherwise(deg)
     length = F.sqrt(F.col("_s") * F.col("_s") + F.col("_c") * F.col("_c"))
-    means = sums.select(
+    return sums.select(
         *by, F.col(n_out),
         F.when(length >= F.lit(CIRCULAR_EPS) * F.col(n_out), deg).alias(mean_out),
+        (-F.col("_b._neg")).cast("double").alias(mode_out),
     )
-    # Mode: count per value (one row per group and value), then the best
-    # value per group by (count desc, value asc) -- an aggregate, not a sort.
-    freq = df.where(F.col(angle).isNotNull()).groupBy(*by, angle).agg(F.count(F.lit(1)).alias("_f"))
-    best = freq.groupBy(*by).agg(
-        F.max(F.struct(F.col("_f"), (-F.col(angle).cast("double")).alias("_neg"))).alias("_b")
-    ).select(*by, (-F.col("_b._neg")).cast("double").alias(mode_out))
-    return means.join(best, list(by), "left")
 
 
 def pearson(df: DataFrame, x: str, y: str, by: Sequence[str] = ()) -> DataFrame:

@@ -8,11 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """Remove rows that are identical in every column."""
-    return df.distinct()
-
-
 def _nulls_last_key(columns: Sequence[str]) -> Column:
     # Struct comparison goes field by field; the leading flag of each pair
     # sorts NULLs after every value.

@@ -1,9 +1,8 @@
 """Joins of a dimensional model.
 
-Broadcasting is only ever requested behind a size check: ``sized_broadcast``
-counts at most ``max_rows + 1`` rows of the candidate side and hints a
-broadcast only when the side fits; otherwise Spark plans a shuffle join and
-adaptive execution may still switch strategy from run-time sizes.
+Spark chooses between broadcast and shuffle joins from sizes in bytes.  A
+broadcast is only requested for tables whose size is fixed by construction,
+such as the 24 hours of a day.
 """
 
 from __future__ import annotations
@@ -13,28 +12,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Rows a lookup table may have and still be shipped to every executor.  Two
-# int/double columns of five million rows stay well below 100 MB.
-DEFAULT_BROADCAST_ROWS = 5_000_000
-
-
-def fits(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (reads at most max_rows + 1)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def sized_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
-                    known_small: bool = False) -> DataFrame:
-    """``broadcast(df)`` if it is proven small, ``df`` unchanged otherwise.
-
-    ``known_small`` skips the count for tables whose size is fixed by
-    construction (24 hours, 1,440 minutes, 27 states).
-    """
-    if known_small or fits(df, max_rows):
-        return F.broadcast(df)
-    return df
-
-
 def cross_grid(spark, **ranges: tuple[int, int]) -> DataFrame:
     """Every combination of integer ranges, e.g. ``hora=(0, 23), minuto=(0, 59)``.
 
@@ -47,8 +24,7 @@ def cross_grid(spark, **ranges: tuple[int, int]) -> DataFrame:
 
 
 def enrich_lookup(df: DataFrame, lookup: DataFrame, on: Mapping[str, str],
-                  attributes: Mapping[str, str], max_rows: int = DEFAULT_BROADCAST_ROWS,
-                  known_small: bool = False) -> DataFrame:
+                  attributes: Mapping[str, str]) -> DataFrame:
     """Left join ``df`` to a directory with differently named keys.
 
     ``on`` maps columns of ``df`` to key columns of ``lookup``; ``attributes``
@@ -59,9 +35,8 @@ def enrich_lookup(df: DataFrame, lookup: DataFrame, on: Mapping[str, str],
         *[F.col(rk).alias(f"_k_{lk}") for lk, rk in on.items()],
         *[F.col(src).alias(dst) for src, dst in attributes.items()],
     )
-    right = sized_broadcast(renamed, max_rows, known_small)
-    cond = [df[lk] == right[f"_k_{lk}"] for lk in on]
-    out = df.join(right, cond, "left")
+    cond = [df[lk] == renamed[f"_k_{lk}"] for lk in on]
+    out = df.join(renamed, cond, "left")
     return out.drop(*[f"_k_{lk}" for lk in on])
 
 
@@ -80,15 +55,13 @@ NULL_KEY_SPREAD = 1024
 
 def key_lookup(df: DataFrame, dim: DataFrame, on: Mapping[str, str | Column], key: str,
                alias: str | None = None, null_safe: bool = False,
-               max_rows: int = DEFAULT_BROADCAST_ROWS, known_small: bool = False,
-               allow_broadcast: bool = True) -> DataFrame:
+               known_small: bool = False) -> DataFrame:
     """Swap natural keys for the dimension's surrogate key (left join).
 
     ``on`` maps dimension columns to expressions over ``df``.  With plain
     equality a NULL part finds no member and gives a NULL key; ``null_safe``
-    matches NULL to NULL instead.  The dimension side is broadcast only when
-    it passes the size check; ``allow_broadcast=False`` always shuffles, for
-    dimensions that grow with the facts.  In a shuffle join, rows with a NULL
+    matches NULL to NULL instead.  ``known_small`` broadcasts a dimension of
+    fixed size; otherwise Spark decides by size.  In a shuffle join, rows with a NULL
     key part carry a spreading salt, so they do not pile up in one task.
     """
     out_name = alias or key
@@ -96,7 +69,7 @@ def key_lookup(df: DataFrame, dim: DataFrame, on: Mapping[str, str | Column], ke
     if plain:
         cols = list(on.values())
         right = dim.select(F.col(key).alias(f"_lk_key_{out_name}"), *[F.col(d).alias(e) for d, e in on.items()])
-        if allow_broadcast and (known_small or fits(right, max_rows)):
+        if known_small:
             # Join by name, so the output keeps the left columns.
             out = df.join(F.broadcast(right), cols, "left")
             return out.select(*df.columns, F.col(f"_lk_key_{out_name}").alias(out_name))
@@ -116,8 +89,8 @@ def key_lookup(df: DataFrame, dim: DataFrame, on: Mapping[str, str | Column], ke
     for d, expr in on.items():
         left = left.withColumn(tmp[d], F.col(expr) if isinstance(expr, str) else expr)
     right = dim.select(F.col(key).alias(f"_lk_key_{out_name}"), *[F.col(d).alias(f"_r{tmp[d]}") for d in on])
-    if allow_broadcast:
-        right = sized_broadcast(right, max_rows, known_small)
+    if known_small:
+        right = F.broadcast(right)
     if null_safe:
         cond = [left[tmp[d]].eqNullSafe(right[f"_r{tmp[d]}"]) for d in on]
     else:
@@ -130,13 +103,13 @@ def key_lookup(df: DataFrame, dim: DataFrame, on: Mapping[str, str | Column], ke
 
 
 def bridge_link(fine: DataFrame, coarse: DataFrame, on: Sequence[str], coarse_key: str,
-                bridge: str, max_rows: int = DEFAULT_BROADCAST_ROWS, known_small: bool = False) -> DataFrame:
+                bridge: str, known_small: bool = False) -> DataFrame:
     """Give each row of a fine dimension the key of its coarse member, or NULL.
 
     Plain equality: a NULL part links to nothing.
     """
     return key_lookup(fine, coarse, {c: c for c in on}, coarse_key, alias=bridge,
-                      max_rows=max_rows, known_small=known_small)
+                      known_small=known_small)
 
 
 def star_join(fact: DataFrame, dims: Sequence[tuple[DataFrame, str, Sequence[str]]],
@@ -173,16 +146,9 @@ def drill_across(left: DataFrame, right: DataFrame, on: Sequence[str] | Mapping[
     return left.join(right, list(on), how)
 
 
-def anti_join(df: DataFrame, other: DataFrame, on: Sequence[str], null_safe: bool = False,
-              broadcast_rows: int | None = None) -> DataFrame:
-    """Rows of ``df`` whose key does not occur in ``other``.
-
-    With ``broadcast_rows``, the keys of ``other`` are shipped to every task
-    when they pass that size check, so the large side is not shuffled.
-    """
+def anti_join(df: DataFrame, other: DataFrame, on: Sequence[str], null_safe: bool = False) -> DataFrame:
+    """Rows of ``df`` whose key does not occur in ``other``."""
     keys = other.select(*on)
-    if broadcast_rows:
-        keys = sized_broadcast(keys, broadcast_rows)
     if null_safe:
         cond = [df[c].eqNullSafe(keys[c]) for c in on]
         return df.join(keys, cond, "left_anti")

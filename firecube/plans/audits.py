@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from firecube.functions.calendar import whole_days, whole_seconds
 from firecube.operators import quality as Q
 from firecube.operators.keys import dense_keys
 from firecube.operators.ordering import top_n
@@ -370,10 +371,7 @@ def audit_time_span(wh, min_days: int = 365, max_days: int = 10_950) -> DataFram
     """First and last timestamp of the date dimension and the whole days between."""
     d = _tables(wh)["dim_data"]
     agg = d.agg(F.min("date_time_iso").alias("first_ts"), F.max("date_time_iso").alias("last_ts"))
-    span = F.floor(
-        (F.unix_micros(F.col("last_ts").cast("timestamp")) - F.unix_micros(F.col("first_ts").cast("timestamp")))
-        / F.lit(86_400_000_000)
-    ).cast("bigint")
+    span = whole_days(F.col("first_ts"), F.col("last_ts"))
     return agg.select(
         F.lit("dim_data").alias("table_name"), F.lit("date_time_iso").alias("column_name"),
         "first_ts", "last_ts", span.alias("span_days"),
@@ -417,7 +415,7 @@ def largest_gap(timestamps: DataFrame, column: str) -> DataFrame:
     numbered = dense_keys(ts, ["_ts"], "_pos")
     following = numbered.select((F.col("_pos") - 1).alias("_pos"), F.col("_ts").alias("_next"))
     pairs = numbered.join(following, "_pos", "left")
-    gap = F.timestamp_diff("SECOND", F.col("_ts"), F.col("_next"))
+    gap = whole_seconds(F.col("_ts"), F.col("_next"))
     candidate = F.when(F.col("_next").isNotNull(),
                        F.struct((-gap).alias("neg"), F.col("_ts").alias("s"), F.col("_next").alias("e")))
     best = pairs.agg(F.count(F.lit(1)).alias("n_timestamps"), F.min(candidate).alias("_b"))

@@ -24,9 +24,6 @@ from firecube.plans.schemas import (
     WEATHER_PLACE,
 )
 
-# Directory sizes that may be broadcast: a country has a bounded number of
-# states and municipalities.
-MAX_DIRECTORY_ROWS = 200_000
 
 
 def dim_hour(spark: SparkSession) -> DataFrame:
@@ -81,9 +78,9 @@ def municipality_lookup(municipalities: DataFrame) -> DataFrame:
 def name_places(df: DataFrame, states: DataFrame, municipalities: DataFrame) -> DataFrame:
     """Attach municipality name, state name and region; unmatched codes give NULL."""
     out = enrich_lookup(df, municipality_lookup(municipalities), {"id_municipio": "id_municipio"},
-                        {"nome_municipio": "nome_municipio"}, max_rows=MAX_DIRECTORY_ROWS)
+                        {"nome_municipio": "nome_municipio"})
     return enrich_lookup(out, state_lookup(states), {"sigla_uf": "sigla"},
-                         {"nome": "nome_uf", "regiao": "regiao_uf"}, max_rows=MAX_DIRECTORY_ROWS)
+                         {"nome": "nome_uf", "regiao": "regiao_uf"})
 
 
 def dim_weather_location(weather: DataFrame, states: DataFrame, municipalities: DataFrame,

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firecube.operators.dedupe import dedupe_by_key
-from firecube.operators.joins import DEFAULT_BROADCAST_ROWS, key_lookup
+from firecube.operators.joins import key_lookup
 from firecube.plans.schemas import (
     FCT_CLIMA,
     FCT_QUEIMADA,
@@ -28,12 +28,11 @@ from firecube.plans.schemas import (
 FACT_KEYS = ["id_data", "id_local", "id_horario"]
 
 
-def keyed_fires(fires: DataFrame, dates: DataFrame, points: DataFrame, minutes: DataFrame,
-                max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS, keep_natural: bool = False) -> DataFrame:
+def keyed_fires(fires: DataFrame, dates: DataFrame, points: DataFrame, minutes: DataFrame, keep_natural: bool = False) -> DataFrame:
     """Cleaned detections with their three surrogate keys, before deduplication."""
     rows = fires.select("data_hora", *FIRE_POINT, *FIRE_MEASURES)
-    rows = key_lookup(rows, dates, {"date_time_iso": "data_hora"}, "id_data", max_rows=max_broadcast_rows)
-    rows = key_lookup(rows, points, {c: c for c in FIRE_POINT}, "id_local", allow_broadcast=False)
+    rows = key_lookup(rows, dates, {"date_time_iso": "data_hora"}, "id_data")
+    rows = key_lookup(rows, points, {c: c for c in FIRE_POINT}, "id_local")
     rows = key_lookup(
         rows, minutes,
         {"hora": F.hour("data_hora"), "minuto": F.minute("data_hora")},
@@ -43,30 +42,27 @@ def keyed_fires(fires: DataFrame, dates: DataFrame, points: DataFrame, minutes:
     return rows.select(*natural, *FACT_KEYS, *FIRE_MEASURES)
 
 
-def fact_fire(fires: DataFrame, dates: DataFrame, points: DataFrame, minutes: DataFrame,
-              max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def fact_fire(fires: DataFrame, dates: DataFrame, points: DataFrame, minutes: DataFrame) -> DataFrame:
     """Fire fact: one row per (date, point, minute) key triple, four measures."""
-    keyed = keyed_fires(fires, dates, points, minutes, max_broadcast_rows)
+    keyed = keyed_fires(fires, dates, points, minutes)
     out = dedupe_by_key(keyed, FACT_KEYS, FIRE_MEASURES)
     return out.select(*FCT_QUEIMADA.fieldNames())
 
 
-def keyed_weather(weather: DataFrame, dates: DataFrame, places: DataFrame, hours: DataFrame,
-                  max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def keyed_weather(weather: DataFrame, dates: DataFrame, places: DataFrame, hours: DataFrame) -> DataFrame:
     """Cleaned readings with their three surrogate keys, before deduplication."""
     rows = weather.select(
         "data_hora", *WEATHER_PLACE,
         *[F.col(m).cast("double").alias(m) for m in WEATHER_MEASURES],
     )
-    rows = key_lookup(rows, dates, {"date_time_iso": "data_hora"}, "id_data", max_rows=max_broadcast_rows)
-    rows = key_lookup(rows, places, {c: c for c in WEATHER_PLACE}, "id_local", max_rows=max_broadcast_rows)
+    rows = key_lookup(rows, dates, {"date_time_iso": "data_hora"}, "id_data")
+    rows = key_lookup(rows, places, {c: c for c in WEATHER_PLACE}, "id_local")
     rows = key_lookup(rows, hours, {"hora": F.hour("data_hora")}, "id_horario", known_small=True)
     return rows.select(*FACT_KEYS, *WEATHER_MEASURES)
 
 
-def fact_weather(weather: DataFrame, dates: DataFrame, places: DataFrame, hours: DataFrame,
-                 max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def fact_weather(weather: DataFrame, dates: DataFrame, places: DataFrame, hours: DataFrame) -> DataFrame:
     """Weather fact: one row per (date, place, hour) key triple, ten measures."""
-    keyed = keyed_weather(weather, dates, places, hours, max_broadcast_rows)
+    keyed = keyed_weather(weather, dates, places, hours)
     out = dedupe_by_key(keyed, FACT_KEYS, WEATHER_MEASURES)
     return out.select(*FCT_CLIMA.fieldNames())

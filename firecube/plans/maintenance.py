@@ -90,7 +90,9 @@ STATS_SCHEMA = T.StructType([
 
 def _as_text(c: str, dtype: T.DataType):
     col = F.col(c)
-    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
+    if isinstance(dtype, T.TimestampNTZType):
+        return F.substring(col.cast("string"), 1, 19)
+    if isinstance(dtype, T.TimestampType):
         return F.date_format(col, "yyyy-MM-dd HH:mm:ss")
     if isinstance(dtype, T.BooleanType):
         return F.when(col, F.lit("true")).when(~col, F.lit("false"))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from firecube.functions.text import label_concat
 from firecube.model import STARS, Star
+from firecube.functions.calendar import hour_start
 from firecube.operators.aggregates import (
     Measure,
     circular_stats,
@@ -259,7 +260,7 @@ def _fires_by_clock_hour(wh: Warehouse, *measures: str) -> DataFrame:
                   [(wh.dim_data, "id_data", ["date_time_iso"]),
                    (wh.dim_local_queimada.where(F.col("id_local_clima").isNotNull()), "id_local",
                     ["id_local_clima"])])
-    return f.withColumn("hora_inicio", F.date_trunc("hour", "date_time_iso").cast("timestamp_ntz"))
+    return f.withColumn("hora_inicio", hour_start(F.col("date_time_iso")))
 
 
 def _weather_readings(wh: Warehouse, *measures: str) -> DataFrame:

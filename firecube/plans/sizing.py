@@ -16,11 +16,9 @@ from firecube.plans.schemas import FIRE_POINT
 
 DETECTION_KEY = ["data_hora", "id_municipio", "sigla_uf", "latitude", "longitude", "bioma"]
 
-# Relative standard error of the HyperLogLog sketch, and the estimate below
-# which a group is counted exactly instead (well above the 1,000 rows the
-# estimate must get exactly).
-SKETCH_RSD = 0.01
-EXACT_BELOW = 2_000
+# Entries of the sketch as a power of two: exact up to 16,384 distinct values
+# per group, then within about 1 %.
+SKETCH_BITS = 14
 
 
 def fingerprint(columns: Sequence[str]) -> Column:
@@ -31,20 +29,12 @@ def fingerprint(columns: Sequence[str]) -> Column:
 
 
 def approx_distinct_points(clean: DataFrame, by: str = "sigla_uf", point: Sequence[str] = FIRE_POINT) -> DataFrame:
-    """Estimated distinct points per state (a HyperLogLog sketch merged
-    across partitions), exact for states with few points, plus exact rows."""
+    """Estimated distinct points per state, from one theta sketch per state
+    that is merged across partitions, and the exact number of rows."""
     fp = clean.select(by, fingerprint(point).alias("_fp"))
-    est = fp.groupBy(by).agg(F.approx_count_distinct("_fp", SKETCH_RSD).alias("_est"),
-                             F.count(F.lit(1)).alias("n_linhas"))
-    small = est.where(F.col("_est") < EXACT_BELOW).select(by)
-    exact = (fp.join(small, fp[by].eqNullSafe(small[by]), "left_semi").distinct()
-             .groupBy(by).agg(F.count(F.lit(1)).alias("_exact")))
-    out = est.join(exact, est[by].eqNullSafe(exact[by]), "left").select(
-        est[by].alias(by),
-        F.coalesce(F.col("_exact"), F.col("_est")).cast("double").alias("n_pontos"),
-        F.col("n_linhas").cast("bigint"),
-    )
-    return out
+    return fp.groupBy(by).agg(
+        F.theta_sketch_estimate(F.theta_sketch_agg("_fp", SKETCH_BITS)).cast("double").alias("n_pontos"),
+        F.count(F.lit(1)).cast("bigint").alias("n_linhas"))
 
 
 def approx_duplicate_share(clean: DataFrame, key: Sequence[str] = DETECTION_KEY) -> DataFrame:

@@ -11,12 +11,11 @@ uninterrupted run would have written.
 
 from __future__ import annotations
 
-import os
 import threading
 import time
 import uuid
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import FIRST_COMPLETED, Future, ThreadPoolExecutor, wait
 from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +31,7 @@ from firecube.plans.dimensions import (
     dim_minute,
     dim_weather_location,
 )
+from firecube.plans.directories import MUNICIPALITY_CODE_HEADER, conform_municipalities
 from firecube.plans.facts import fact_fire, fact_weather
 from firecube.plans.schemas import (
     RAW_FIRES,
@@ -72,6 +72,9 @@ class RawSources:
     @classmethod
     def from_spec(cls, spark: SparkSession, spec: BuildSpec) -> "RawSources":
         raw = cls(**{role: read_source(spark, s) for role, s in spec.sources.items()})
+        # The directory may come as the spreadsheet export with its own headers.
+        if MUNICIPALITY_CODE_HEADER in raw.municipalities.columns:
+            raw.municipalities = conform_municipalities(raw.municipalities)
         raw.validate()
         return raw
 
@@ -171,7 +174,7 @@ def _read_manifest(spark: SparkSession, manifest: str) -> DataFrame | None:
 
 
 def finished_tables(spark: SparkSession, manifest: str) -> tuple[str | None, dict[str, int]]:
-    """The latest build started and the tables it finished, with their row counts."""
+    """The latest build that was started and not finished, and the tables it stored, with their row counts."""
     log = _read_manifest(spark, manifest)
     if log is None:
         return None, {}
@@ -179,6 +182,8 @@ def finished_tables(spark: SparkSession, manifest: str) -> tuple[str | None, dic
     if not latest:
         return None, {}
     build_id = latest[0]["build_id"]
+    if not log.where((F.col("build_id") == build_id) & (F.col("event") == "finished")).isEmpty():
+        return None, {}
     done = log.where((F.col("build_id") == build_id) & (F.col("event") == "done")).collect()
     return build_id, {r["table_name"]: int(r["row_count"]) for r in done}
 
@@ -254,31 +259,45 @@ def run_build(spark: SparkSession, spec: BuildSpec, manifest: str | None = None,
     stored_now = set(done) | (set(WAREHOUSE_TABLES) - set(wanted))
     pending = [n for n in wanted if n not in done]
     with ThreadPoolExecutor(max_workers=max(1, concurrency)) as pool:
-        while pending:
-            ready = [n for n in pending if all(d in stored_now for d in DEPENDS_ON[n])]
-            if not ready:
+        running: dict[Future, str] = {}
+        while pending or running:
+            for n in [n for n in pending if all(d in stored_now for d in DEPENDS_ON[n])]:
+                running[pool.submit(write, n)] = n
+                pending.remove(n)
+            if not running:
                 raise RuntimeError(f"tables {pending} depend on tables that are not stored")
-            futures = {n: pool.submit(write, n) for n in ready}
-            for n, fut in futures.items():
-                counts[n] = fut.result()
-                stored_now.add(n)
-            pending = [n for n in pending if n not in futures]
+            for future in wait(running, return_when=FIRST_COMPLETED).done:
+                name = running.pop(future)
+                counts[name] = future.result()
+                stored_now.add(name)
+    if manifest and only is None:
+        _record(spark, manifest, build_id, "finished", None, None)
     return spark.createDataFrame([(n, counts[n]) for n in WAREHOUSE_TABLES if n in counts], MANIFEST_OUT)
 
 
 # --------------------------------------------------------- per-session cache
 
-_BUILT: dict[tuple[str, str], str] = {}
+_BUILT: dict[tuple, str] = {}
 _OPENED: dict[str, Warehouse] = {}
 
 
+def _file_states(spark: SparkSession, source_dir: str) -> list[tuple[str, int, int]]:
+    """Path, size and modification time of every source file, in any store that Spark reads."""
+    states = []
+    for name in SOURCE_FILES.values():
+        path = spark._jvm.org.apache.hadoop.fs.Path(f"{source_dir.rstrip('/')}/{name}.parquet")
+        store = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        states += [(f.getPath().toString(), f.getLen(), f.getModificationTime()) for f in store.listStatus(path)]
+    return states
+
+
 def warehouse_root(spark: SparkSession, source_dir: str) -> str:
     """Folder of the warehouse built from the raw tables in ``source_dir``.
 
-    Built once per session and source folder into the shared working
-    folder; later calls reuse it.
+    Built once per session and state of the source files into the shared
+    working folder; later calls reuse it until a file changes.
     """
-    key = (spark.sparkContext.applicationId, os.path.abspath(source_dir))
+    key = (spark.sparkContext.applicationId, *_file_states(spark, source_dir))
     root = _BUILT.get(key)
     if root is None:
         root = new_work_dir(spark, "warehouse")

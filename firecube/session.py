@@ -74,12 +74,6 @@ def _looks_like_context_subdir(path: str) -> bool:
         return False
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint()`` usable in this session."""
-    if not spark.sparkContext.getCheckpointDir():
-        checkpoint_root(spark)
-
-
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder path below the shared root for one run of a job."""
     root = checkpoint_root(spark).rstrip("/")

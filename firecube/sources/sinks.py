@@ -15,7 +15,7 @@ JDBC_BATCH_ROWS = 50_000
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite", compression: str | None = None,
                   partition_by: Sequence[str] | None = None, max_records_per_file: int | None = None) -> None:
     """Write Parquet; ``overwrite`` replaces the folder's contents entirely."""
-    writer = df.write.mode(mode)
+    writer = df.write.mode(mode).option("partitionOverwriteMode", "static")
     if compression:
         writer = writer.option("compression", compression)
     if max_records_per_file:

@@ -23,10 +23,3 @@ def require_columns(df: DataFrame, schema: T.StructType, what: str) -> None:
             )
     if problems:
         raise SchemaMismatch(f"{what}: " + "; ".join(problems))
-
-
-def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Select the fields of ``schema`` in order, casting each to its type."""
-    from pyspark.sql import functions as F
-
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])

@@ -51,7 +51,6 @@ JOBS = {
     "fact_weather": jobs.fact_weather_job,
     "cube_fire_risk": jobs.cube_fire_risk_job,
     "rollup_precipitation": jobs.rollup_precipitation_job,
-    "drill_down_fire_counts": jobs.drill_down_fire_counts_job,
     "pivot_fire_power": jobs.pivot_fire_power_job,
     "slice_september_rain": jobs.slice_september_rain_job,
     "dice_air_quality": jobs.dice_air_quality_job,
