@@ -168,7 +168,8 @@ def extract_text(pages: DataFrame, part_pages: int = PAGES) -> DataFrame:
     part = F.pmod(F.xxhash64("page_id", "url"), F.ceil(F.col("n") / part_pages))
     streams = (split.select("page_id", "url", "host", "marked", "loose", "aside")
                .join(sizes, "host").withColumn("part", part).drop("n", "open"))
-    cleaned = streams.groupBy("host", "part").applyInPandas(remove_furniture, "page_id bigint, url string, text string")
+    # Parts of a large host go to different tasks.
+    cleaned = streams.repartition("host", "part").groupBy("host", "part").applyInPandas(remove_furniture, "page_id bigint, url string, text string")
     return split.where("marked").select("page_id", "url", "text").unionByName(cleaned)
 
 

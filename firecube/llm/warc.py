@@ -27,9 +27,8 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 RECORD = "page_id bigint, url string, record_type string, refers_to bigint, payload_bytes bigint, payload_digest string, payload binary"
 
 
-def sha1_base32(payload: Column) -> Column:
-    """The SHA-1 of a binary column in base32, as archives write digests."""
-    digest = F.sha1(payload)
+def base32_digest(digest: Column) -> Column:
+    """A SHA-1 given in hexadecimal digits, in base32 as archives write it."""
     letters = []
     for i in range(8):
         value = F.conv(F.substring(digest, 5 * i + 1, 5), 16, 10).cast("int")
@@ -45,8 +44,7 @@ def resolve_revisits(pages: DataFrame, min_bytes: int = 0) -> DataFrame:
     the responding page are all responses; a NULL payload is an empty one.
     """
     full = pages.select("page_id", "url", F.coalesce("payload", F.lit(b"")).alias("payload"))
-    full = full.withColumn("payload_digest", sha1_base32(F.col("payload"))).withColumn(
-        "payload_bytes", F.length("payload").cast("bigint"))
+    full = full.withColumn("payload_digest", F.sha1("payload")).withColumn("payload_bytes", F.length("payload").cast("bigint"))
     heads = full.drop("payload")
     large = F.col("payload_bytes") >= min_bytes
     first = heads.where(large).groupBy(F.col("payload_digest").alias("_digest")).agg(F.max("page_id").alias("_first"))
@@ -61,7 +59,9 @@ def resolve_revisits(pages: DataFrame, min_bytes: int = 0) -> DataFrame:
     revisit = revisits.withColumn("record_type", F.lit("revisit")).withColumn("refers_to", F.col("_first")).withColumn(
         "payload", none.cast("binary")).select(columns)
     out = response(chosen).unionByName(revisit)
-    return out.unionByName(response(full.where(~large))) if min_bytes > 0 else out
+    if min_bytes > 0:
+        out = out.unionByName(response(full.where(~large)))
+    return out.withColumn("payload_digest", base32_digest(F.col("payload_digest")))
 
 
 def write_archives(records: DataFrame, path: str, written: datetime | None = None) -> None:
