@@ -12,12 +12,12 @@ copies share would weigh less than what sets them apart.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from firecube.llm.columns import stage
@@ -30,8 +30,8 @@ SIMILARITY = 0.8
 # probability 0.998; at 0.9 with 0.999997.
 BANDS = 12
 ROWS = 4
-# Further leaders that each band offers to texts that are not linked yet.
-LEADERS = 4
+# Leaders that a band of several classes offers at first; four times as many each further time.
+LEADERS = 8
 # Word frequencies are counted per hash class; the table has a fixed size.
 CLASS_BITS = 16
 
@@ -167,27 +167,45 @@ def similar_pairs(pairs: DataFrame, idf: np.ndarray, similarity: float) -> DataF
     return pairs.select("a", "b", "text_a", "text_b").mapInArrow(verify, "a string, b string")
 
 
-def _candidates(bands: DataFrame, seeds: Sequence[int]) -> DataFrame:
-    """Pairs (a, b) of each text and the leaders of its bands.
+def _first_pairs(bands: DataFrame) -> DataFrame:
+    """Pairs (a, b) of each text and the leader of each of its bands.
 
-    A leader is the member with the smallest hash.  Seed 0 ranks texts alike
-    in all bands, so copies mostly share one leader; other seeds rank them
-    anew in each band.
+    The leader is the member with the smallest hash.  Texts rank alike in all
+    bands, so copies mostly share one leader.
     """
-    rank = lambda seed: F.struct(F.xxhash64(F.lit(seed), "band" if seed else F.lit(0), "node").alias("rank"), "node")
-    leaders = bands.groupBy("band").agg(F.array(*[F.min(rank(s)) for s in seeds]).alias("first"))
-    leads = leaders.select("band", F.explode(F.array_distinct(F.transform("first", lambda x: x["node"]))).alias("lead"))
+    leads = bands.groupBy("band").agg(F.min(F.struct(F.xxhash64("node").alias("rank"), "node"))["node"].alias("lead"))
     return (bands.join(leads, "band").where("node <> lead")
             .select(F.greatest("node", "lead").alias("a"), F.least("node", "lead").alias("b")).distinct())
 
 
+def _mixed(bands: DataFrame) -> DataFrame:
+    """The rows of ``bands`` (band, node, class) whose band still holds more than one class."""
+    several = bands.groupBy("band").agg(F.min("class").alias("x"), F.max("class").alias("y")).where("x <> y").select("band")
+    return bands.join(several, "band")
+
+
+def _leaders(bands: DataFrame, n: int) -> DataFrame:
+    """(band, lead, lead_class): ``n`` texts of each band, taken from its classes in turn.
+
+    Both ranks are limited before the shuffle, so a band of any size sends
+    each task a bounded number of rows.
+    """
+    in_class = Window.partitionBy("band", "class").orderBy(F.xxhash64("node"), "node")
+    in_band = Window.partitionBy("band").orderBy("i", F.xxhash64("class"), "class")
+    first = bands.withColumn("i", F.row_number().over(in_class)).where(F.col("i") <= n)
+    first = first.withColumn("j", F.row_number().over(in_band)).where(F.col("j") <= n)
+    return first.select("band", F.col("node").alias("lead"), F.col("class").alias("lead_class"))
+
+
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """(doc_id, key, class) for every row of ``docs`` (doc_id, text); near copies share a class.
 
     Equal texts, NULL counting as empty, are one node.  Every text is first
     compared with one leader of each of its bands, and links join classes.
-    Texts are then compared with further leaders, but only across classes.  So
-    the work grows with the members of a group, not with its pairs.
+    Then bands that hold several classes offer further leaders, which are
+    compared with the members of other classes, until every pair that shares a
+    band has been compared or is in one class.  So the work grows with the
+    members of a group of copies, not with its pairs, and no link is lost.
     """
     text = F.coalesce("text", F.lit(""))
     keyed = docs.select("doc_id", F.md5(text).alias("key"), text.alias("text"))
@@ -206,20 +224,33 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
         pairs = pairs.join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
         return stage(similar_pairs(pairs, idf, similarity), "near-pairs")
 
-    links = linked(_candidates(bands, [0]))
-    classes = connected_components(links)
-    more = linked(_across(_candidates(bands, range(1, 1 + LEADERS)), stage(classes, "classes")))
-    classes = stage(connected_components(links.unionByName(more)), "classes")
+    links = linked(_first_pairs(bands))
+    classes = connected_components(links).select("node", F.col("component").alias("class"))
+    rest = bands.select("band", "node").join(classes, "node", "left").withColumn("class", F.coalesce("class", "node"))
+    rest, turn = stage(_mixed(rest), "open-bands"), 0
+    while not rest.isEmpty():
+        leads = stage(_leaders(rest, LEADERS << 2 * turn), "leaders")
+        pairs = rest.join(leads, "band").where("class <> lead_class")
+        pairs = pairs.select(F.greatest("node", "lead").alias("a"), F.least("node", "lead").alias("b")).distinct()
+        more = linked(pairs)
+        links = links.unionByName(more)
+        if not more.isEmpty():
+            rest = _merge(rest, more)
+        # Leaders have met every other class of their band.
+        rest = rest.join(leads.select("band", F.col("lead").alias("node")), ["band", "node"], "left_anti")
+        rest, turn = stage(_mixed(rest), "open-bands"), turn + 1
+    classes = stage(connected_components(links), "classes")
     out = signed.select("doc_id", "key")
     return (out.join(classes.select(F.col("node").alias("key"), "component"), "key", "left")
             .select("doc_id", "key", F.coalesce("component", "key").alias("class")))
 
 
-def _across(pairs: DataFrame, classes: DataFrame) -> DataFrame:
-    """The pairs whose texts are in different classes."""
-    side = lambda name: classes.select(F.col("node").alias(name), F.col("component").alias(f"class_{name}"))
-    joined = pairs.join(side("a"), "a", "left").join(side("b"), "b", "left")
-    return joined.where(F.coalesce("class_a", "a") != F.coalesce("class_b", "b")).select("a", "b")
+def _merge(bands: DataFrame, links: DataFrame) -> DataFrame:
+    """``bands`` (band, node, class) with classes that ``links`` (a, b) connect made one."""
+    own = bands.select("node", "class").distinct()
+    ends = links.join(own.toDF("a", "x"), "a").join(own.toDF("b", "y"), "b").select(F.col("x").alias("a"), F.col("y").alias("b"))
+    merged = connected_components(ends).toDF("class", "merged")
+    return bands.join(merged, "class", "left").select("band", "node", F.coalesce("merged", "class").alias("class"))
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -86,6 +86,23 @@ def test_near_copies_share_a_class_and_others_do_not(spark):
     assert len({classes[i] for i in range(31)}) == 1 and len(set(classes.values())) == 11
 
 
+def test_no_link_is_lost_among_many_half_alike_texts(spark):
+    """Every text shares its first part with all others, and some also share the rest with one other text."""
+    common = prose(50, 260)
+    texts = [f"{common} {prose(1000 + i // 2, 140)} w{i}" for i in range(120)]
+    docs = table(spark, [(i, t, "s") for i, t in enumerate(texts)]).select("doc_id", "text")
+    classes = {r.doc_id: r["class"] for r in near_duplicate_classes(docs).collect()}
+
+    def shingles(text):
+        found = text.split()
+        return {tuple(found[i:i + 5]) for i in range(len(found) - 4)}
+
+    sets = [shingles(t) for t in texts]
+    alike = {(i, j) for i in range(120) for j in range(i) if len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j])}
+    assert len(alike) == 60 and all(classes[i] == classes[j] for i, j in alike)
+    assert len(set(classes.values())) == 60
+
+
 def test_components_of_a_chain(spark):
     links = spark.createDataFrame([(f"{i:03}", f"{i + 1:03}") for i in range(60) if i != 30], "a string, b string")
     found = {r.node: r.component for r in connected_components(links).collect()}
