@@ -250,27 +250,22 @@ def pearson_of_groups(groups: DataFrame, y: str) -> DataFrame:
     """Pearson correlation of (x, y) pairs given as groups of ``group_moments``
     columns, each group paired with one value of ``y``.
 
-    Two passes over the (small) grouped table: the overall means first, then
-    centred sums, which keeps the result as stable as a row-wise computation.
+    Every group shares one ``y``, so the covariance over rows follows from sums
+    over groups that are centred on the overall means.  The means are a scalar
+    subquery of the same plan; no job runs before the result is asked for.
     """
     g = groups.where(F.col(y).isNotNull())
-    first = g.agg(
-        F.sum("_n").alias("n"),
-        (F.sum(F.col("_n") * F.col("_mean")) / F.sum("_n")).alias("mx"),
-        (F.sum(F.col("_n") * F.col(y)) / F.sum("_n")).alias("my"),
-        (F.min("_lo") < F.max("_hi")).alias("x_varies"),
-        (F.min(y) < F.max(y)).alias("y_varies"),
-    ).first()
-    n = int(first["n"] or 0)
-    if n < 2 or not first["x_varies"] or not first["y_varies"]:
-        return g.sparkSession.createDataFrame([(n, None)], "n bigint, correlacao double")
-    dx = F.col("_mean") - F.lit(float(first["mx"]))
-    dy = F.col(y) - F.lit(float(first["my"]))
-    sums = g.agg(
+    means = g.agg(F.struct((F.sum(F.col("_n") * F.col("_mean")) / F.sum("_n")).alias("x"),
+                           (F.sum(F.col("_n") * F.col(y)) / F.sum("_n")).alias("y")).alias("m"))
+    centred = g.withColumn("_m", means.scalar())
+    dx, dy = F.col("_mean") - F.col("_m.x"), F.col(y) - F.col("_m.y")
+    sums = centred.agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("n"),
         F.sum(F.col("_n") * dx * dy).alias("_cxy"),
         F.sum(F.col("_m2") + F.col("_n") * dx * dx).alias("_mxx"),
         F.sum(F.col("_n") * dy * dy).alias("_myy"),
+        ((F.min("_lo") < F.max("_hi")) & (F.min(y) < F.max(y))).alias("_vary"),
     )
-    ok = (F.col("_mxx") > 0) & (F.col("_myy") > 0)
+    ok = (F.col("n") >= 2) & F.col("_vary") & (F.col("_mxx") > 0) & (F.col("_myy") > 0)
     r = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("_cxy") / F.sqrt(F.col("_mxx") * F.col("_myy"))))
-    return sums.select(F.lit(n).cast("bigint").alias("n"), F.when(ok, r).alias("correlacao"))
+    return sums.select("n", F.when(ok, r).alias("correlacao"))

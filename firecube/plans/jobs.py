@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from firecube.plans import olap
+from firecube.plans import olap, trends
 from firecube.plans.cleaning import clean_fires, clean_weather
 from firecube.plans.warehouse import warehouse_for
 
@@ -138,6 +138,30 @@ def measure_correlation_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return olap.measure_correlation(warehouse_for(spark, source_dir))
 
 
+def long_term_trends_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return trends.long_term_trends(warehouse_for(spark, source_dir))
+
+
+def fire_air_quality_impact_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return trends.fire_air_quality_impact(warehouse_for(spark, source_dir))
+
+
+def fire_forecast_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The forecast of the latest twelve months beside the true counts.
+
+    The forecast of the twelve months to come is stored as table
+    ``fire_forecast_next_year``, replacing the one of the run before.
+    """
+    from firecube.plans.maintenance import publish
+    from firecube.session import new_work_dir
+
+    wh = warehouse_for(spark, source_dir)
+    location = new_work_dir(spark, "fire-forecast")
+    trends.next_year_forecast(wh).write.parquet(location)
+    publish(spark, "fire_forecast_next_year", location)
+    return trends.fire_forecast(wh)
+
+
 def olap_query_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """An example request: fire count and mean fire power per region and year,
     rolled up to region and to the grand total, for the Amazon biome in the

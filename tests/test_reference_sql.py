@@ -64,6 +64,8 @@ JOBS = {
     "semi_additive_dry_days": jobs.semi_additive_dry_days_job,
     "wind_direction_stats": jobs.wind_direction_stats_job,
     "same_hour_weather": jobs.same_hour_weather_job,
+    "long_term_trends": jobs.long_term_trends_job,
+    "fire_air_quality_impact": jobs.fire_air_quality_impact_job,
     "measure_correlation": jobs.measure_correlation_job,
 }
 
