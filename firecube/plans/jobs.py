@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from firecube.plans import olap, trends
 from firecube.plans.cleaning import clean_fires, clean_weather
-from firecube.plans.warehouse import warehouse_for
+from firecube.plans.warehouse import live_names, warehouse_for
 
 
 def _raw(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -362,14 +362,23 @@ def stream_daily_fire_counts_job(spark: SparkSession, source_dir: str) -> DataFr
 
 
 def table_rewrite_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rewrite the fire fact compactly (zstd, at most 1 M rows per file) and publish it."""
+    """Rewrite the fire fact compactly (zstd, at most 1 M rows per file) and put it in place of the old one."""
     from firecube.plans.maintenance import publish, rewrite_table
     from firecube.session import new_work_dir
 
     location = new_work_dir(spark, "fct-queimada-compact")
     rewrite_table(warehouse_for(spark, source_dir).fct_queimada, location, compression="zstd",
                   max_records_per_file=1_000_000)
-    return publish(spark, f"fct_queimada_{location.rsplit('-', 1)[-1]}", location)
+    return publish(spark, live_names(spark, source_dir)["fct_queimada"], location)
+
+
+def warehouse_maintenance_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rewrite all seven tables in place, lay out the facts by date and location, and refresh statistics."""
+    from firecube.plans.maintenance import maintain_tables
+    from firecube.session import new_work_dir
+
+    return maintain_tables(spark, live_names(spark, source_dir), new_work_dir(spark, "maintained"),
+                           {"fct_queimada": ["id_data", "id_local"], "fct_clima": ["id_data", "id_local"]})
 
 
 def table_cluster_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -390,18 +399,10 @@ def table_cluster_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def table_analyze_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Column statistics of the seven tables, also stored in the catalog for the planner."""
-    from firecube.plans.maintenance import analyze_tables, column_statistics, publish
-    from firecube.plans.warehouse import warehouse_root
-    from firecube.session import new_work_dir
+    from firecube.plans.maintenance import analyze_tables, column_statistics
 
+    analyze_tables(spark, live_names(spark, source_dir).values())
     wh = warehouse_for(spark, source_dir)
-    root = warehouse_root(spark, source_dir)
-    suffix = new_work_dir(spark, "stats").rsplit("-", 1)[-1]
-    names = {}
-    for t in wh.tables():
-        names[f"{t}_{suffix}"] = t
-        publish(spark, f"{t}_{suffix}", f"{root}/{t}")
-    analyze_tables(spark, names)
     out = None
     for t, df in wh.tables().items():
         part = column_statistics(t, df)

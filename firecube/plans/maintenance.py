@@ -7,7 +7,7 @@ the new one, never a mix.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -148,7 +148,32 @@ def create_tables(spark: SparkSession, schemas: dict[str, T.StructType], root: s
     return names
 
 
-def analyze_tables(spark: SparkSession, tables: dict[str, str]) -> None:
-    """Store optimizer statistics for catalog tables (name -> any label)."""
-    for name in tables:
+def analyze_tables(spark: SparkSession, names: Iterable[str]) -> None:
+    """Store the statistics of catalog tables that the optimizer plans with."""
+    for name in names:
         spark.sql(f"ANALYZE TABLE {_quote(name)} COMPUTE STATISTICS FOR ALL COLUMNS")
+
+
+def maintain_tables(spark: SparkSession, names: Mapping[str, str], root: str,
+                    order_by: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Rewrite catalog tables (table -> catalog name) below ``root`` and refresh their statistics.
+
+    Tables in ``order_by`` are laid out by those keys, uncompressed.  A name
+    moves to its new files only after they are complete, so readers see the
+    old or the new table, and a failed run leaves every table readable.
+    Returns rows, columns and data files per table.
+    """
+    report = []
+    for table, name in names.items():
+        old, location = spark.table(name), f"{root}/{table}"
+        if table in order_by:
+            # About one file per million rows.
+            files = max(1, -(-old.count() // 1_000_000))
+            cluster_table(old, location, order_by[table], files, compression="uncompressed",
+                          bloom_filter_columns=order_by[table][1:])
+        else:
+            rewrite_table(old, location)
+        new = publish(spark, name, location)
+        report.append((table, new.count(), len(new.columns), len(new.inputFiles())))
+    analyze_tables(spark, names.values())
+    return spark.createDataFrame(report, "table_name string, row_count bigint, n_columns int, n_files bigint")

@@ -33,6 +33,7 @@ from firecube.plans.dimensions import (
 )
 from firecube.plans.directories import MUNICIPALITY_CODE_HEADER, conform_municipalities
 from firecube.plans.facts import fact_fire, fact_weather
+from firecube.plans.maintenance import publish
 from firecube.plans.schemas import (
     RAW_FIRES,
     RAW_MUNICIPALITIES,
@@ -278,7 +279,7 @@ def run_build(spark: SparkSession, spec: BuildSpec, manifest: str | None = None,
 # --------------------------------------------------------- per-session cache
 
 _BUILT: dict[tuple, str] = {}
-_OPENED: dict[str, Warehouse] = {}
+_PUBLISHED: dict[str, dict[str, str]] = {}
 
 
 def _file_states(spark: SparkSession, source_dir: str) -> list[tuple[str, int, int]]:
@@ -307,10 +308,22 @@ def warehouse_root(spark: SparkSession, source_dir: str) -> str:
     return root
 
 
-def warehouse_for(spark: SparkSession, source_dir: str) -> Warehouse:
-    """The warehouse built from ``source_dir``, opened from storage, so
-    queries get Parquet scans with column pruning and filter pushdown."""
+def live_names(spark: SparkSession, source_dir: str) -> dict[str, str]:
+    """Catalog name of each table of the warehouse built from ``source_dir``.
+
+    Queries open these names and maintenance replaces the tables behind them.
+    """
     root = warehouse_root(spark, source_dir)
-    if root not in _OPENED:
-        _OPENED[root] = Warehouse.read(spark, root)
-    return _OPENED[root]
+    if root not in _PUBLISHED:
+        suffix = root.rsplit("-", 1)[-1]
+        names = {table: f"{table}_{suffix}" for table in WAREHOUSE_TABLES}
+        for table, name in names.items():
+            publish(spark, name, f"{root}/{table}")
+        _PUBLISHED[root] = names
+    return _PUBLISHED[root]
+
+
+def warehouse_for(spark: SparkSession, source_dir: str) -> Warehouse:
+    """The warehouse built from ``source_dir``, opened by its catalog names, so
+    queries are planned with stored statistics and read what maintenance wrote last."""
+    return Warehouse.from_tables({table: spark.table(name) for table, name in live_names(spark, source_dir).items()})
