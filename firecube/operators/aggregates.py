@@ -213,26 +213,25 @@ def circular_stats(df: DataFrame, by: Sequence[str], angle: str, n_out: str = "n
     )
 
 
-def pearson(df: DataFrame, x: str, y: str, by: Sequence[str] = ()) -> DataFrame:
-    """Sample Pearson correlation over complete pairs, with ``n``.
+def correlation(x: str, y: str) -> Column:
+    """Aggregate ``(n, correlacao)``: complete pairs and their sample Pearson correlation.
 
     NULL when fewer than two pairs or either variable is constant (min equal
     to max), instead of a division by zero.
     """
-    pairs = df.where(F.col(x).isNotNull() & F.col(y).isNotNull())
-    agg = pairs.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.covar_samp(x, y).alias("_cov"),
-        F.var_samp(x).alias("_vx"),
-        F.var_samp(y).alias("_vy"),
-        (F.min(x) < F.max(x)).alias("_x_varies"),
-        (F.min(y) < F.max(y)).alias("_y_varies"),
-    )
-    ok = (F.col("n") >= 2) & F.col("_x_varies") & F.col("_y_varies") & (F.col("_vx") > 0) & (F.col("_vy") > 0)
-    r = F.col("_cov") / F.sqrt(F.col("_vx") * F.col("_vy"))
+    both = F.col(x).isNotNull() & F.col(y).isNotNull()
+    a, b = F.when(both, F.col(x)), F.when(both, F.col(y))
+    n, va, vb = F.count_if(both), F.var_samp(a), F.var_samp(b)
+    ok = (n >= 2) & (F.min(a) < F.max(a)) & (F.min(b) < F.max(b)) & (va > 0) & (vb > 0)
     # Rounding can push |r| a hair above 1.
-    r = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))
-    return agg.select(*by, "n", F.when(ok, r).alias("correlacao"))
+    r = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.covar_samp(a, b) / F.sqrt(va * vb)))
+    return F.struct(n.alias("n"), F.when(ok, r).alias("correlacao"))
+
+
+def pearson(df: DataFrame, x: str, y: str, by: Sequence[str] = ()) -> DataFrame:
+    """``correlation`` of two columns per group, for groups with a complete pair."""
+    pairs = df.where(F.col(x).isNotNull() & F.col(y).isNotNull())
+    return pairs.groupBy(*by).agg(correlation(x, y).alias("_r")).select(*by, "_r.n", "_r.correlacao")
 
 
 def group_moments(df: DataFrame, by: Sequence[str], x: str) -> DataFrame:

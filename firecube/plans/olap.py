@@ -21,13 +21,13 @@ from firecube.functions.calendar import hour_start
 from firecube.operators.aggregates import (
     Measure,
     circular_stats,
+    correlation,
     count_rows,
     group_aggregate,
     group_moments,
     grouping_sets,
     mean,
     partition_totals,
-    pearson,
     pearson_of_groups,
     pivot_wide,
     semi_additive,
@@ -281,10 +281,11 @@ def same_hour_weather(wh: Warehouse) -> DataFrame:
 def measure_correlation(wh: Warehouse) -> DataFrame:
     """Pearson correlation of fire power with dry days, fire risk and same-hour humidity."""
     f = _fires(wh, "potencia_radiativa_fogo", "dias_sem_chuva", "risco_fogo")
-    dry = pearson(f, "potencia_radiativa_fogo", "dias_sem_chuva").select(
-        F.lit("potencia_vs_dias_sem_chuva").alias("par"), "n", "correlacao")
-    risk = pearson(f, "potencia_radiativa_fogo", "risco_fogo").select(
-        F.lit("potencia_vs_risco_fogo").alias("par"), "n", "correlacao")
+    # Both pairs of fire measures come from one scan.
+    own = f.agg(*[correlation("potencia_radiativa_fogo", y).alias(y) for y in ("dias_sem_chuva", "risco_fogo")])
+    own = own.select(F.inline(F.array(*[
+        F.struct(F.lit(f"potencia_vs_{y}").alias("par"), F.col(f"{y}.n").alias("n"), F.col(f"{y}.correlacao").alias("correlacao"))
+        for y in own.columns])))
     # Fires of one weather location and clock hour all pair with the same
     # reading, so they are reduced to count, mean and squared deviations
     # before the join: a burst of detections never moves as raw rows.
@@ -294,7 +295,7 @@ def measure_correlation(wh: Warehouse) -> DataFrame:
     groups = drill_across(fh, w, {"id_local_clima": "id_local", "hora_inicio": "date_time_iso"})
     hum = pearson_of_groups(groups, "umidade_relativa").select(
         F.lit("potencia_vs_umidade").alias("par"), "n", "correlacao")
-    return dry.unionByName(risk).unionByName(hum)
+    return own.unionByName(hum)
 
 
 # ------------------------------------------------------------ generic drill-down
