@@ -1,9 +1,10 @@
 """The main text of web pages.
 
 A page that marks its article is read from there.  For the other pages, the
-token streams of all pages of a host are concatenated and a suffix array finds
-long runs of tokens that distinct pages share: menus, notices and other
-furniture.  Covered tokens are removed, and the unique runs remain.  Text that
+word streams of the pages of a host are concatenated and a suffix array finds
+long runs of words that many pages share: menus, notices and other furniture.
+These runs and repeated whole blocks are removed; phrases that articles have
+in common remain.  Text that
 a page marks as its article is kept even where other pages repeat it, because
 articles are mirrored and quote common passages; the parts around the articles
 still tell the suffix array what the furniture of a host looks like.
@@ -12,8 +13,9 @@ still tell the suffix array what the furniture of a host looks like.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from html import unescape
+from math import ceil
 from urllib.parse import urlsplit
 
 import numpy as np
@@ -24,10 +26,17 @@ from pyspark.sql import functions as F
 
 from firecube.llm.columns import stage
 
-# Shared runs of at least this many tokens, on at least this many distinct
-# pages, are furniture.
-RUN_TOKENS = 4
-RUN_PAGES = 3
+# Furniture is a run of this many words, far longer than a phrase, or whole
+# blocks of this many words together.
+RUN_WORDS = 16
+BLOCK_WORDS = 4
+# It stands on this share of the pages of a host, or on many pages, and never
+# on fewer than the least.
+HOST_SHARE = 0.3
+MANY_PAGES = 100
+LEAST_PAGES = 3
+# Odd base of the polynomial hash of a run.
+FACTOR = 0x9E3779B97F4A7C15
 # Stands between the blocks of a token stream; pages cannot contain it.
 BREAK = "\x00"
 # Pages of a host that one suffix array holds; larger hosts are split by hash,
@@ -65,7 +74,7 @@ def _is_aside(name: str, rest: str, in_article: bool) -> bool:
 def split_page(html: str) -> tuple[str | None, str, str]:
     """Text of the marked article (None without one), of the rest of the body, and of the parts outside any article.
 
-    The last two keep a mark between blocks.  Tags may be unclosed or nested wrongly: an outside part ends with its own
+    All keep a mark between blocks.  Tags may be unclosed or nested wrongly: an outside part ends with its own
     closing tag, or with the page.
     """
     found: dict[str, list[str]] = {"article": [], "body": [], "aside": []}
@@ -100,51 +109,95 @@ def split_page(html: str) -> tuple[str | None, str, str]:
             depth += 1
             marked = True
     put(html[at:])
-    join = lambda kind: unescape("".join(found[kind])).split()
-    article = " ".join(t for t in join("article") if t != BREAK) if marked else None
-    return article, " ".join(join("body")), " ".join(join("aside"))
+    join = lambda kind: " ".join(unescape("".join(found[kind])).split())
+    return join("article") if marked else None, join("body"), join("aside")
 
 
 def suffix_array(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted suffix starts of a number sequence, and their ranks, by prefix doubling up to 2 * RUN_TOKENS tokens."""
+    """Sorted suffix starts of a number sequence, and their ranks, by prefix doubling up to RUN_WORDS tokens."""
     rank = np.unique(tokens, return_inverse=True)[1].astype(np.int64)
     step = 1
-    while step < RUN_TOKENS:
+    while step < RUN_WORDS:
         after = np.concatenate([rank[step:], np.full(min(step, len(rank)), -1)])
         rank = np.unique((rank + 1) * (len(rank) + 2) + after + 1, return_inverse=True)[1].astype(np.int64)
         step *= 2
     return np.argsort(rank, kind="stable"), rank
 
 
-def repeated_tokens(pages: list[list[str]]) -> list[np.ndarray]:
-    """For each page, which tokens lie in a run of RUN_TOKENS or more that RUN_PAGES distinct pages share."""
-    lengths = np.array([len(p) + 1 for p in pages])
-    codes: dict[str, int] = {}
-    # Breaks and page ends get numbers of their own, so no shared run crosses them.
-    stream = np.fromiter((-1 if t == BREAK else codes.setdefault(t, len(codes)) for p in pages for t in (*p, BREAK)),
-                         np.int64, int(lengths.sum()))
-    breaks = stream < 0
-    stream[breaks] = -1 - np.arange(breaks.sum())
-    owner = np.repeat(np.arange(len(pages)), lengths)
-    order, rank = suffix_array(stream)
-    first = np.unique(rank[order] * len(pages) + owner[order])
-    shared = np.bincount(first // len(pages), minlength=int(rank.max()) + 1) >= RUN_PAGES
-    starts = np.flatnonzero(shared[rank])
-    covered = np.zeros(len(stream) + RUN_TOKENS, np.int64)
-    np.add.at(covered, starts, 1)
-    np.add.at(covered, starts + RUN_TOKENS, -1)
-    inside = np.cumsum(covered)[:len(stream)] > 0
-    return [x[:-1] for x in np.split(inside, np.cumsum(lengths)[:-1])]
-
-
-def remove_furniture(group: pd.DataFrame) -> pd.DataFrame:
-    """The loose texts of one part of a host without the runs that its pages share."""
-    tokens = [t.split() for t in group["loose"]]
-    both = [[*a, BREAK, *b.split()] for a, b in zip(tokens, group["aside"])]
-    covered = repeated_tokens(both)
-    text = [" ".join(t for t, c in zip(ts, cs) if not c and t != BREAK) for ts, cs in zip(tokens, covered)]
-    out = group.assign(text=text)
-    return out[~out["marked"]][["page_id", "url", "text"]]
+class Streams:
+    """The words of several texts in one row, with the spans that can be furniture and a key for each.
+
+    ``blocks`` are spans of whole blocks; a short block is taken together with those after it, up to BLOCK_WORDS words.
+    ``runs`` are all spans of RUN_WORDS words inside a block.  Equal words have equal keys in every part of a host.
+    """
+
+    def __init__(self, texts: Iterable[str]):
+        numbers = {BREAK: 0}
+        rows = [np.fromiter((numbers.setdefault(t, len(numbers)) for t in (*text.split(), BREAK)), np.int64) for text in texts]
+        stream = np.concatenate(rows)
+        word = stream > 0
+        self.words = stream[word]
+        self.owner = np.repeat(np.arange(len(rows)), [len(r) for r in rows])[word]
+        block = np.cumsum(~word)[word]
+        starts = np.flatnonzero(np.diff(block, prepend=-1))
+        ends = np.append(starts[1:], len(block))[:len(starts)]
+        last = np.searchsorted(ends, starts + BLOCK_WORDS)
+        fits = last < len(ends)
+        fits[fits] = self.owner[starts[fits]] == self.owner[starts[last[fits]]]
+        self.blocks = starts[fits], ends[last[fits]]
+        runs = np.flatnonzero(np.arange(len(block)) + RUN_WORDS <= np.repeat(ends, ends - starts))
+        self.runs = runs, runs + RUN_WORDS
+        hashes = pd.util.hash_array(np.array(list(numbers), dtype=object), categorize=False)[self.words]
+        self._sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * _powers(FACTOR, len(hashes)), dtype=np.uint64)])
+
+    def keys(self, spans: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+        """A 64-bit polynomial hash of the words of each span."""
+        starts, ends = spans
+        return ((self._sums[ends] - self._sums[starts]) * _powers(pow(FACTOR, -1, 1 << 64), len(self._sums))[starts]).view(np.int64)
+
+
+def _powers(base: int, n: int) -> np.ndarray:
+    return np.multiply.accumulate(np.concatenate([np.ones(1, np.uint64), np.full(max(n - 1, 0), base, np.uint64)]))[:n]
+
+
+def pages_needed(pages: int) -> int:
+    """On how many different pages of a host with ``pages`` pages a span is furniture."""
+    return max(LEAST_PAGES, ceil(min(HOST_SHARE * pages, MANY_PAGES)))
+
+
+def repeated_keys(texts: Iterable[str], page: np.ndarray, least: int) -> np.ndarray:
+    """Keys of the spans that at least ``least`` different pages share; ``page`` numbers the page of each text."""
+    streams = Streams(texts)
+    if not len(streams.words):
+        return np.zeros(0, np.int64)
+    page = np.unique(page, return_inverse=True)[1]
+
+    def shared(groups: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        first = np.unique(groups * len(page) + page[streams.owner[starts]])
+        return (np.bincount(first // len(page)) >= least)[groups] if len(groups) else np.zeros(0, bool)
+
+    block_keys = streams.keys(streams.blocks)
+    blocks = block_keys[shared(np.unique(block_keys, return_inverse=True)[1], streams.blocks[0])]
+    order, rank = suffix_array(streams.words)
+    inside = np.zeros(len(order), bool)
+    inside[streams.runs[0]] = True
+    starts = order[inside[order]]
+    starts = starts[shared(rank[starts], starts)]
+    return np.unique(np.concatenate([blocks, streams.keys((starts, starts + RUN_WORDS))]))
+
+
+def remove_furniture(text: str, keys: np.ndarray) -> str:
+    """``text`` without its marks and the spans with one of the ``keys``."""
+    words = [t for t in text.split() if t != BREAK]
+    if not len(keys) or not words:
+        return " ".join(words)
+    streams = Streams([text])
+    covered = np.zeros(len(words) + 1, np.int64)
+    for spans in (streams.blocks, streams.runs):
+        hit = np.isin(streams.keys(spans), keys)
+        np.add.at(covered, spans[0][hit], 1)
+        np.add.at(covered, spans[1][hit], -1)
+    return " ".join(w for w, c in zip(words, np.cumsum(covered)) if c == 0)
 
 
 def extract_text(pages: DataFrame, part_pages: int = PAGES) -> DataFrame:
@@ -158,19 +211,35 @@ def extract_text(pages: DataFrame, part_pages: int = PAGES) -> DataFrame:
                 hosts = [_host(u) for u in rows.column(1).to_pylist()]
                 yield pa.RecordBatch.from_arrays([
                     rows.column(0), rows.column(1), pa.array(hosts, pa.string()), pa.array([p[0] is not None for p in parts]),
-                    pa.array([p[0] or "" for p in parts]), pa.array(["" if p[0] is not None else p[1] for p in parts]),
-                    pa.array([p[2] if p[0] is None else f"{p[1]} {p[2]}" for p in parts])],
-                    ["page_id", "url", "host", "marked", "text", "loose", "aside"])
+                    pa.array([p[1] if p[0] is None else p[0] for p in parts]),
+                    pa.array([p[2] if p[0] is None else f"{p[1]} {BREAK} {p[2]}" for p in parts])],
+                    ["page_id", "url", "host", "marked", "text", "aside"])
 
     split = stage(pages.select("page_id", "url", "html").mapInArrow(
-        read, "page_id bigint, url string, host string, marked boolean, text string, loose string, aside string"), "page-parts")
-    sizes = split.groupBy("host").agg(F.count(F.lit(1)).alias("n"), F.count_if(~F.col("marked")).alias("open")).where("open > 0")
-    part = F.pmod(F.xxhash64("page_id", "url"), F.ceil(F.col("n") / part_pages))
-    streams = (split.select("page_id", "url", "host", "marked", "loose", "aside")
-               .join(sizes, "host").withColumn("part", part).drop("n", "open"))
+        read, "page_id bigint, url string, host string, marked boolean, text string, aside string"), "page-parts")
+    # Pages with the same text are copies and count once, so mirrored articles are not furniture.
+    page = F.xxhash64("text").alias("page")
+    around = F.when(F.col("marked"), F.col("aside")).otherwise(F.concat_ws(f" {BREAK} ", "text", "aside"))
+    sizes = split.groupBy("host").agg(F.count(F.lit(1)).alias("n"), F.count_if(~F.col("marked")).alias("open")).where("open > 0").drop("open")
+    streams = split.select("host", page, around.alias("stream")).join(sizes, "host")
+
+    def find(group: pd.DataFrame) -> pd.DataFrame:
+        keys = repeated_keys(group["stream"], group["page"].to_numpy(), pages_needed(len(group)))
+        return pd.DataFrame({"host": group["host"].iloc[0], "key": keys})
+
+    part = F.pmod(F.xxhash64("page", "stream"), F.ceil(F.col("n") / part_pages))
     # Parts of a large host go to different tasks.
-    cleaned = streams.repartition("host", "part").groupBy("host", "part").applyInPandas(remove_furniture, "page_id bigint, url string, text string")
-    return split.where("marked").select("page_id", "url", "text").unionByName(cleaned)
+    found = streams.withColumn("part", part).repartition("host", "part").groupBy("host", "part").applyInPandas(find, "host string, key bigint")
+    furniture = stage(found.groupBy("host").agg(F.collect_set("key").alias("keys")), "furniture")
+
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [remove_furniture(t.as_py(), k.values.to_numpy() if k.is_valid else ())
+                     for t, k in zip(batch.column("text"), batch.column("keys"))]
+            yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())], ["page_id", "url", "text"])
+
+    keys = F.when(~F.col("marked"), F.col("keys")).alias("keys")
+    return split.join(furniture, "host", "left").select("page_id", "url", "text", keys).mapInArrow(clean, "page_id bigint, url string, text string")
 
 
 def _host(url: str | None) -> str:

@@ -154,6 +154,20 @@ def test_pages_keep_articles_and_lose_furniture(spark):
     assert found[50] == "T & U a bold c" and found[51] == "" and all(found[i] == prose(i, 20) for i in range(9))
 
 
+def extracted(spark, pages, **options):
+    """Texts of made-up pages of one host, by page number."""
+    rows = [(i, f"http://h.example/{i}", html) for i, html in enumerate(pages)]
+    return {r.page_id: r.text for r in extract_text(spark.createDataFrame(rows, "page_id bigint, url string, html string"), **options).collect()}
+
+
+def test_pages_keep_phrases_and_mirrored_articles(spark):
+    menu = "<ul><li>Home<li>About<li>Contact<li>Jobs<li>News</ul>"
+    notice = " ".join(f"n{i}" for i in range(20))
+    texts = [f"{prose(i, 20)} at the end of the day {prose(-i, 20)}" for i in range(1, 10)] + [prose(99, 60)] * 3
+    found = extracted(spark, [f"{menu}<p>{x} <i>{notice}</i></p>" for x in texts])
+    assert found == dict(enumerate(texts))
+
+
 def test_archives_restore_payloads(spark, scratch_dir):
     rows = [(1, "u", b"abc\r\n"), (2, "v\r\nx", b"\r\n\r\nWARC/1.1\r\n\r\n"), (3, None, b""), (4, "", None), (5, "q", b"abc\r\n")]
     path = f"{scratch_dir}/archives"
