@@ -15,13 +15,12 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Iterator
 from html import unescape
-from math import ceil
 from urllib.parse import urlsplit
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from firecube.llm.columns import stage
@@ -35,12 +34,13 @@ BLOCK_WORDS = 4
 HOST_SHARE = 0.3
 MANY_PAGES = 100
 LEAST_PAGES = 3
+# Above this many times MANY_PAGES, the pages needed grow with the host again.
+LARGE_HOST = 1000
 # Odd base of the polynomial hash of a run.
 FACTOR = 0x9E3779B97F4A7C15
 # Stands between the blocks of a token stream; pages cannot contain it.
 BREAK = "\x00"
-# Pages of a host that one suffix array holds; larger hosts are split by hash,
-# and their furniture recurs in every part.
+# Pages of a host that one suffix array holds; larger hosts are split by hash.
 PAGES = 1000
 
 RAW = "script|style|textarea|title|noscript|template|iframe|svg|select|button|object|canvas"
@@ -160,9 +160,9 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.multiply.accumulate(np.concatenate([np.ones(1, np.uint64), np.full(max(n - 1, 0), base, np.uint64)]))[:n]
 
 
-def pages_needed(pages: int) -> int:
-    """On how many different pages of a host with ``pages`` pages a span is furniture."""
-    return max(LEAST_PAGES, ceil(min(HOST_SHARE * pages, MANY_PAGES)))
+def pages_needed(n: Column) -> Column:
+    """On how many different pages of a host with ``n`` pages a span is furniture."""
+    return F.ceil(F.greatest(F.lit(LEAST_PAGES), F.least(HOST_SHARE * n, F.lit(MANY_PAGES)), n / LARGE_HOST))
 
 
 def repeated_keys(texts: Iterable[str], page: np.ndarray, least: int) -> np.ndarray:
@@ -189,8 +189,6 @@ def repeated_keys(texts: Iterable[str], page: np.ndarray, least: int) -> np.ndar
 def remove_furniture(text: str, keys: np.ndarray) -> str:
     """``text`` without its marks and the spans with one of the ``keys``."""
     words = [t for t in text.split() if t != BREAK]
-    if not len(keys) or not words:
-        return " ".join(words)
     streams = Streams([text])
     covered = np.zeros(len(words) + 1, np.int64)
     for spans in (streams.blocks, streams.runs):
@@ -200,6 +198,34 @@ def remove_furniture(text: str, keys: np.ndarray) -> str:
     return " ".join(w for w, c in zip(words, np.cumsum(covered)) if c == 0)
 
 
+def find_candidates(part: pd.DataFrame) -> pd.DataFrame:
+    """Keys that may be furniture of the host: a span on enough pages of a host is on its share of them in some part."""
+    first = part.iloc[0]
+    keys = repeated_keys(part["stream"], part["page"].to_numpy(), -(-first["needed"] // first["parts"]))
+    return pd.DataFrame({"host": first["host"], "needed": first["needed"], "parts": first["parts"], "key": keys})
+
+
+def count_candidates(part: pd.DataFrame, candidates: pd.DataFrame) -> pd.DataFrame:
+    """The different pages of a part that hold each candidate."""
+    columns = ["host", "needed", "parts", "key", "page"]
+    if part.empty or candidates.empty:
+        return pd.DataFrame(columns=columns, dtype=object)
+    streams = Streams(part["stream"])
+    page = part["page"].to_numpy()
+    found = [pd.DataFrame({"key": keys[hit], "page": page[streams.owner[spans[0][hit]]]}) for spans in (streams.blocks, streams.runs)
+             for keys in [streams.keys(spans)] for hit in [np.isin(keys, candidates["key"])]]
+    first = candidates.iloc[0]
+    return pd.concat(found).drop_duplicates().assign(host=first["host"], needed=first["needed"], parts=first["parts"])[columns]
+
+
+def clean_part(part: pd.DataFrame, furniture: pd.DataFrame) -> pd.DataFrame:
+    """The pages of a part without the furniture of their host."""
+    if part.empty:
+        return pd.DataFrame(columns=["page_id", "url", "text"], dtype=object)
+    keys = furniture["key"].to_numpy()
+    return part.assign(text=[remove_furniture(t, keys) for t in part["text"]])[["page_id", "url", "text"]]
+
+
 def extract_text(pages: DataFrame, part_pages: int = PAGES) -> DataFrame:
     """(page_id, url, text) for every row of ``pages`` (page_id, url, html); NULL and empty pages give an empty text."""
 
@@ -220,26 +246,33 @@ def extract_text(pages: DataFrame, part_pages: int = PAGES) -> DataFrame:
     # Pages with the same text are copies and count once, so mirrored articles are not furniture.
     page = F.xxhash64("text").alias("page")
     around = F.when(F.col("marked"), F.col("aside")).otherwise(F.concat_ws(f" {BREAK} ", "text", "aside"))
-    sizes = split.groupBy("host").agg(F.count(F.lit(1)).alias("n"), F.count_if(~F.col("marked")).alias("open")).where("open > 0").drop("open")
-    streams = split.select("host", page, around.alias("stream")).join(sizes, "host")
-
-    def find(group: pd.DataFrame) -> pd.DataFrame:
-        keys = repeated_keys(group["stream"], group["page"].to_numpy(), pages_needed(len(group)))
-        return pd.DataFrame({"host": group["host"].iloc[0], "key": keys})
-
-    part = F.pmod(F.xxhash64("page", "stream"), F.ceil(F.col("n") / part_pages))
-    # Parts of a large host go to different tasks.
-    found = streams.withColumn("part", part).repartition("host", "part").groupBy("host", "part").applyInPandas(find, "host string, key bigint")
-    furniture = stage(found.groupBy("host").agg(F.collect_set("key").alias("keys")), "furniture")
-
-    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = [remove_furniture(t.as_py(), k.values.to_numpy() if k.is_valid else ())
-                     for t, k in zip(batch.column("text"), batch.column("keys"))]
-            yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())], ["page_id", "url", "text"])
-
-    keys = F.when(~F.col("marked"), F.col("keys")).alias("keys")
-    return split.join(furniture, "host", "left").select("page_id", "url", "text", keys).mapInArrow(clean, "page_id bigint, url string, text string")
+    n = F.count(F.lit(1))
+    needed = pages_needed(n)
+    # Few enough parts that a candidate is on two pages of one at least.
+    parts = F.greatest(F.lit(1), F.least(F.ceil(n / part_pages), F.floor(needed / 2)))
+    hosts = (split.groupBy("host").agg(needed.alias("needed"), parts.alias("parts"), F.count_if(~F.col("marked")).alias("open"))
+             .where("open > 0").drop("open"))
+    part = F.pmod(F.xxhash64("page_id", "url", "text"), "parts").alias("part")
+    streams = split.join(hosts, "host").select("host", "needed", "parts", part, page, around.alias("stream"))
+
+    def by_part(df: DataFrame) -> GroupedData:
+        # Parts of a large host go to different tasks.
+        return df.repartition("host", "part").groupBy("host", "part")
+
+    def for_parts(keys: DataFrame) -> GroupedData:
+        return by_part(keys.withColumn("part", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1))))
+
+    key = "host string, needed bigint, parts bigint, key bigint"
+    candidates = stage(by_part(streams).applyInPandas(find_candidates, key).distinct(), "furniture-candidates")
+    counts = by_part(streams).cogroup(for_parts(candidates)).applyInPandas(count_candidates, f"{key}, page bigint")
+    furniture = stage(counts.groupBy("host", "needed", "parts", "key").agg(F.count_distinct("page").alias("n"))
+                      .where("n >= needed").drop("n", "needed"), "furniture")
+    split = split.join(furniture.select("host", "parts").distinct(), "host", "left")
+    judged = ~F.col("marked") & F.col("parts").isNotNull()
+    cleaned = (by_part(split.where(judged).select("page_id", "url", "host", "text", part)).cogroup(for_parts(furniture))
+               .applyInPandas(clean_part, "page_id bigint, url string, text string"))
+    unmark = F.trim(F.regexp_replace("text", f"(?:{BREAK} ?)+", ""))
+    return split.where(~judged).select("page_id", "url", unmark.alias("text")).unionByName(cleaned)
 
 
 def _host(url: str | None) -> str:

@@ -168,6 +168,12 @@ def test_pages_keep_phrases_and_mirrored_articles(spark):
     assert found == dict(enumerate(texts))
 
 
+def test_furniture_is_counted_over_all_parts_of_a_host(spark):
+    notice = "<div>This made up notice stands on some pages</div>"
+    pages = [f"{notice if i % 3 == 0 else ''}<p>{prose(i, 20)}</p>" for i in range(60)]
+    assert extracted(spark, pages, part_pages=1) == {i: prose(i, 20) for i in range(60)}
+
+
 def test_archives_restore_payloads(spark, scratch_dir):
     rows = [(1, "u", b"abc\r\n"), (2, "v\r\nx", b"\r\n\r\nWARC/1.1\r\n\r\n"), (3, None, b""), (4, "", None), (5, "q", b"abc\r\n")]
     path = f"{scratch_dir}/archives"
