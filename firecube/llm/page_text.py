@@ -52,6 +52,15 @@ INLINE = frozenset("a abbr b bdi bdo cite code data dfn em font i ins kbd label
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 ASIDE_TAGS = frozenset("nav footer aside form menu dialog".split())
 MAIN_TAGS = frozenset(("article", "main"))
+# Elements that may stay unclosed, and the tags that then end them.
+_CELL = frozenset("td th tr tbody tfoot thead".split())
+ENDED_BY = {
+    "p": frozenset("address article aside blockquote details dialog div dl dt dd fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
+                   "header hr li main menu nav ol p pre search section table ul".split()),
+    "li": frozenset(("li",)), "dt": frozenset(("dt", "dd")), "dd": frozenset(("dt", "dd")), "td": _CELL, "th": _CELL,
+    "tr": _CELL - {"td", "th"}}
+# Inside these, list items and cells belong to an inner list or table.
+NESTS = frozenset("ul ol menu dl table".split())
 # Names of classes, ids and roles that mark parts outside the article.
 ASIDE_NAMES = frozenset(
     "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments complementary contentinfo "
@@ -71,16 +80,33 @@ def _is_aside(name: str, rest: str, in_article: bool) -> bool:
     return not words.isdisjoint(ASIDE_NAMES) or bool(_HIDDEN.search(rest))
 
 
+def _ends(part: str, inner: list[str], name: str, close: bool) -> bool:
+    """Whether a tag ends an outside ``part`` that may stay unclosed; keeps track of the elements open in it."""
+    if close:
+        if name in inner:
+            while inner.pop() != name:
+                pass
+            return False
+        # Any other closing tag of a block is that of the part or of its parent.
+        return name == part or name not in INLINE and name not in VOID and name != "p"
+    if name in ENDED_BY[part] and NESTS.isdisjoint(inner):
+        return True
+    if name not in VOID:
+        inner.append(name)
+    return False
+
+
 def split_page(html: str) -> tuple[str | None, str, str]:
     """Text of the marked article (None without one), of the rest of the body, and of the parts outside any article.
 
     All keep a mark between blocks.  Tags may be unclosed or nested wrongly: an outside part ends with its own
-    closing tag, or with the page.
+    closing tag, with a tag that closes it implicitly, or with the page.
     """
     found: dict[str, list[str]] = {"article": [], "body": [], "aside": []}
     marked = False
     depth = 0  # open article elements
     skip, nested = "", 0  # the outside part being read, and open elements of the same name
+    inner: list[str] = []  # open elements in an outside part that may stay unclosed
     at = 0
 
     def put(text: str) -> None:
@@ -95,6 +121,13 @@ def split_page(html: str) -> tuple[str | None, str, str]:
             continue
         if name not in INLINE:
             put(f" {BREAK} ")
+        if skip in ENDED_BY and _ends(skip, inner, name, bool(m["close"])):
+            own = m["close"] and name == skip
+            skip = ""
+            if own:
+                continue
+        if skip in ENDED_BY:
+            continue
         if skip:
             if name == skip and not m["rest"].endswith("/"):
                 nested += -1 if m["close"] else 1
@@ -104,7 +137,7 @@ def split_page(html: str) -> tuple[str | None, str, str]:
             if name in MAIN_TAGS and depth:
                 depth -= 1
         elif name not in VOID and _is_aside(name, m["rest"], depth > 0):
-            skip, nested = name, 1
+            skip, nested, inner = name, 1, []
         elif name in MAIN_TAGS:
             depth += 1
             marked = True

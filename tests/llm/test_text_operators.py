@@ -14,7 +14,7 @@ from firecube.llm.components import connected_components
 from firecube.llm.fingerprints import build_lexicon, fingerprint, likeness
 from firecube.llm.mixing import draw_mixture, plan_mixture, split_quotas
 from firecube.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
-from firecube.llm.page_text import extract_text
+from firecube.llm.page_text import BREAK, extract_text, split_page
 from firecube.llm.piece_lattice import decode_ids, encode_texts
 from firecube.llm.quality_model import score_documents
 from firecube.llm.quality_rules import drop_low_quality, score_rules
@@ -174,6 +174,14 @@ def test_furniture_is_counted_over_all_parts_of_a_host(spark):
     assert extracted(spark, pages, part_pages=1) == {i: prose(i, 20) for i in range(60)}
 
 
+@pytest.mark.parametrize("html", [
+    "<p class=notice>x<p>a b</p><p>c", "<div><p class=ad>x <b>y</b></div>a b<p>c", "<ul><li class=ad><ul><li>x</ul>y<li>a b</ul>c",
+    "<table><tr><td class=ad>x<td>a b</table>c", "<dl><dt class=ad><p>x</p>y<dd>a b</dl>c"])
+def test_unclosed_outside_parts_end(html):
+    article, _, aside = split_page(f"<article>{html}</article>")
+    assert [t for t in article.split() if t != BREAK] == ["a", "b", "c"] and "x" in aside.split()
+
+
 def test_archives_restore_payloads(spark, scratch_dir):
     rows = [(1, "u", b"abc\r\n"), (2, "v\r\nx", b"\r\n\r\nWARC/1.1\r\n\r\n"), (3, None, b""), (4, "", None), (5, "q", b"abc\r\n")]
     path = f"{scratch_dir}/archives"
