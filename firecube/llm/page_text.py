@@ -4,10 +4,12 @@ A page that marks its article is read from there.  For the other pages, the
 word streams of the pages of a host are concatenated and a suffix array finds
 long runs of words that many pages share: menus, notices and other furniture.
 These runs and repeated whole blocks are removed; phrases that articles have
-in common remain.  Text that
-a page marks as its article is kept even where other pages repeat it, because
-articles are mirrored and quote common passages; the parts around the articles
-still tell the suffix array what the furniture of a host looks like.
+in common remain.
+
+Marked articles are compared only with each other, because they are mirrored
+and quote common passages: they lose what most articles of the host carry.
+For other pages the parts around the articles count too, as they show what the
+furniture of a host looks like.
 """
 
 from __future__ import annotations
@@ -34,10 +36,15 @@ BLOCK_WORDS = 4
 HOST_SHARE = 0.3
 MANY_PAGES = 100
 LEAST_PAGES = 3
+# Marked articles quote common passages; only what this share of them carries
+# is furniture.
+ARTICLE_SHARE = 0.5
 # Above this many times MANY_PAGES, the pages needed grow with the host again.
 LARGE_HOST = 1000
 # Odd base of the polynomial hash of a run.
 FACTOR = 0x9E3779B97F4A7C15
+# What is judged together: the marked articles of a host, or its pages.
+SCOPE = ["host", "articles", "needed", "parts"]
 # Stands between the blocks of a token stream; pages cannot contain it.
 BREAK = "\x00"
 # Pages of a host that one suffix array holds; larger hosts are split by hash.
@@ -193,9 +200,10 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.multiply.accumulate(np.concatenate([np.ones(1, np.uint64), np.full(max(n - 1, 0), base, np.uint64)]))[:n]
 
 
-def pages_needed(n: Column) -> Column:
-    """On how many different pages of a host with ``n`` pages a span is furniture."""
-    return F.ceil(F.greatest(F.lit(LEAST_PAGES), F.least(HOST_SHARE * n, F.lit(MANY_PAGES)), n / LARGE_HOST))
+def pages_needed(n: Column, articles: Column) -> Column:
+    """On how many different ones of ``n`` marked articles or whole pages of a host a span is furniture."""
+    pages = F.greatest(F.least(HOST_SHARE * n, F.lit(MANY_PAGES)), n / LARGE_HOST)
+    return F.ceil(F.greatest(F.lit(LEAST_PAGES), F.when(articles, ARTICLE_SHARE * n).otherwise(pages)))
 
 
 def repeated_keys(texts: Iterable[str], page: np.ndarray, least: int) -> np.ndarray:
@@ -235,28 +243,35 @@ def find_candidates(part: pd.DataFrame) -> pd.DataFrame:
     """Keys that may be furniture of the host: a span on enough pages of a host is on its share of them in some part."""
     first = part.iloc[0]
     keys = repeated_keys(part["stream"], part["page"].to_numpy(), -(-first["needed"] // first["parts"]))
-    return pd.DataFrame({"host": first["host"], "needed": first["needed"], "parts": first["parts"], "key": keys})
+    return pd.DataFrame({"key": keys}).assign(**first[SCOPE])[[*SCOPE, "key"]]
 
 
 def count_candidates(part: pd.DataFrame, candidates: pd.DataFrame) -> pd.DataFrame:
     """The different pages of a part that hold each candidate."""
-    columns = ["host", "needed", "parts", "key", "page"]
+    columns = [*SCOPE, "key", "page"]
     if part.empty or candidates.empty:
         return pd.DataFrame(columns=columns, dtype=object)
     streams = Streams(part["stream"])
     page = part["page"].to_numpy()
     found = [pd.DataFrame({"key": keys[hit], "page": page[streams.owner[spans[0][hit]]]}) for spans in (streams.blocks, streams.runs)
              for keys in [streams.keys(spans)] for hit in [np.isin(keys, candidates["key"])]]
-    first = candidates.iloc[0]
-    return pd.concat(found).drop_duplicates().assign(host=first["host"], needed=first["needed"], parts=first["parts"])[columns]
+    return pd.concat(found).drop_duplicates().assign(**candidates.iloc[0][SCOPE])[columns]
 
 
 def clean_part(part: pd.DataFrame, furniture: pd.DataFrame) -> pd.DataFrame:
-    """The pages of a part without the furniture of their host."""
+    """The pages of a part without the furniture of their host.
+
+    A marked article that would lose most of its words is a version of others, and stays whole.
+    """
     if part.empty:
         return pd.DataFrame(columns=["page_id", "url", "text"], dtype=object)
     keys = furniture["key"].to_numpy()
-    return part.assign(text=[remove_furniture(t, keys) for t in part["text"]])[["page_id", "url", "text"]]
+    texts = []
+    for text, article in zip(part["text"], part["articles"]):
+        whole = " ".join(t for t in text.split() if t != BREAK)
+        rest = remove_furniture(text, keys)
+        texts.append(whole if article and 2 * len(rest) < len(whole) else rest)
+    return part.assign(text=texts)[["page_id", "url", "text"]]
 
 
 def extract_text(pages: DataFrame, part_pages: int = PAGES) -> DataFrame:
@@ -274,35 +289,40 @@ def extract_text(pages: DataFrame, part_pages: int = PAGES) -> DataFrame:
                     pa.array([p[2] if p[0] is None else f"{p[1]} {BREAK} {p[2]}" for p in parts])],
                     ["page_id", "url", "host", "marked", "text", "aside"])
 
-    split = stage(pages.select("page_id", "url", "html").mapInArrow(
-        read, "page_id bigint, url string, host string, marked boolean, text string, aside string"), "page-parts")
+    # Read again for every step: parsing is cheap, and a stored copy would be as large as the pages.
+    split = pages.select("page_id", "url", "html").mapInArrow(
+        read, "page_id bigint, url string, host string, marked boolean, text string, aside string")
     # Pages with the same text are copies and count once, so mirrored articles are not furniture.
     page = F.xxhash64("text").alias("page")
     around = F.when(F.col("marked"), F.col("aside")).otherwise(F.concat_ws(f" {BREAK} ", "text", "aside"))
-    n = F.count(F.lit(1))
-    needed = pages_needed(n)
+    sizes = split.groupBy("host").agg(F.count(F.lit(1)).alias("all"), F.count_if("marked").alias("some"))
+    scopes = sizes.select("host", F.explode(F.create_map(F.lit(True), "some", F.lit(False), F.when(F.col("some") < F.col("all"), F.col("all"))))
+                          .alias("articles", "n")).where(F.col("n") >= LEAST_PAGES)
+    needed = pages_needed(F.col("n"), F.col("articles"))
     # Few enough parts that a candidate is on two pages of one at least.
-    parts = F.greatest(F.lit(1), F.least(F.ceil(n / part_pages), F.floor(needed / 2)))
-    hosts = (split.groupBy("host").agg(needed.alias("needed"), parts.alias("parts"), F.count_if(~F.col("marked")).alias("open"))
-             .where("open > 0").drop("open"))
+    parts = F.greatest(F.lit(1), F.least(F.ceil(F.col("n") / part_pages), F.floor(F.col("needed") / 2)))
+    scopes = stage(scopes.withColumn("needed", needed).withColumn("parts", parts), "page-hosts")
     part = F.pmod(F.xxhash64("page_id", "url", "text"), "parts").alias("part")
-    streams = split.join(hosts, "host").select("host", "needed", "parts", part, page, around.alias("stream"))
+    streams = (split.join(scopes, "host").where("marked or not articles")
+               .select(*SCOPE, part, page, F.when(F.col("articles"), F.col("text")).otherwise(around).alias("stream")))
 
     def by_part(df: DataFrame) -> GroupedData:
         # Parts of a large host go to different tasks.
-        return df.repartition("host", "part").groupBy("host", "part")
+        return df.repartition("host", "articles", "part").groupBy("host", "articles", "part")
 
     def for_parts(keys: DataFrame) -> GroupedData:
         return by_part(keys.withColumn("part", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1))))
 
-    key = "host string, needed bigint, parts bigint, key bigint"
+    key = "host string, articles boolean, needed bigint, parts bigint, key bigint"
     candidates = stage(by_part(streams).applyInPandas(find_candidates, key).distinct(), "furniture-candidates")
-    counts = by_part(streams).cogroup(for_parts(candidates)).applyInPandas(count_candidates, f"{key}, page bigint")
-    furniture = stage(counts.groupBy("host", "needed", "parts", "key").agg(F.count_distinct("page").alias("n"))
+    open_ = streams.join(candidates.select("host", "articles").distinct(), ["host", "articles"], "left_semi")
+    counts = by_part(open_).cogroup(for_parts(candidates)).applyInPandas(count_candidates, f"{key}, page bigint")
+    furniture = stage(counts.groupBy(*SCOPE, "key").agg(F.count_distinct("page").alias("n"))
                       .where("n >= needed").drop("n", "needed"), "furniture")
-    split = split.join(furniture.select("host", "parts").distinct(), "host", "left")
-    judged = ~F.col("marked") & F.col("parts").isNotNull()
-    cleaned = (by_part(split.where(judged).select("page_id", "url", "host", "text", part)).cogroup(for_parts(furniture))
+    split = split.withColumnRenamed("marked", "articles").join(
+        furniture.select("host", "articles", "parts").distinct(), ["host", "articles"], "left")
+    judged = F.col("parts").isNotNull()
+    cleaned = (by_part(split.where(judged).select("page_id", "url", "host", "articles", "text", part)).cogroup(for_parts(furniture))
                .applyInPandas(clean_part, "page_id bigint, url string, text string"))
     unmark = F.trim(F.regexp_replace("text", f"(?:{BREAK} ?)+", ""))
     return split.where(~judged).select("page_id", "url", unmark.alias("text")).unionByName(cleaned)

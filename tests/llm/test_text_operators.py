@@ -174,6 +174,13 @@ def test_furniture_is_counted_over_all_parts_of_a_host(spark):
     assert extracted(spark, pages, part_pages=1) == {i: prose(i, 20) for i in range(60)}
 
 
+def test_marked_articles_lose_repeated_blocks(spark):
+    menu = "<ul><li>Home<li>About<li>Contact<li>Jobs<li>News</ul>"
+    quote = "<p>A line that a few articles quote</p>"
+    found = extracted(spark, [f"<main>{menu}{quote if i < 4 else ''}<p>{prose(i, 20)}</p></main>" for i in range(12)])
+    assert found == {i: ("A line that a few articles quote " if i < 4 else "") + prose(i, 20) for i in range(12)}
+
+
 @pytest.mark.parametrize("html", [
     "<p class=notice>x<p>a b</p><p>c", "<div><p class=ad>x <b>y</b></div>a b<p>c", "<ul><li class=ad><ul><li>x</ul>y<li>a b</ul>c",
     "<table><tr><td class=ad>x<td>a b</table>c", "<dl><dt class=ad><p>x</p>y<dd>a b</dl>c"])
