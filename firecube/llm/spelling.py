@@ -28,6 +28,7 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 PARTS = 3
 # Letters that one numpy step holds.
 STEP_LETTERS = 1 << 21
+LONG_WORD = 256
 
 # Words of one length may differ in two places; a word and one that is a letter
 # longer differ in one.  Roles keep the two apart, and the shorter from the longer.
@@ -96,6 +97,22 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     [*part.columns, pa.ListArray.from_arrays(offsets, pa.array(marks.ravel()))], ["word", "n", "marks"])
 
 
+def one_letter_apart(a: Column, b: Column) -> Column:
+    """Whether two words, the second no shorter than the first, differ by one inserted, deleted or replaced letter."""
+    def halving(same: Column, bit: Column) -> Column:
+        step = F.pow(F.lit(2), bit).cast("int")
+        equal = F.substring(a, same + 1, step) == F.substring(b, same + 1, step)
+        return F.when((same + step <= F.length(a)) & equal, same + step).otherwise(same)
+
+    # Letters before the first difference, found by steps of halving size.
+    bits = F.sequence(F.floor(F.log2(F.length(a))).cast("int"), F.lit(0), F.lit(-1))
+    same = F.aggregate(bits, F.lit(0), halving)
+    rest = F.substring(b, same + 2, F.length(b))
+    differ = rest == F.substring(a, same + 1 + (F.length(a) == F.length(b)).cast("int"), F.length(a))
+    # The built-in distance is faster for ordinary words and takes the square of a long word's length.
+    return F.when(F.length(a) <= LONG_WORD, F.levenshtein(a, b, 1) == 1).otherwise((a != b) & differ)
+
+
 def near_words(words: DataFrame) -> DataFrame:
     """Pairs (word, n, near, near_n) of distinct words exactly one letter apart, in both directions.
 
@@ -110,7 +127,7 @@ def near_words(words: DataFrame) -> DataFrame:
                | ((F.col("a.role") == SHORTER) & (F.col("b.role") == LONGER)))
     # A few bytes of words become many rows of signatures, so sizes of files would mislead a broadcast.
     pairs = a.hint("merge").join(b, (F.col("a.mark") == F.col("b.mark")) & ordered
-                   & (F.levenshtein(F.col("a.word"), F.col("b.word"), 1) == 1))
+                   & one_letter_apart(F.col("a.word"), F.col("b.word")))
     one, two = F.struct("a.word", "a.n"), F.struct("b.word", "b.n")
     return pairs.select(one.alias("one"), two.alias("two")).distinct().select(F.inline(F.array(
         F.struct("one.word", "one.n", F.col("two.word").alias("near"), F.col("two.n").alias("near_n")),

@@ -46,6 +46,7 @@ def test_spelling_forms_equal_brute_force(spark):
             i, letter = rnd.randrange(len(stem)), rnd.choice("abéz")
             words[rnd.choice([stem[:i] + stem[i + 1:], stem[:i] + letter + stem[i:], stem[:i] + letter + stem[i + 1:]])] += rnd.choice([1, 2, 30])
     words |= {"harmoniaz": 30, "harmoniazz": 2, "x" * 100_000: 2, "x" * 100_001: 30, "short": 9}
+    words |= {"ab" * 300: 2, "ab" * 299 + "b": 3, "ab" * 200 + "c" + "ab" * 100: 4, "ab" * 200 + "cb" + "ab" * 99: 5, "b" + "ab" * 299: 6}
     rows = spark.createDataFrame(list(words.items()), "word string, times int").select(
         "word", F.explode(F.sequence(F.lit(1), "times")).alias("n")).unionByName(
         spark.createDataFrame([(None, 1)] * 3, "word string, n int"))
