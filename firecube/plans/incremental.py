@@ -43,6 +43,10 @@ def upsert_fire_fact(fct_queimada: DataFrame, dates: DataFrame, points: DataFram
     ``dates`` and ``points`` must already hold every delivery member (see
     ``append_dates`` and ``append_points``).
     """
-    incoming = fact_fire(delivery_clean, dates, points, dim_minute)
+    return replace_rows(fct_queimada, fact_fire(delivery_clean, dates, points, dim_minute))
+
+
+def replace_rows(fct_queimada: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The fire fact with the key triples of ``incoming`` replaced or added."""
     kept = anti_join(fct_queimada, incoming, FACT_KEYS, null_safe=True)
     return kept.select(*FCT_QUEIMADA.fieldNames()).unionByName(incoming.select(*FCT_QUEIMADA.fieldNames()))

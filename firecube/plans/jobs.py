@@ -240,6 +240,17 @@ def raw_input_validation_job(spark: SparkSession, source_dir: str) -> DataFrame:
                                 _raw(spark, source_dir, "weather_readings"))
 
 
+# ---------------------------------------------------------- fire events
+
+
+def fire_events_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Detections grouped into fire events; the event of each fact row is stored on the way."""
+    from firecube.plans.events import detection_events, fire_events
+    from firecube.session import written
+
+    return fire_events(written(detection_events(warehouse_for(spark, source_dir)), "fire-events"))
+
+
 # ------------------------------------------------- build, views, refresh
 
 
@@ -320,6 +331,35 @@ def fire_fact_upsert_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(f"{target}/fct_queimada")
 
 
+def apply_fire_delivery_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge the later delivery into the live tables of a fresh build and refresh the eight stored results.
+
+    The merge works on a branch of the session's warehouse, whose own tables stay as built.
+    """
+    from uuid import uuid4
+
+    from firecube.plans.deliveries import apply_delivery, branch
+    from firecube.plans.views import VIEWS
+    from firecube.session import new_work_dir
+
+    suffix = f"merged_{uuid4().hex[:12]}"
+    return apply_delivery(
+        spark, branch(spark, live_names(spark, source_dir), suffix), {v: f"{v}_{suffix}" for v in VIEWS},
+        _raw(spark, source_dir, "fire_delivery"), _raw(spark, source_dir, "state_directory"),
+        _raw(spark, source_dir, "municipality_directory"), new_work_dir(spark, "fire-delivery"))
+
+
+def build_comparison_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Compare a build that includes the later delivery with the one before it."""
+    from firecube.plans.comparison import compare_builds
+    from firecube.plans.warehouse import RawSources, build_warehouse
+    from firecube.session import new_work_dir
+
+    raw = RawSources.from_folder(spark, source_dir)
+    raw.fires = raw.fires.unionByName(_raw(spark, source_dir, "fire_delivery"))
+    return compare_builds(spark, warehouse_for(spark, source_dir), build_warehouse(spark, raw), new_work_dir(spark, "differing-rows"))
+
+
 # ------------------------------------------------------------ streaming
 
 
@@ -369,7 +409,7 @@ def table_rewrite_job(spark: SparkSession, source_dir: str) -> DataFrame:
     location = new_work_dir(spark, "fct-queimada-compact")
     rewrite_table(warehouse_for(spark, source_dir).fct_queimada, location, compression="zstd",
                   max_records_per_file=1_000_000)
-    return publish(spark, live_names(spark, source_dir)["fct_queimada"], location)
+    return publish(spark, live_names(spark, source_dir)["fct_queimada"], location, analyze=True)
 
 
 def warehouse_maintenance_job(spark: SparkSession, source_dir: str) -> DataFrame:

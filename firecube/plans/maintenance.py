@@ -18,14 +18,25 @@ def _quote(name: str) -> str:
     return ".".join(f"`{p}`" for p in name.split("."))
 
 
-def publish(spark: SparkSession, name: str, location: str, fmt: str = "parquet") -> DataFrame:
-    """Point catalog table ``name`` at ``location`` (creating it if absent)."""
+def table_location(spark: SparkSession, name: str) -> str:
+    """Folder of the files behind a catalog table."""
+    return spark.sql(f"DESCRIBE FORMATTED {_quote(name)}").where("col_name = 'Location'").first()["data_type"]
+
+
+def publish(spark: SparkSession, name: str, location: str, fmt: str = "parquet", analyze: bool = False) -> DataFrame:
+    """Point catalog table ``name`` at ``location`` (creating it if absent).
+
+    Moving a table drops its statistics; ``analyze`` stores its row count and
+    size anew, which needs the files' footers only.
+    """
     q = _quote(name)
     if spark.catalog.tableExists(name):
         spark.sql(f"ALTER TABLE {q} SET LOCATION '{location}'")
         spark.sql(f"REFRESH TABLE {q}")
     else:
         spark.sql(f"CREATE TABLE {q} USING {fmt} LOCATION '{location}'")
+    if analyze:
+        spark.sql(f"ANALYZE TABLE {q} COMPUTE STATISTICS")
     return spark.table(name)
 
 
@@ -44,19 +55,20 @@ def rewrite_table(df: DataFrame, location: str, fmt: str = "parquet", compressio
 
 def cluster_table(df: DataFrame, location: str, order_by: Sequence[str], partitions: int,
                   partition_by: Sequence[str] = (), compression: str | None = "zstd",
-                  bloom_filter_columns: Sequence[str] = ()) -> None:
+                  bloom_filter_columns: Sequence[str] = (), max_records_per_file: int = 1_000_000) -> None:
     """Lay out rows so range filters on ``order_by`` skip files and row groups.
 
     Rows are range-partitioned on ``order_by`` (each output file covers one
     key range) and sorted inside each file, so Parquet min/max statistics
     prune both files and row groups.  Equality lookups on a column that is
     not leading the order (a location key) use Parquet bloom filters written
-    for ``bloom_filter_columns``.  ``partition_by`` adds folder partitions
+    for ``bloom_filter_columns``.  Ranges are even only on average, so files
+    are also cut at ``max_records_per_file``.  ``partition_by`` adds folder partitions
     for filters on a low-cardinality column.
     """
     order = [F.col(c).asc_nulls_first() for c in order_by]
     out = df.repartitionByRange(partitions, *order).sortWithinPartitions(*partition_by, *order)
-    writer = out.write.mode("overwrite").format("parquet")
+    writer = out.write.mode("overwrite").format("parquet").option("maxRecordsPerFile", str(max_records_per_file))
     if compression:
         writer = writer.option("compression", compression)
     for c in bloom_filter_columns:

@@ -7,8 +7,11 @@ Tests run them in DuckDB and compare the results with the Spark jobs.
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
+# Files that only other statements use.
+FRAGMENTS = ("warehouse.sql", "natural_rows.sql")
 _SQL = resources.files("firecube.plans") / "sql"
 
 
@@ -19,12 +22,18 @@ def warehouse_definitions() -> str:
 
 def available() -> list[str]:
     """Names of the queries that have reference SQL."""
-    return sorted(p.name[:-4] for p in _SQL.iterdir() if p.name.endswith(".sql") and p.name != "warehouse.sql")
+    return sorted(p.name[:-4] for p in _SQL.iterdir() if p.name.endswith(".sql") and p.name not in FRAGMENTS)
 
 
 def reference_query(name: str) -> str:
     """A complete statement: the warehouse definitions followed by the query."""
-    return with_warehouse((_SQL / f"{name}.sql").read_text(encoding="utf-8"))
+    return with_warehouse(_statement(name))
+
+
+def _statement(name: str) -> str:
+    """One file's statement; ``{{other}}`` in it stands for the statement of that file."""
+    text = _strip_comments((_SQL / f"{name}.sql").read_text(encoding="utf-8"))
+    return re.sub(r"\{\{(\w+)\}\}", lambda m: _statement(m[1]).strip().rstrip(";"), text)
 
 
 def with_warehouse(body: str) -> str:

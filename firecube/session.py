@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings a warehouse job wants on any cluster: adaptive execution re-plans
 # joins and shuffle sizes at run time and splits skewed join partitions;
@@ -78,3 +78,10 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder path below the shared root for one run of a job."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to the shared folder and read back, so later steps start from the files."""
+    path = new_work_dir(df.sparkSession, name)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
