@@ -240,7 +240,14 @@ def raw_input_validation_job(spark: SparkSession, source_dir: str) -> DataFrame:
                                 _raw(spark, source_dir, "weather_readings"))
 
 
-# ---------------------------------------------------------- fire events
+# -------------------------------------------- fire events and fire weather
+
+
+def weather_before_fire_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each fire beside the latest weather reading of its municipality before it."""
+    from firecube.plans.prevailing import weather_before_fire
+
+    return weather_before_fire(warehouse_for(spark, source_dir))
 
 
 def fire_events_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -349,6 +356,15 @@ def apply_fire_delivery_job(spark: SparkSession, source_dir: str) -> DataFrame:
         _raw(spark, source_dir, "municipality_directory"), new_work_dir(spark, "fire-delivery"))
 
 
+def screen_fire_delivery_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hold back faulty rows of the later delivery and store the others as a delivery to merge."""
+    from firecube.plans.screening import split_delivery
+    from firecube.session import new_work_dir
+
+    root = new_work_dir(spark, "screened-delivery")
+    return split_delivery(_raw(spark, source_dir, "fire_delivery"), f"{root}/accepted", f"{root}/held_back")
+
+
 def build_comparison_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Compare a build that includes the later delivery with the one before it."""
     from firecube.plans.comparison import compare_builds
@@ -422,8 +438,7 @@ def warehouse_maintenance_job(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def table_cluster_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Both facts laid out by date key ranges (sorted by date, then location);
-    returns the clustered fire fact."""
+    """Both facts laid out on a curve over date and location keys; returns the clustered fire fact."""
     from firecube.plans.maintenance import cluster_table
     from firecube.session import new_work_dir
 
@@ -431,9 +446,9 @@ def table_cluster_job(spark: SparkSession, source_dir: str) -> DataFrame:
     parts = int(spark.conf.get("spark.sql.shuffle.partitions", "8"))
     root = new_work_dir(spark, "clustered")
     cluster_table(wh.fct_queimada, f"{root}/fct_queimada", ["id_data", "id_local"], parts,
-                  bloom_filter_columns=["id_local"])
+                  bloom_filter_columns=["id_local"], interleave=True)
     cluster_table(wh.fct_clima, f"{root}/fct_clima", ["id_data", "id_local"], parts,
-                  bloom_filter_columns=["id_local"])
+                  bloom_filter_columns=["id_local"], interleave=True)
     return spark.read.parquet(f"{root}/fct_queimada")
 
 

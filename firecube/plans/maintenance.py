@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -53,20 +53,41 @@ def rewrite_table(df: DataFrame, location: str, fmt: str = "parquet", compressio
     writer.save(location)
 
 
+def interleaved(df: DataFrame, first: str, second: str) -> Column:
+    """A 32-bit place on a Z-shaped curve over two dense keys (numbered from 0), NULL before 0.
+
+    Neighbours on the curve are near in both keys, so files that hold one
+    stretch of it each cover a small range of either key.
+    """
+    top = df.agg(F.max(first).alias("a"), F.max(second).alias("b")).first()
+
+    def spread(key: str, most: int | None) -> Column:
+        """The key scaled to 16 bits, with a free bit before each."""
+        x = F.floor((F.coalesce(F.col(key), F.lit(-1)) + 1) * F.lit(65535.0 / ((most or 0) + 1))).cast("bigint")
+        for shift, mask in ((8, 0x00FF00FF), (4, 0x0F0F0F0F), (2, 0x33333333), (1, 0x55555555)):
+            x = x.bitwiseOR(F.shiftleft(x, shift)).bitwiseAND(F.lit(mask))
+        return x
+
+    return F.shiftleft(spread(first, top["a"]), 1) + spread(second, top["b"])
+
+
 def cluster_table(df: DataFrame, location: str, order_by: Sequence[str], partitions: int,
                   partition_by: Sequence[str] = (), compression: str | None = "zstd",
-                  bloom_filter_columns: Sequence[str] = (), max_records_per_file: int = 1_000_000) -> None:
+                  bloom_filter_columns: Sequence[str] = (), max_records_per_file: int = 1_000_000,
+                  interleave: bool = False) -> None:
     """Lay out rows so range filters on ``order_by`` skip files and row groups.
 
-    Rows are range-partitioned on ``order_by`` (each output file covers one
-    key range) and sorted inside each file, so Parquet min/max statistics
-    prune both files and row groups.  Equality lookups on a column that is
-    not leading the order (a location key) use Parquet bloom filters written
-    for ``bloom_filter_columns``.  Ranges are even only on average, so files
-    are also cut at ``max_records_per_file``.  ``partition_by`` adds folder partitions
-    for filters on a low-cardinality column.
+    Rows are range-partitioned and sorted on ``order_by``, so filters on its
+    first column skip most files.  ``interleave`` orders two dense keys on a
+    curve that keeps both near instead (see ``interleaved``), so filters on
+    either skip files.  Parquet minima and maxima then prune files and row groups.  Equality lookups can
+    also use Parquet bloom filters written for ``bloom_filter_columns``.
+    Ranges are even only on average, so files are also cut at
+    ``max_records_per_file``.  ``partition_by`` adds folder partitions for
+    filters on a low-cardinality column.
     """
-    order = [F.col(c).asc_nulls_first() for c in order_by]
+    curve = [interleaved(df, *order_by)] if interleave else []
+    order = [*curve, *[F.col(c).asc_nulls_first() for c in order_by]]
     out = df.repartitionByRange(partitions, *order).sortWithinPartitions(*partition_by, *order)
     writer = out.write.mode("overwrite").format("parquet").option("maxRecordsPerFile", str(max_records_per_file))
     if compression:
@@ -182,7 +203,7 @@ def maintain_tables(spark: SparkSession, names: Mapping[str, str], root: str,
             # About one file per million rows.
             files = max(1, -(-old.count() // 1_000_000))
             cluster_table(old, location, order_by[table], files, compression="uncompressed",
-                          bloom_filter_columns=order_by[table][1:])
+                          bloom_filter_columns=order_by[table][1:], interleave=True)
         else:
             rewrite_table(old, location)
         new = publish(spark, name, location)

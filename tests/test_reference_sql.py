@@ -42,6 +42,9 @@ JOBS = {
     "dim_date_append": jobs.dim_date_append_job,
     "dim_fire_location_append": jobs.dim_fire_location_append_job,
     "fire_fact_upsert": jobs.fire_fact_upsert_job,
+    "build_comparison": jobs.build_comparison_job,
+    "screen_fire_delivery": jobs.screen_fire_delivery_job,
+    "weather_before_fire": jobs.weather_before_fire_job,
     "apply_fire_delivery": jobs.apply_fire_delivery_job,
     "clean_fires": jobs.clean_fires_job,
     "clean_weather": jobs.clean_weather_job,
