@@ -19,6 +19,7 @@ from firecube.plans.cleaning import clean_fires
 from firecube.plans.facts import FACT_KEYS, fact_fire
 from firecube.plans.incremental import append_dates, append_points, replace_rows
 from firecube.plans.maintenance import publish, table_location
+from firecube.plans.partials import FIRE_RESULTS, changed_rows, finish, fire_sums, merge_sums
 from firecube.plans.schemas import FCT_QUEIMADA, FIRE_MEASURES, WAREHOUSE_TABLES
 from firecube.plans.views import VIEWS
 from firecube.plans.warehouse import Warehouse
@@ -46,14 +47,11 @@ def publish_together(spark: SparkSession, locations: Mapping[str, str]) -> None:
         raise
 
 
-def count_changes(stored: DataFrame, incoming: DataFrame) -> tuple[int, int]:
-    """Rows of ``incoming`` whose key triple is not in ``stored``, and those stored with other measures."""
+def match_stored(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """``incoming`` fact rows with the stored measures of the same key triple in ``_old``, NULL where there is none."""
     old = stored.select(*[F.col(k).alias(f"_{k}") for k in FACT_KEYS], F.struct(*FIRE_MEASURES).alias("_old"))
     same_key = reduce(lambda a, b: a & b, [incoming[k].eqNullSafe(old[f"_{k}"]) for k in FACT_KEYS])
-    found = incoming.join(old, same_key, "left")
-    differs = F.col("_old").isNotNull() & ~F.struct(*FIRE_MEASURES).eqNullSafe(F.col("_old"))
-    row = found.agg(F.count_if(F.col("_old").isNull()), F.count_if(differs)).first()
-    return row[0], row[1]
+    return incoming.join(old, same_key, "left").select(*incoming.columns, "_old")
 
 
 def apply_delivery(spark: SparkSession, tables: Mapping[str, str], views: Mapping[str, str], delivery: DataFrame,
@@ -63,7 +61,9 @@ def apply_delivery(spark: SparkSession, tables: Mapping[str, str], views: Mappin
     ``tables`` and ``views`` map each warehouse table and stored result to its
     catalog name; ``root`` is a new folder for the files of this merge.  Keys
     that exist stay as they are, so deliveries build on each other, and the
-    same delivery again changes nothing.  Returns, for each table and result,
+    same delivery again changes nothing.  The first merge also stores the sums
+    behind the results (under a result's name with a suffix); later ones merge
+    theirs into them and read the facts only to replace rows.  Returns, for each table and result,
     its rows afterwards and, for tables, how many were added and changed.
     """
     live = Warehouse.from_tables({t: spark.table(tables[t]) for t in WAREHOUSE_TABLES})
@@ -86,19 +86,42 @@ def apply_delivery(spark: SparkSession, tables: Mapping[str, str], views: Mappin
 
     dates = extend("dim_data", append_dates(live.dim_data, fires))
     points = extend("dim_local_queimada", append_points(live.dim_local_queimada, live.dim_local_clima, states, municipalities, fires))
-    incoming = write(fact_fire(fires, dates, points, live.dim_horario_queimada), "incoming").select(*FCT_QUEIMADA.fieldNames())
-    added["fct_queimada"], changed["fct_queimada"] = count_changes(live.fct_queimada, incoming)
+    incoming = fact_fire(fires, dates, points, live.dim_horario_queimada).select(*FCT_QUEIMADA.fieldNames())
+    found = write(match_stored(live.fct_queimada, incoming), "incoming")
+    differs = F.col("_old").isNotNull() & ~F.struct(*FIRE_MEASURES).eqNullSafe(F.col("_old"))
+    added["fct_queimada"], changed["fct_queimada"] = found.agg(F.count_if(F.col("_old").isNull()), F.count_if(differs)).first()
     facts = live.fct_queimada
     if added["fct_queimada"] or changed["fct_queimada"]:
-        facts = write(replace_rows(facts, incoming), "fct_queimada")
+        facts = write(replace_rows(facts, found.drop("_old")), "fct_queimada")
         merged["fct_queimada"] = f"{root}/fct_queimada"
 
     after = Warehouse.from_tables(live.tables() | {"dim_data": dates, "dim_local_queimada": points, "fct_queimada": facts})
     rows = [(t, counts[t] + added[t], added[t], changed[t]) for t in WAREHOUSE_TABLES]
     results = {}
-    for view, query in VIEWS.items():
-        rows.append((view, write(query(after), view).count(), None, None))
-        results[views[view]] = f"{root}/{view}"
+
+    def refresh(view: str) -> DataFrame:
+        """The new version of a stored result, from stored sums where there are some."""
+        result = FIRE_RESULTS.get(view)
+        if result is None:
+            # Fires do not touch it.
+            return spark.table(views[view]) if spark.catalog.tableExists(views[view]) else keep(VIEWS[view](after), view)
+        parts, names = {}, {"sums": f"{views[view]}_sums", "weather": f"{views[view]}_weather"}
+        if spark.catalog.tableExists(names["sums"]):
+            change = fire_sums(after, changed_rows(found), result)
+            parts["sums"] = keep(merge_sums(spark.table(names["sums"]), change, result.groups), view, "_sums")
+        else:
+            parts["sums"] = keep(fire_sums(after, facts.withColumn("sign", F.lit(1)), result), view, "_sums")
+        if result.weather:
+            stored = spark.catalog.tableExists(names["weather"])
+            parts["weather"] = spark.table(names["weather"]) if stored else keep(result.weather(after), view, "_weather")
+        return keep(finish(view, parts), view)
+
+    def keep(df: DataFrame, view: str, part: str = "") -> DataFrame:
+        results[views[view] + part] = f"{root}/{view}{part}"
+        return write(df, view + part)
+
+    for view in VIEWS:
+        rows.append((view, refresh(view).count(), None, None))
     publish_together(spark, {tables[t]: location for t, location in merged.items()} | results)
     return spark.createDataFrame(rows, REPORT)
 

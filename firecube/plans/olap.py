@@ -126,35 +126,43 @@ def dice_air_quality(wh: Warehouse, months: Sequence[int] = (7, 8, 9), region: s
     return _air_quality(wh, months, region, ["dia_ano", "nome_municipio"])
 
 
-def drill_across_humidity_power(wh: Warehouse) -> DataFrame:
-    """Mean fire power beside mean humidity per region and quarter, cells in both facts."""
+def humidity_by_quarter(wh: Warehouse) -> DataFrame:
+    """Mean humidity per region and quarter."""
     w = star_join(_weather(wh, "id_data", "id_local", "umidade_relativa"),
                   [(wh.dim_local_clima, "id_local", ["regiao_uf"]), (wh.dim_data, "id_data", ["trimestre"])])
+    return group_aggregate(w, ["regiao_uf", "trimestre"], [mean("media_umidade_relativa", "umidade_relativa")])
+
+
+def drill_across_humidity_power(wh: Warehouse) -> DataFrame:
+    """Mean fire power beside mean humidity per region and quarter, cells in both facts."""
     f = star_join(_fires(wh, "id_data", "id_local", "potencia_radiativa_fogo"),
                   [(wh.dim_local_queimada, "id_local", ["regiao_uf"]), (wh.dim_data, "id_data", ["trimestre"])])
-    wa = group_aggregate(w, ["regiao_uf", "trimestre"], [mean("media_umidade_relativa", "umidade_relativa")])
     fa = group_aggregate(f, ["regiao_uf", "trimestre"],
                          [mean("media_potencia_radiativa_fogo", "potencia_radiativa_fogo")])
-    out = drill_across(fa, wa, ["regiao_uf", "trimestre"])
+    out = drill_across(fa, humidity_by_quarter(wh), ["regiao_uf", "trimestre"])
     return out.select("regiao_uf", "trimestre", "media_potencia_radiativa_fogo", "media_umidade_relativa")
 
 
+def air_by_hour(wh: Warehouse) -> DataFrame:
+    """Mean PM2.5 and temperature per weather location and hour of day."""
+    w = star_join(_weather(wh, "id_local", "id_horario", "pm25_ugm3", "temperatura"),
+                  [(wh.dim_local_clima, "id_local", ["nome_municipio", "sigla_uf"]),
+                   (wh.dim_horario_clima, "id_horario", ["hora"])])
+    return w.groupBy("id_local", "hora", "nome_municipio", "sigla_uf").agg(
+        F.avg("pm25_ugm3").alias("media_pm25_ugm3"), F.avg("temperatura").alias("media_temperature"))
+
+
 def drill_across_hourly(wh: Warehouse) -> DataFrame:
     """Fire count beside mean PM2.5 and temperature per weather location and hour.
 
     Fires reach the weather star through the two bridge keys (minute -> hour,
     point -> municipality); fires outside the reading hours find no partner.
     """
-    w = star_join(_weather(wh, "id_local", "id_horario", "pm25_ugm3", "temperatura"),
-                  [(wh.dim_local_clima, "id_local", ["nome_municipio", "sigla_uf"]),
-                   (wh.dim_horario_clima, "id_horario", ["hora"])])
-    wa = w.groupBy("id_local", "hora", "nome_municipio", "sigla_uf").agg(
-        F.avg("pm25_ugm3").alias("media_pm25_ugm3"), F.avg("temperatura").alias("media_temperature"))
     f = star_join(_fires(wh, "id_local", "id_horario"),
                   [(wh.dim_horario_queimada, "id_horario", ["id_horario_clima"]),
                    (wh.dim_local_queimada, "id_local", ["id_local_clima"])])
     fa = f.groupBy("id_horario_clima", "id_local_clima").agg(F.count(F.lit(1)).alias("count_focus"))
-    j = drill_across(wa, fa, {"id_local": "id_local_clima", "hora": "id_horario_clima"})
+    j = drill_across(air_by_hour(wh), fa, {"id_local": "id_local_clima", "hora": "id_horario_clima"})
     return j.select(
         F.col("hora").cast("int"),
         label_concat("nome_municipio", "sigla_uf").alias("nome_municipio"),

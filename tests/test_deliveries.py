@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import uuid
 
 import pytest
@@ -12,6 +13,7 @@ from firecube.plans.schemas import RAW_FIRES
 from firecube.plans.views import VIEWS
 from firecube.plans.warehouse import Warehouse, live_names, warehouse_for
 from firecube.session import new_work_dir
+from tests.compare import assert_same_rows
 from tests.literal import MUNICIPALITIES, STATES, at, fire, raw_sources
 
 
@@ -53,7 +55,7 @@ def test_deliveries_build_on_each_other(spark, sf0001, live):
     assert all(same(rows, stored[t]) for t, rows in contents(spark, tables | views).items())
     after = Warehouse.from_tables({t: spark.table(n) for t, n in tables.items()})
     for view, query in VIEWS.items():
-        assert same(spark.table(views[view]).collect(), query(after).collect()), view
+        assert_same_rows(*([tuple(r) for r in df.collect()] for df in (spark.table(views[view]), query(after))), view)
     assert {t: df.count() for t, df in warehouse_for(spark, sf0001).tables().items()} == before
     rows = spark.sql(f"DESCRIBE EXTENDED {tables['fct_queimada']}").where("col_name = 'Statistics'").first().data_type
     assert f"{second['fct_queimada'][0]} rows" in rows
@@ -75,3 +77,16 @@ def test_a_failed_merge_leaves_the_old_tables(spark, live, monkeypatch, fails_at
     with pytest.raises(OSError):
         merge(spark, live, [fire(at(2031, 6, 1, 10, 0), lat=-11.0)])
     assert all(same(rows, before[t]) for t, rows in contents(spark, tables | views).items())
+
+
+def test_results_follow_corrections_from_sums(spark, sf0001, live):
+    tables, views = live
+    t = at(2031, 5, 1, 12, 0)
+    # A wrong power is corrected, one that is not a number too; a group is new, and a value disappears.
+    merge(spark, live, [fire(t, frp=5e3), fire(t, lat=-12.0, frp=math.nan, risk=0.9), fire(t, lat=-13.0, bioma="Pampa", risk=0.1)])
+    for fires in ([fire(t, frp=5.0), fire(t, lat=-12.0, frp=2.0, risk=0.9)], [fire(t, lat=-13.0, bioma="Pampa", risk=None)]):
+        merge(spark, live, fires)
+        after = Warehouse.from_tables({t: spark.table(n) for t, n in tables.items()})
+        for view, query in VIEWS.items():
+            assert_same_rows(*([tuple(r) for r in df.collect()] for df in (spark.table(views[view]), query(after))), view)
+            assert spark.table(views[view]).dtypes == query(after).dtypes
