@@ -230,12 +230,14 @@ def null_fk(fk: str, nullable: bool = False) -> ScalarRule:
 
 def dangling(child: DataFrame, child_table: str, fk: str, parent: DataFrame, parent_key: str) -> DataFrame:
     """Non-NULL foreign keys with no parent row (an anti join, so a repeated
-    parent key does not matter)."""
+    parent key does not matter).  Keys are counted first, so a frequent one
+    moves once, not with each of its rows."""
     keys = parent.select(F.col(parent_key).alias("_pk"))
     missing = (
         child.select(F.col(fk).alias("_fk")).where(F.col("_fk").isNotNull())
+        .groupBy("_fk").agg(F.count(F.lit(1)).alias("_n"))
         .join(keys, F.col("_fk") == F.col("_pk"), "left_anti")
-        .agg(F.count(F.lit(1)).alias("_o"))
+        .agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("_o"))
     )
     return report_row(missing, child_table, "dangling_fk", fk, "_o")
 

@@ -7,6 +7,7 @@ parameters with the defaults below.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -154,16 +155,18 @@ def _scalar_report(tables: Mapping[str, DataFrame], families: list[dict[str, lis
     return Q.union_reports(_spark(tables), parts)
 
 
+# Keys that each table should hold once.
+UNIQUE_KEYS = [
+    ("dim_data", ["id_data"]), ("dim_data", ["date_time_iso"]), ("dim_horario_queimada", ["id_horario"]),
+    ("dim_horario_clima", ["id_horario"]), ("dim_local_clima", ["id_local"]), ("dim_local_clima", ["id_municipio", "sigla_uf"]),
+    ("dim_local_queimada", ["id_local"]), ("fct_clima", FACT_KEY), ("fct_queimada", FACT_KEY),
+]
+
+
 def duplicate_report(tables: Mapping[str, DataFrame], share_limit: float = 0.005,
                      only: set[str] | None = None) -> DataFrame:
-    checks = [
-        ("dim_data", ["id_data"], None), ("dim_data", ["date_time_iso"], None),
-        ("dim_horario_queimada", ["id_horario"], None), ("dim_horario_clima", ["id_horario"], None),
-        ("dim_local_clima", ["id_local"], None), ("dim_local_clima", ["id_municipio", "sigla_uf"], None),
-        ("dim_local_queimada", ["id_local"], None), ("fct_clima", FACT_KEY, None),
-        ("fct_queimada", FACT_KEY, share_limit),
-    ]
-    parts = [Q.duplicates(tables[t], t, k, s) for t, k, s in checks if only is None or t in only]
+    parts = [Q.duplicates(tables[t], t, k, share_limit if t == "fct_queimada" else None)
+             for t, k in UNIQUE_KEYS if only is None or t in only]
     return Q.union_reports(_spark(tables), parts)
 
 
@@ -282,6 +285,16 @@ def repeated_fact_keys(wh) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
+def repeated_keys(wh) -> DataFrame:
+    """Every repeated key value of the seven tables: its columns, its values as one text (NULL written out) and its count."""
+    t = _tables(wh)
+    parts = [Q.repeated_keys(t[name], key).select(
+        F.lit(name).alias("table_name"), F.lit(",".join(key)).alias("column_name"),
+        F.concat_ws(",", *[F.coalesce(F.col(c).cast("string"), F.lit("NULL")) for c in key]).alias("key_value"),
+        F.col("n").cast("bigint").alias("n")) for name, key in UNIQUE_KEYS]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def missing_dimension_keys(wh) -> DataFrame:
     """Each distinct fact key value that its dimension lacks."""
     t = _tables(wh)

@@ -213,6 +213,7 @@ dimension_coverage_job = _audit("dimension_coverage")
 earliest_fire_timestamps_job = _audit("earliest_fire_timestamps")
 repeated_fact_keys_job = _audit("repeated_fact_keys")
 missing_dimension_keys_job = _audit("missing_dimension_keys")
+repeated_keys_job = _audit("repeated_keys")
 
 
 def warehouse_audit_job(spark: SparkSession, source_dir: str) -> DataFrame:

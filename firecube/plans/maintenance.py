@@ -8,6 +8,7 @@ the new one, never a mix.
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -135,9 +136,8 @@ def _as_text(c: str, dtype: T.DataType):
 def column_statistics(name: str, df: DataFrame) -> DataFrame:
     """Rows, NULLs, exact distinct values, minimum and maximum per column.
 
-    One scan for counts, minima and maxima; exact distinct counts come from
-    one grouped pass per column over (column, value) pairs, so no single
-    aggregate has to hold every distinct value of every column at once.
+    One scan for counts, minima and maxima; each exact distinct count groups
+    one column in its own type and reads no other.
     """
     fields = df.schema.fields
     aggs = [F.count(F.lit(1)).alias("_n")]
@@ -145,10 +145,9 @@ def column_statistics(name: str, df: DataFrame) -> DataFrame:
         aggs += [F.count_if(F.col(f.name).isNull()).alias(f"_z{i}"), F.min(f.name).alias(f"_lo{i}"),
                  F.max(f.name).alias(f"_hi{i}")]
     scan = df.agg(*aggs)
-    pairs = df.select(F.explode(F.array(*[
-        F.struct(F.lit(i).alias("i"), F.col(f.name).cast("string").alias("v")) for i, f in enumerate(fields)
-    ])).alias("p")).select("p.i", "p.v").where(F.col("v").isNotNull())
-    distinct = pairs.distinct().groupBy("i").agg(F.count(F.lit(1)).alias("_d"))
+    distinct = reduce(DataFrame.unionByName, [
+        df.select(f.name).where(F.col(f.name).isNotNull()).distinct().agg(F.lit(i).alias("i"), F.count(F.lit(1)).alias("_d"))
+        for i, f in enumerate(fields)])
     rows = [F.struct(F.lit(name).alias("table_name"), F.lit(f.name).alias("column_name"),
                      F.col("_n").cast("bigint").alias("row_count"), F.col(f"_z{i}").cast("bigint").alias("null_count"),
                      F.lit(i).alias("i"),

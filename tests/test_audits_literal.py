@@ -103,3 +103,15 @@ def test_time_span_of_empty_table(spark):
     empty = spark.createDataFrame([], "date_time_iso timestamp_ntz")
     row = audits.audit_time_span({"dim_data": empty}).collect()[0]
     assert row.first_ts is None and row.span_days is None and row.passed is False
+
+
+def test_repeated_keys_of_every_table_are_listed(spark):
+    from firecube.plans.audits import repeated_keys
+
+    wh = build_warehouse(spark, raw_sources(spark, [fire(at(2023, 1, 1, 12, 0)), fire(None)], [reading(at(2023, 1, 1, 12, 0))]))
+    assert repeated_keys(wh).count() == 0
+    twice = {name: df.unionByName(df) for name, df in wh.tables().items()}
+    rows = {(r.table_name, r.column_name, r.key_value): r.n for r in repeated_keys(twice).collect()}
+    assert {t for t, _, _ in rows} == set(twice) and set(rows.values()) == {2}
+    assert ("fct_queimada", "id_data,id_local,id_horario", "NULL,0,NULL") in rows
+    assert ("dim_local_clima", "id_municipio,sigla_uf", "1100015,AX") in rows
