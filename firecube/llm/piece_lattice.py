@@ -12,9 +12,11 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import cache
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,8 +29,8 @@ SPACE = "▁"
 WORD = r"\x20{0,16}[^\x20\n]{1,48}|\x20{1,16}|\n"
 # Characters of the longest piece that is tried.
 PIECE_CHARS = 16
-# Words in the table that every task holds, about 20 MB.
-FREQUENT = 1 << 18
+# Words in the table that every task holds, about 25 MB.
+FREQUENT = 1 << 17
 # Cost of a character that no piece covers, written as its bytes.
 BYTES_SCORE = -20.0
 
@@ -122,7 +124,7 @@ def encode_texts(docs: DataFrame, model: str | None = None, frequent: int = FREQ
     table = stage(encode_words(counts, model), "word-ids")
     top = counts.orderBy(F.desc("n"), "word").limit(frequent).select("word")
     known = docs.sparkSession.sparkContext.broadcast(
-        {r["word"]: tuple(r["ids"]) for r in table.join(top, "word").toLocalIterator()})
+        {r["word"]: array("i", r["ids"]).tobytes() for r in table.join(top, "word").toLocalIterator()})
 
     def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         split, common = re.compile(WORD), known.value
@@ -132,7 +134,7 @@ def encode_texts(docs: DataFrame, model: str | None = None, frequent: int = FREQ
                 missing = {w for w in split.findall(" " + value) if w not in common} if value else ()
                 keys += [key] * len(missing)
                 words += missing
-            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.string()), pa.array(words, pa.string())], ["_key", "word"])
+            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.binary()), pa.array(words, pa.string())], ["_key", "word"])
 
     columns = docs.columns
 
@@ -143,15 +145,16 @@ def encode_texts(docs: DataFrame, model: str | None = None, frequent: int = FREQ
                 rows = batch.slice(at, 200)
                 ids = []
                 for value, extra in zip(rows.column("text").to_pylist(), rows.column("_own").to_pylist()):
-                    own = {x["word"]: x["ids"] for x in extra or ()}
-                    ids.append([i for w in split.findall(" " + value) for i in (common.get(w) or own[w])] if value else [])
+                    own = {x["word"]: array("i", x["ids"]).tobytes() for x in extra or ()}
+                    found = b"".join([common.get(w) or own[w] for w in split.findall(" " + value)]) if value else b""
+                    ids.append(np.frombuffer(found, dtype=np.int32))
                 yield pa.RecordBatch.from_arrays(
                     [*(rows.column(c) for c in columns), pa.array(ids, pa.list_(pa.int32()))], [*columns, "ids"])
 
-    own = (docs.select(F.md5(text).alias("_key"), text.alias("text")).mapInArrow(rare, "_key string, word string")
+    own = (docs.select(F.unhex(F.md5(text)).alias("_key"), text.alias("text")).mapInArrow(rare, "_key binary, word string")
            .join(table, "word").groupBy("_key").agg(F.collect_set(F.struct("word", "ids")).alias("_own")))
     schema = StructType([*docs.schema, StructField("ids", ArrayType(IntegerType()))])
-    return docs.withColumn("_key", F.md5(text)).join(own, "_key", "left").drop("_key").mapInArrow(encode, schema)
+    return docs.withColumn("_key", F.unhex(F.md5(text))).join(own, "_key", "left").drop("_key").mapInArrow(encode, schema)
 
 
 def decode_ids(encoded: DataFrame, model: str | None = None) -> DataFrame:
