@@ -12,12 +12,12 @@ copies share would weigh less than what sets them apart.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from firecube.llm.columns import stage
@@ -34,6 +34,9 @@ ROWS = 4
 LEADERS = 8
 # Word frequencies are counted per hash class; the table has a fixed size.
 CLASS_BITS = 16
+# So are those of shingles, among the texts that share a band.
+SHINGLE_BITS = 18
+REACH = ("weight_left", "weight", "shingles_left", "shingles")
 
 
 def document_frequency(docs: DataFrame) -> np.ndarray:
@@ -167,13 +170,109 @@ def similar_pairs(pairs: DataFrame, idf: np.ndarray, similarity: float) -> DataF
     return pairs.select("a", "b", "text_a", "text_b").mapInArrow(verify, "a string, b string")
 
 
+def shingle_ranks(texts: DataFrame, idf: np.ndarray) -> np.ndarray:
+    """How common the shingles of each hash class are in ``texts`` (node, text), from 0 to 255."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = np.zeros(1 << SHINGLE_BITS, np.int64)
+        for batch in batches:
+            for part in slices(batch, 1):
+                _, code, _ = weighted_shingles(part.column(1), idf)
+                table += np.bincount(_shingle_class(code), minlength=len(table))
+        used = np.flatnonzero(table)
+        yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(table[used])], ["c", "n"])
+
+    rows = texts.select("node", "text").mapInArrow(count, "c int, n bigint").groupBy("c").agg(F.sum("n").alias("n")).toPandas()
+    ranks = np.zeros(1 << SHINGLE_BITS, np.uint8)
+    ranks[rows["c"].to_numpy(int)] = np.minimum(8 * np.log2(rows["n"].to_numpy(float)), 255)
+    return ranks
+
+
+def _shingle_class(code: np.ndarray) -> np.ndarray:
+    """The hash class of shingles, whose hash fills the lower 48 bits of ``code``."""
+    return ((code >> np.uint64(48 - SHINGLE_BITS)) & np.uint64((1 << SHINGLE_BITS) - 1)).astype(np.int64)
+
+
+def rarest_shingles(row: np.ndarray, code: np.ndarray, weight: np.ndarray, ranks: np.ndarray,
+                    similarity: float) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Places of the shingles that a text must share one of with every similar text, and their ``REACH``.
+
+    Shingles are ordered from rare to common, alike for all texts.  The first
+    one that two similar texts share is followed by all others they share, so
+    what follows it weighs at least ``similarity`` of either text.  Shingles
+    with less behind them, such as those of a common passage, can be left out.
+    The reach is the weight from a shingle on and that of the whole text, then
+    the same with every shingle counting once.
+    """
+    hashes = code & np.uint64((1 << 48) - 1)
+    order = np.lexsort((hashes, ranks[_shingle_class(code)], row))
+    sorted_row, needed, reach = row[order], np.zeros(len(order), bool), []
+    for value in (weight[order].astype(np.float64), np.ones(len(order))):
+        total = np.bincount(sorted_row, value)
+        ends = np.cumsum(total)
+        behind = ends[sorted_row] - np.cumsum(value) + value
+        needed |= behind >= (similarity - 1e-4) * total[sorted_row]
+        reach += [behind, total[sorted_row]]
+    return order[needed], [x[needed] for x in reach]
+
+
+def central_texts(texts: DataFrame, idf: np.ndarray, ranks: np.ndarray) -> DataFrame:
+    """(node, rank) for ``texts`` (node, text), the lower the more common the shingles of a text are.
+
+    In a group of edited copies the original ranks first: it has none of the
+    edits, so it is similar to more of the copies than they are to each other.
+    """
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, 1):
+                row, code, _ = weighted_shingles(part.column(1), idf)
+                total = np.bincount(row, ranks[_shingle_class(code)], part.num_rows)
+                mean = total / np.maximum(np.bincount(row, minlength=part.num_rows), 1)
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(-mean)], ["node", "rank"])
+
+    return texts.select("node", "text").mapInArrow(measure, "node string, rank double")
+
+
+def rare_shingle_table(texts: DataFrame, idf: np.ndarray, ranks: np.ndarray, similarity: float) -> DataFrame:
+    """(node, band, ``REACH``) for ``texts`` (node, text): similar texts share a band, which is the hash of a rare shingle."""
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, 1):
+                row, code, weight = weighted_shingles(part.column(1), idf)
+                at, reach = rarest_shingles(row, code, weight, ranks, similarity)
+                hashes = (code[at] & np.uint64((1 << 48) - 1)).astype(np.int64)
+                yield pa.RecordBatch.from_arrays([part.column(0).take(pa.array(row[at])), pa.array(hashes), *map(pa.array, reach)], ["node", "band", *REACH])
+
+    return texts.select("node", "text").mapInArrow(choose, "node string, band bigint, " + ", ".join(f"{c} double" for c in REACH))
+
+
+def _within_reach(a: Sequence[Column], b: Sequence[Column], similarity: float) -> Column:
+    """Whether two texts can be similar if they share nothing before a shingle; ``a`` and ``b`` hold their ``REACH``."""
+    share = similarity / (1 + similarity) * (1 - 1e-4)
+    by_weight, by_count = (F.least(a[i], b[i]) >= share * (a[i + 1] + b[i + 1]) for i in (0, 2))
+    return by_weight | by_count
+
+
+def _comparable(bands: DataFrame, similarity: float) -> DataFrame:
+    """The rows of ``bands`` that can still be similar to a text of another class in their band.
+
+    A text with too many rare shingles of its own is similar to none, not even
+    to the smallest text of the band.
+    """
+    least = bands.groupBy("band").agg(F.min("weight").alias("w"), F.min("shingles").alias("n"))
+    own = [F.col(c) for c in REACH]
+    smallest = [own[0], F.greatest("w", similarity * own[1]), own[2], F.greatest("n", similarity * own[3])]
+    return _mixed(bands.join(least, "band").where(_within_reach(own, smallest, similarity)).drop("w", "n"))
+
+
 def _first_pairs(bands: DataFrame) -> DataFrame:
-    """Pairs (a, b) of each text and the leader of each of its bands.
+    """Pairs (a, b) of each text and the leader of each of its bands, the member of lowest rank.
 
-    The leader is the member with the smallest hash.  Texts rank alike in all
-    bands, so copies mostly share one leader.
+    Texts rank alike in all bands, so copies mostly share one leader.
     """
-    leads = bands.groupBy("band").agg(F.min(F.struct(F.xxhash64("node").alias("rank"), "node"))["node"].alias("lead"))
+    leads = bands.groupBy("band").agg(F.min(F.struct("rank", "node"))["node"].alias("lead"))
     return (bands.join(leads, "band").where("node <> lead")
             .select(F.greatest("node", "lead").alias("a"), F.least("node", "lead").alias("b")).distinct())
 
@@ -185,16 +284,16 @@ def _mixed(bands: DataFrame) -> DataFrame:
 
 
 def _leaders(bands: DataFrame, n: int) -> DataFrame:
-    """(band, lead, lead_class): ``n`` texts of each band, taken from its classes in turn.
+    """(band, lead, lead_class, and its ``REACH``): ``n`` texts of each band, taken from its classes in turn.
 
     Both ranks are limited before the shuffle, so a band of any size sends
     each task a bounded number of rows.
     """
-    in_class = Window.partitionBy("band", "class").orderBy(F.xxhash64("node"), "node")
-    in_band = Window.partitionBy("band").orderBy("i", F.xxhash64("class"), "class")
+    in_class = Window.partitionBy("band", "class").orderBy("rank", "node")
+    in_band = Window.partitionBy("band").orderBy("i", "rank", "class")
     first = bands.withColumn("i", F.row_number().over(in_class)).where(F.col("i") <= n)
     first = first.withColumn("j", F.row_number().over(in_band)).where(F.col("j") <= n)
-    return first.select("band", F.col("node").alias("lead"), F.col("class").alias("lead_class"))
+    return first.select("band", F.col("node").alias("lead"), F.col("class").alias("lead_class"), *[F.col(c).alias(f"lead_{c}") for c in REACH])
 
 
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -202,10 +301,12 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
 
     Equal texts, NULL counting as empty, are one node.  Every text is first
     compared with one leader of each of its bands, and links join classes.
-    Then bands that hold several classes offer further leaders, which are
-    compared with the members of other classes, until every pair that shares a
-    band has been compared or is in one class.  So the work grows with the
-    members of a group of copies, not with its pairs, and no link is lost.
+    Texts whose bands still hold several classes often have just a passage in
+    common.  They are grouped anew by their rarest shingles, which similar
+    texts share and such texts do not.  Each of these groups offers further
+    leaders, which are compared with the members of other classes, until every
+    pair in it has been compared or is in one class.  So the work grows with
+    the members of a group of copies, not with its pairs, and no link is lost.
     """
     text = F.coalesce("text", F.lit(""))
     keyed = docs.select("doc_id", F.md5(text).alias("key"), text.alias("text"))
@@ -224,13 +325,18 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
         pairs = pairs.join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
         return stage(similar_pairs(pairs, idf, similarity), "near-pairs")
 
-    links = linked(_first_pairs(bands))
+    ranks = shingle_ranks(texts, idf)
+    central = stage(central_texts(texts, idf, ranks), "central")
+    links = linked(_first_pairs(bands.join(central, "node")))
     classes = connected_components(links).select("node", F.col("component").alias("class"))
-    rest = bands.select("band", "node").join(classes, "node", "left").withColumn("class", F.coalesce("class", "node"))
-    rest, turn = stage(_mixed(rest), "open-bands"), 0
+    classed = bands.select("band", "node").join(classes, "node", "left").withColumn("class", F.coalesce("class", "node"))
+    unsettled = stage(_mixed(classed).select("node", "class").distinct().join(central, "node"), "unsettled")
+    rare = rare_shingle_table(texts.join(unsettled, "node", "left_semi"), idf, ranks, similarity)
+    rest, turn = stage(_comparable(rare.join(unsettled, "node"), similarity), "open-bands"), 0
     while not rest.isEmpty():
         leads = stage(_leaders(rest, LEADERS << 2 * turn), "leaders")
-        pairs = rest.join(leads, "band").where("class <> lead_class")
+        near = _within_reach([F.col(c) for c in REACH], [F.col(f"lead_{c}") for c in REACH], similarity)
+        pairs = rest.join(leads, "band").where(F.expr("class <> lead_class") & near)
         pairs = pairs.select(F.greatest("node", "lead").alias("a"), F.least("node", "lead").alias("b")).distinct()
         more = linked(pairs)
         links = links.unionByName(more)
@@ -238,7 +344,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
             rest = _merge(rest, more)
         # Leaders have met every other class of their band.
         rest = rest.join(leads.select("band", F.col("lead").alias("node")), ["band", "node"], "left_anti")
-        rest, turn = stage(_mixed(rest), "open-bands"), turn + 1
+        rest, turn = stage(_comparable(rest, similarity), "open-bands"), turn + 1
     classes = stage(connected_components(links), "classes")
     out = signed.select("doc_id", "key")
     return (out.join(classes.select(F.col("node").alias("key"), "component"), "key", "left")
@@ -246,11 +352,11 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
 
 
 def _merge(bands: DataFrame, links: DataFrame) -> DataFrame:
-    """``bands`` (band, node, class) with classes that ``links`` (a, b) connect made one."""
+    """``bands`` (band, node, class, ...) with classes that ``links`` (a, b) connect made one."""
     own = bands.select("node", "class").distinct()
     ends = links.join(own.toDF("a", "x"), "a").join(own.toDF("b", "y"), "b").select(F.col("x").alias("a"), F.col("y").alias("b"))
     merged = connected_components(ends).toDF("class", "merged")
-    return bands.join(merged, "class", "left").select("band", "node", F.coalesce("merged", "class").alias("class"))
+    return bands.join(merged, "class", "left").withColumn("class", F.coalesce("merged", "class")).drop("merged")
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
