@@ -27,6 +27,20 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def set_aside(docs: DataFrame, *used: str) -> DataFrame:
+    """The ``used`` columns of ``docs``, and all others in the struct ``_others``.
+
+    So the names that an operator gives its own columns never meet those of its caller.
+    """
+    others = [F.col(f"`{c.replace('`', '``')}`").alias(f"c{i}") for i, c in enumerate(docs.columns) if c not in used]
+    return docs.select(*used, F.struct(F.lit(True).alias("there"), *others).alias("_others"))
+
+
+def put_back(df: DataFrame, docs: DataFrame, *used: str) -> list[Column]:
+    """The columns of ``docs`` in their order, from ``df``, which :func:`set_aside` began."""
+    return [df[c] if c in used else df["_others"][f"c{i}"].alias(c) for i, c in enumerate(docs.columns)]
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once per row, however often the body uses it."""
     return F.get(F.transform(F.array(value), body), F.lit(0))

@@ -16,13 +16,15 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from firecube.llm.columns import let, stage, words
+from firecube.llm.columns import let, put_back, set_aside, stage, words
 
 # Hash blocks per source; a power of two.
 BLOCK_BITS = 12
 BLOCKS = 1 << BLOCK_BITS
 SHARDS = 32
 WEIGHTS = (3.0, 1.0, 2.0)
+# Only documents above this share of their source are cut to meet its target.
+LARGE = 0.001
 
 
 def word_targets(sizes: np.ndarray, weights: np.ndarray, share: float, cap: float) -> np.ndarray:
@@ -76,20 +78,25 @@ def _order(columns: Sequence[Column], seed: int) -> Column:
 
 
 def _cut_points(sized: DataFrame, plan: DataFrame) -> DataFrame:
-    """Per source, the hash up to which documents give one more copy, and the share that the ones at it give."""
+    """Per source, the hash up to which documents give one more copy, and the share that the ones at it give.
+
+    They give all or nothing, whichever is nearer to the target, unless they are a large part of the source.
+    """
     block = F.shiftright("order", 63 - BLOCK_BITS)
     w = Window.partitionBy("source").orderBy("block")
     totals = sized.groupBy("source", block.alias("block")).agg(F.sum("size").alias("words"))
     crossed = (totals.join(F.broadcast(plan), totals["source"].eqNullSafe(plan["name"]))
                .withColumn("before", F.sum("words").over(w) - F.col("words"))
                .where((F.col("before") < F.col("rest")) & (F.col("before") + F.col("words") >= F.col("rest")))
-               .select("name", F.col("block").alias("cut"), "before", "rest"))
+               .select("name", "source_size", F.col("block").alias("cut"), "before", "rest"))
     inside = (sized.join(F.broadcast(crossed), sized["source"].eqNullSafe(crossed["name"]) & (block == F.col("cut")))
-              .groupBy("source", "order", "before", "rest").agg(F.sum("size").alias("words")))
+              .groupBy("source", "source_size", "order", "before", "rest").agg(F.sum("size").alias("words")))
     v = Window.partitionBy("source").orderBy("order")
+    share = (F.col("rest") - F.col("ahead")) / F.col("words")
     return (inside.withColumn("ahead", F.col("before") + F.sum("words").over(v) - F.col("words"))
             .where((F.col("ahead") < F.col("rest")) & (F.col("ahead") + F.col("words") >= F.col("rest")))
-            .select("source", "order", ((F.col("rest") - F.col("ahead")) / F.col("words")).alias("share")))
+            .select("source", "order", F.when(F.col("words") > LARGE * F.col("source_size"), share)
+                    .otherwise(F.round(share)).alias("share")))
 
 
 def plan_mixture(docs: DataFrame, text: str = "text", source: str = "source", key: str = "doc_id",
@@ -99,8 +106,8 @@ def plan_mixture(docs: DataFrame, text: str = "text", source: str = "source", ke
 
     Adds ``_size`` (words), ``_source_size``, ``_target`` and ``_copies``, an
     array of (shard, words, place) with one entry per copy taken.  Sources in
-    code-point order, NULL last, repeat the given weights.  At most one
-    document per source (or equal documents) gives a part of its words.  Rows
+    code-point order, NULL last, repeat the given weights.  Documents are taken
+    whole; only one that is a large part of its source gives a part of its words.  Rows
     without words give nothing.  The driver holds one row per source.
     """
     size = F.coalesce(F.regexp_count(F.col(text), F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("bigint")
@@ -119,7 +126,7 @@ def plan_mixture(docs: DataFrame, text: str = "text", source: str = "source", ke
         [(r["source"], int(r["size"]), float(t), int(c), int(q), [int(x) for x in d])
          for r, t, c, q, d in zip(rows, target, whole, rest, dealt, strict=True)],
         "name string, source_size bigint, target double, whole int, rest bigint, dealt array<bigint>")
-    cuts = {r["source"]: (r["order"], r["share"]) for r in _cut_points(sized, plan.where("rest > 0").select("name", "rest")).collect()}
+    cuts = {r["source"]: (r["order"], r["share"]) for r in _cut_points(sized, plan.where("rest > 0").select("name", "source_size", "rest")).collect()}
     plan = spark.createDataFrame(
         [(*r, *cuts.get(r["name"], (-1, 0.0))) for r in plan.collect()],
         "_name string, _source_size bigint, _target double, _whole int, _rest bigint, _dealt array<bigint>, _cut bigint, _share double")
@@ -167,6 +174,11 @@ def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The mixture of ``docs``, columns unchanged; rows repeat where a source counts more than once."""
-    mixed = draw_mixture(docs).drop("_shard")
+    """The mixture of ``docs``; rows repeat where a source counts more than once.
+
+    Columns, whatever their names, are unchanged, but ``n_chars`` follows a cut text.
+    """
+    used = ("doc_id", "text", "source")
+    mixed = draw_mixture(set_aside(docs, *used))
+    mixed = mixed.select(*put_back(mixed, docs, *used))
     return mixed.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in docs.columns else mixed

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from firecube.llm.columns import stage
+from firecube.llm.columns import put_back, set_aside, stage
 from firecube.llm.components import connected_components
 from firecube.llm.tokens import mix, slices, word_hashes
 
@@ -367,10 +367,15 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each class of near copies, the one with the smallest doc_id; columns unchanged."""
+    """One document of each class of near copies, the one with the smallest doc_id.
+
+    A NULL text counts as empty, a NULL doc_id comes last.  Columns, whatever
+    their names, are unchanged.
+    """
     found = near_duplicate_classes(docs.select("doc_id", "text"))
     first = found.groupBy("class").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key")).alias("x"))
     first = first.select(F.col("x.doc_id").alias("_id"), F.col("x.key").alias("_kept"))
-    keyed = docs.withColumn("_key", F.md5(F.coalesce("text", F.lit(""))))
+    keyed = set_aside(docs, "doc_id", "text").withColumn("_key", F.md5(F.coalesce("text", F.lit(""))))
     kept = keyed.join(first, (keyed["_key"] == first["_kept"]) & keyed["doc_id"].eqNullSafe(first["_id"]), "left_semi")
-    return kept.dropDuplicates(["_key", "doc_id"]).drop("_key")
+    kept = kept.dropDuplicates(["_key", "doc_id"])
+    return kept.select(*put_back(kept, docs, "doc_id", "text"))

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
-from firecube.llm.columns import let, stage
+from firecube.llm.columns import let, put_back, set_aside, stage
 
 SPACE = "▁"
 # A word is a run of characters with the spaces before it; line feeds stand alone.
@@ -175,8 +175,10 @@ def decode_ids(encoded: DataFrame, model: str | None = None) -> DataFrame:
 
 
 def encode_rows(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """``docs`` with the piece ids of every text."""
-    return encode_texts(docs)
+    """``docs`` with the piece ids of every text in ``ids``; if a column has that name, in ``piece_ids``."""
+    encoded = encode_texts(set_aside(docs, "text"))
+    name = "piece_ids" if "ids" in docs.columns else "ids"
+    return encoded.select(*put_back(encoded, docs, "text"), encoded["ids"].alias(name))
 
 
 def encode_documents(spark: SparkSession, folder: str) -> DataFrame:

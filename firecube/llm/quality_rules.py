@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firecube.llm.columns import let, words
+from firecube.llm.columns import let, put_back, set_aside, words
 
 SYMBOLS = r"[#*$%&|<>]"
 
@@ -38,7 +38,7 @@ class Threshold(NamedTuple):
 # Limits for running prose.  Ratios are per word, except the share of
 # repeated lines, which is per line with a word.
 PROSE = (
-    Threshold("n_words", low=50, high=10_000_000),
+    Threshold("n_words", low=50),
     Threshold("repeat_share", high=0.5),
     Threshold("mean_word_length", low=2, high=15),
     Threshold("symbol_ratio", high=0.25),
@@ -152,5 +152,6 @@ def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The rows of ``docs`` that pass the prose rules, columns unchanged."""
-    return score_rules(docs).where("kept").select(*[docs[c] for c in docs.columns])
+    """The rows of ``docs`` that pass the prose rules; its columns, whatever their names, are unchanged."""
+    kept = score_rules(set_aside(docs, "text")).where("kept")
+    return kept.select(*put_back(kept, docs, "text"))

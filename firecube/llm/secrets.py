@@ -15,7 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firecube.llm.columns import let, row_key, running_total, stage
+from firecube.llm.columns import let, put_back, row_key, running_total, set_aside, stage
 
 SPAN = "struct<start:bigint,rank:int,kind:string,end:bigint,value:string>"
 
@@ -140,9 +140,14 @@ def masked(text: Column, spans: Column, mask: str = "[SECRET]") -> Column:
 
 
 def mask_live_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """``docs`` with live-looking secrets masked in the text; no row is dropped, copied examples stay."""
-    live = scan_secrets(docs).where(F.size("live") > 0).select("key", "live").dropDuplicates(["key"])
-    keyed = docs.withColumn("_key", scan_key(docs))
-    joined = keyed.join(live, keyed["_key"] == live["key"], "left")
+    """``docs`` with live-looking secrets masked in the text; no row is dropped, copied examples stay.
+
+    All other columns, whatever their names, are unchanged.
+    """
+    used = ("doc_id", "text", "source")
+    own = set_aside(docs, *used)
+    live = scan_secrets(own).where(F.size("live") > 0).select("key", "live").dropDuplicates(["key"])
+    keyed = own.withColumn("_key", scan_key(own))
     text = F.when(F.col("live").isNull(), F.col("text")).otherwise(masked(F.col("text"), F.col("live")))
-    return joined.select(*[text.alias(c) if c == "text" else keyed[c] for c in docs.columns])
+    joined = keyed.join(live, keyed["_key"] == live["key"], "left").withColumn("text", text)
+    return joined.select(*put_back(joined, docs, *used))

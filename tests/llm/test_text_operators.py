@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 from firecube.llm.chat_template import TEMPLATE, TemplateError, compile_template, escape, format_conversations, read_turns, unescape
 from firecube.llm.components import connected_components
 from firecube.llm.fingerprints import build_lexicon, fingerprint, likeness
-from firecube.llm.mixing import draw_mixture, plan_mixture, split_quotas
-from firecube.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
+from firecube.llm.mixing import draw_mixture, mix_sources, plan_mixture, split_quotas
+from firecube.llm.near_duplicates import band_table, document_frequency, drop_near_duplicates, near_duplicate_classes
 from firecube.llm.page_text import BREAK, extract_text, split_page
-from firecube.llm.piece_lattice import decode_ids, encode_texts
+from firecube.llm.piece_lattice import decode_ids, encode_rows, encode_texts
 from firecube.llm.quality_model import score_documents
-from firecube.llm.quality_rules import drop_low_quality, score_rules
+from firecube.llm.quality_rules import BASE, drop_low_quality, score_rules
 from firecube.llm.secrets import mask_live_secrets, scan_secrets
 from firecube.llm.warc import read_archives, resolve_revisits, write_archives
 
@@ -69,6 +69,28 @@ def test_odd_rows_pass_every_stage(spark, odd):
     assert draw_mixture(empty).count() == 0 and encode_texts(empty).count() == 0
 
 
+@pytest.mark.parametrize("step", [drop_low_quality, drop_near_duplicates, mask_live_secrets, mix_sources, encode_rows])
+def test_stages_keep_columns_of_any_name(spark, step):
+    names = ["key", "_key", "live", "kept", "base_failed", "_metrics", "class", "node", "band", "rank", "_id", "_kept", "_name",
+             "_size", "_order", "_copies", "_copy", "_shard", "_place", "name", "_own", "ids", "word", "a.b", "_others", "c0"]
+    docs = table(spark, [(1, prose(1), "a"), (2, prose(2), "b")]).drop("key")
+    docs = docs.select("*", *[F.concat(F.lit(n), F.col("doc_id")).alias(n) for n in names])
+    out = step(spark, docs, "")
+    assert out.columns[:len(docs.columns)] == docs.columns and out.count() > 0
+    assert all(r[docs.columns.index(n)] == f"{n}{r[0]}" for r in out.collect() for n in names)
+
+
+def test_a_very_long_text_meets_the_length_rule(spark):
+    assert all(rule.high is None for rule in BASE if rule.metric == "n_words")
+
+
+def test_small_documents_are_taken_whole(spark):
+    docs = table(spark, [(i, f" {prose(i, 5)}\n x", "s") for i in range(3000)] + [(9000 + i, prose(i, 50), "t") for i in range(90)])
+    rows = plan_mixture(docs).where("source = 's'").collect()
+    assert all(c.words == r._size for r in rows for c in r._copies)
+    assert abs(sum(c.words for r in rows for c in r._copies) - rows[0]._target) <= rows[0]._size
+
+
 def test_ownership_separates_examples_from_live_secrets(spark):
     copied, live = "token = exampleexample1", "password: s3cretvalue99xyz"
     docs = table(spark, [(i, f"{copied} é", f"s{i}") for i in range(6)] + [(9, f"é {live} {copied}", "s9")])
@@ -103,6 +125,24 @@ def test_no_link_is_lost_among_many_half_alike_texts(spark):
     assert len(set(classes.values())) == 60
 
 
+def test_edited_copies_lose_no_link_within_a_band(spark):
+    """Copies with up to eight edits of their own: few pairs are alike, though all share most words."""
+    base, rnd = prose(60, 150).split(), random.Random(3)
+    texts = []
+    for i in range(150):
+        at = {rnd.randrange(150) for _ in range(rnd.randrange(1, 9))}
+        texts.append(" ".join(f"e{i}x{k}" if k in at else w for k, w in enumerate(base)))
+    docs = table(spark, [(i, t, "s") for i, t in enumerate(texts)]).select("doc_id", "text")
+    classes = {r.doc_id: r["class"] for r in near_duplicate_classes(docs).collect()}
+    sets = [{tuple(x[i:i + 5]) for i in range(len(x) - 4)} for x in map(str.split, texts)]
+    alike = [(i, j) for i in range(150) for j in range(i) if len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j])]
+    keyed = docs.selectExpr("doc_id", "'' AS key", "text")
+    bands = {r.doc_id: set(r.bands) for r in band_table(keyed, document_frequency(docs.select("text"))).collect()}
+    lost = [(i, j) for i, j in alike if classes[i] != classes[j]]
+    assert len(alike) > 100 and len(lost) <= 0.01 * len(alike) and len(set(classes.values())) > 20
+    assert not any(bands[i] & bands[j] for i, j in lost)
+
+
 def test_components_of_a_chain(spark):
     links = spark.createDataFrame([(f"{i:03}", f"{i + 1:03}") for i in range(60) if i != 30], "a string, b string")
     found = {r.node: r.component for r in connected_components(links).collect()}
