@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from firecube.llm.byte_pairs import BytePairs, byte_pairs, default_vocabulary, read_model
-from firecube.llm.columns import stage
+from firecube.llm.columns import LARGE_ROWS, stage
 
 # Characters of the texts that are aligned together; a longer text is a block of its own.
 BLOCK_CHARS = 2_000_000
@@ -228,34 +228,31 @@ def alignment_statistics(docs: DataFrame, vocabulary: str | None = None, model:
                 "block": [first + number], "documents": [[dict(zip(names, r)) for r in rows]], "pair": [shared],
                 "n_docs": [n_docs.astype(np.int32)], "held": [held.astype(np.int32)], "times": [times.astype(np.int32)]}, BLOCK)
 
-    blocks = stage(docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(run, from_arrow_schema(BLOCK)), "aligned-blocks")
+    blocks = stage(docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(run, from_arrow_schema(BLOCK)), "aligned-blocks", **LARGE_ROWS)
     each = blocks.select("block", F.posexplode(F.arrays_zip("pair", "n_docs")).alias("place", "p")).select(
         "block", "place", "p.pair", "p.n_docs")
     counts = each.groupBy("pair").agg(F.sum("n_docs").alias("n"))
     highest = counts.groupBy(F.shiftright("pair", 32).alias("a")).agg(F.max("n").alias("highest"))
     rated = counts.withColumn("a", F.shiftright("pair", 32)).join(highest, "a").select("pair", "n", (F.col("n") == F.col("highest")).alias("best"))
-    # A block's pairs are bounded by its text, so their counts come back to it as one list.
-    answer = each.join(rated, "pair").groupBy("block").agg(F.sort_array(F.collect_list(F.struct("place", "n", "best"))).alias("answer"))
-    joined = blocks.join(answer, "block", "left").select("documents", "held", "times", "answer.n", "answer.best")
-
-    def sum_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(batch.num_rows):
-                documents, held, times, n, best = (c[row].values for c in batch.columns)
-                columns = {f.name: documents.field(i) for i, f in enumerate(documents.type)}
-                sizes = columns.pop("n_pairs").to_numpy()
-                if n is None:
-                    held = times = n = best = pa.array([], pa.int64())
-                held, times = held.to_numpy(), times.to_numpy().astype(np.int64)
-                n, best = n.to_numpy(zero_copy_only=False), best.to_numpy(zero_copy_only=False).astype(np.int64)
-                held = held.astype(np.int64)
-                columns |= {"n_links": _sums(times, sizes), "n_best": _sums(times * best[held], sizes),
-                            "count_sum": _sums(times * n[held], sizes)}
-                yield pa.RecordBatch.from_pydict(columns)
-
-    return joined.mapInArrow(sum_up, "doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, groups_sha256 string, "
-                                     "n_links bigint, n_best bigint, count_sum bigint").select(
-        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+    answers = each.join(rated, "pair").select(F.col("block").alias("_block"), "place", "n", "best")
+
+    def sum_up(answer: pa.Table, block: pa.Table) -> pa.Table:
+        """The statistics of a block's documents, from how usual each of its pairs is."""
+        documents = block["documents"].combine_chunks().flatten()
+        columns = {f.name: documents.field(i) for i, f in enumerate(documents.type)}
+        sizes = columns.pop("n_pairs").to_numpy()
+        held, times = (block[c].combine_chunks().flatten().to_numpy().astype(np.int64) for c in ("held", "times"))
+        n, best = np.zeros(len(answer), np.int64), np.zeros(len(answer), np.int64)
+        place = answer["place"].to_numpy()
+        n[place], best[place] = answer["n"].to_numpy(), answer["best"].to_numpy()
+        return pa.table(columns | {"n_links": _sums(times, sizes), "n_best": _sums(times * best[held], sizes),
+                                   "count_sum": _sums(times * n[held], sizes)})
+
+    # Blocks meet their answers one at a time, so a task holds a single block however many it gets.
+    summed = answers.groupBy("_block").cogroup(blocks.select("block", "documents", "held", "times").groupBy("block")).applyInArrow(
+        sum_up, "doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, groups_sha256 string, "
+                "n_links bigint, n_best bigint, count_sum bigint")
+    return summed.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
 
 
 def align_encoders(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,14 +16,19 @@ BLANKS = r"[\x20\x09-\x0D]+"
 _BLOCK = 256
 
 
-def stage(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once to the shared folder and read it back.
+# Rows of several MB: the writer looks at its memory after each of them, not after
+# a hundred, and a reader, which holds whole row groups, gets small ones.
+LARGE_ROWS = {"parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1, "parquet.page.size.row.check.max": 1}
+
+
+def stage(df: DataFrame, name: str, **options: int) -> DataFrame:
+    """Write ``df`` once to the shared folder, with ``options`` of the file format, and read it back.
 
     Later steps start from the written files, so a lost executor costs only
     the tasks that it was running.
     """
     path = new_work_dir(df.sparkSession, name)
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -6,11 +6,13 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from firecube.llm.alignment import aligned_tokens, alignment_statistics, default_pieces, pieces
 from firecube.llm.byte_pairs import byte_pairs, default_vocabulary, read_model
+from firecube.llm.columns import LARGE_ROWS, stage
 from firecube.llm.packing import balance, fill_windows, pack_documents
 from firecube.llm.spelling import letter_runs, spelling_forms
 
@@ -100,6 +102,21 @@ def test_alignment_equals_brute_force(docs):
     assert alignment_statistics(docs.limit(0)).count() == 0
 
 
+def test_alignment_never_gathers_pairs_of_many_blocks(spark, docs):
+    plan = alignment_statistics(docs)._jdf.queryExecution().executedPlan().toString()
+    assert "FlatMapCoGroupsInArrow" in plan and "collect_list" not in plan
+    empty = alignment_statistics(spark.createDataFrame([(1, None), (2, "")], "doc_id long, text string"))
+    assert sorted(map(tuple, empty.collect())) == [(i, 0, 0, 0, 0, 0, 0, "") for i in (1, 2)]
+
+
+def test_large_rows_are_stored_in_small_groups(spark):
+    # Ten rows of 8 MB: a reader holds a whole group of rows at once.
+    rows = spark.range(0, 10, 1, 1).select(F.transform(F.sequence(F.lit(1), F.lit(1_000_000)), lambda i: F.xxhash64(i, "id")).alias("x"))
+    path = stage(rows, "large-rows", **LARGE_ROWS).inputFiles()[0]
+    footer = pq.ParquetFile(path.removeprefix("file://")).metadata
+    assert max(footer.row_group(i).num_rows for i in range(footer.num_row_groups)) <= 3
+
+
 def test_every_token_is_packed_once(docs):
     encoder = byte_pairs(read_model(default_vocabulary()))
     ids = {key: np.append(encoder.encode(text or ""), 0).astype("<u4").tobytes() for key, text in docs.select("doc_id", "text").collect()}
