@@ -1,36 +1,38 @@
-"""SentencePiece encoding and decoding as joins.
-
-Every distinct word of the corpus becomes a lattice once: its substrings of
-bounded length are exploded and joined to the piece table, the matches are
-grouped by word, and a fold over the word's positions keeps the best path to
-each.  Frequent words, a table of fixed size, are then looked up where the
-texts are read; the rarer words of each text are joined to the word table.
-Texts are encoded whole, and decoding restores them exactly.
+"""SentencePiece encoding and decoding of whole texts.
+
+A word is a lattice of pieces, and the path with the best score wins.  Tasks
+search the lattices of many distinct words at once and keep the ids of words
+that they met before, so texts are encoded where they are read and nothing is
+shuffled.  Decoding restores the texts exactly.
 """
 
 from __future__ import annotations
 
 import os
 import re
-from array import array
 from collections.abc import Iterator
 from functools import cache
+from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
-from firecube.llm.columns import let, put_back, set_aside, stage
+from firecube.llm.columns import put_back, set_aside
+from firecube.llm.tokens import slices
 
 SPACE = "▁"
 # A word is a run of characters with the spaces before it; line feeds stand alone.
 WORD = r"\x20{0,16}[^\x20\n]{1,48}|\x20{1,16}|\n"
 # Characters of the longest piece that is tried.
 PIECE_CHARS = 16
-# Words in the table that every task holds, about 25 MB.
+# Encoded words that a task keeps at most, about 20 MB.
 FREQUENT = 1 << 17
+# Words whose lattices are searched at once.
+BLOCK = 1 << 13
 # Cost of a character that no piece covers, written as its bytes.
 BYTES_SCORE = -20.0
 
@@ -47,8 +49,8 @@ def default_model() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
-def piece_table(spark: SparkSession, model: str) -> DataFrame:
-    """(piece, id, score) of the ordinary pieces of a model.
+def scored_pieces(model: str) -> dict[str, tuple[int, float]]:
+    """Id and score of the ordinary pieces of a model.
 
     Scores are log-probabilities.  A model that stores merge ranks instead
     (whole numbers) gets those of Zipf's law for its ranks.
@@ -60,101 +62,127 @@ def piece_table(spark: SparkSession, model: str) -> DataFrame:
         from math import log
 
         scores = [-log(2.0 - s) for s in scores]
-    return spark.createDataFrame([(sp.id_to_piece(i), i, float(s)) for i, s in zip(ids, scores)], "piece string, id int, score double")
+    return {sp.id_to_piece(i): (i, float(s)) for i, s in zip(ids, scores)}
 
 
-def encode_words(words: DataFrame, model: str) -> DataFrame:
-    """(word, ids) for the distinct words of ``words`` (word), by the best path through the lattice.
+class Pieces(NamedTuple):
+    """The pieces as a tree of prefixes: ``steps`` (prefix and next character, sorted) lead to the prefixes ``to``.
 
-    The piece table is broadcast; its size is that of the model's vocabulary.
-    Matches stay in the partition of their word, so nothing is shuffled.
+    ``ids`` and ``scores`` are those of each prefix; one that is no piece has -1 and the cost of bytes.
     """
-    first_byte = _processor(model).piece_to_id("<0x00>")
+
+    steps: np.ndarray
+    to: np.ndarray
+    ids: np.ndarray
+    scores: np.ndarray
+    first_byte: int
+
+
+def piece_tree(pieces: dict[str, tuple[int, float]], first_byte: int) -> Pieces:
+    """The tree of all pieces up to the longest length that is tried."""
+    tried = {p: v for p, v in pieces.items() if 0 < len(p) <= PIECE_CHARS}
+    prefixes = {p: i for i, p in enumerate(dict.fromkeys(chain([""], (p[:k] for p in tried for k in range(1, len(p) + 1)))))}
+    # The last step is above all others, so every search ends at a step.
+    steps = np.array([*((prefixes[p[:-1]] << 21) + ord(p[-1]) for p in prefixes if p), 1 << 62], dtype=np.int64)
+    order = np.argsort(steps)
+    ids, scores = zip(*(tried.get(p, (-1, BYTES_SCORE)) for p in prefixes))
+    return Pieces(steps[order], order + 1, np.array(ids), np.array(scores), first_byte)
+
+
+def encode_words(words: list[str], pieces: Pieces) -> list[bytes]:
+    """The ids (32 bits each) of every word, by the best path through its lattice.
+
+    Of equal paths to a position, the one with the longest last piece wins.
+    """
+    joined = "".join(w + "\n" for w in words)
+    chars = np.frombuffer(joined.encode("utf-32-le"), dtype=np.uint32).astype(np.int64)
+    lengths = np.fromiter(map(len, words), np.int64, len(words))
+    ends = np.cumsum(lengths + 1) - 1
+    starts = ends - lengths
+    inside = np.ones(len(chars), dtype=bool)
+    inside[ends] = False
     # A text may hold the mark that pieces use for spaces.  No piece has the
     # noncharacter that stands in for it here, so it is written as bytes.
-    chars = F.translate("word", f" {SPACE}", f"{SPACE}\uffff")
-    # Shuffled once here, by word; the grouping below finds each word in place.
-    starts = words.select("word").repartition("word").select("word", F.posexplode(F.transform(
-        F.sequence(F.lit(1), F.length("word")), lambda i: F.substring(chars, i, F.lit(PIECE_CHARS)))).alias("start", "rest"))
-    lengths = F.sequence(F.lit(1), F.length("rest"))
-    parts = starts.select("word", "start", F.posexplode(F.transform(
-        lengths, lambda k: F.substring("rest", F.lit(1), k))).alias("more", "piece"))
-    table = F.broadcast(piece_table(words.sparkSession, model))
-    matched = parts.join(table, "piece", "left").where("id is not null or more = 0")
-    edge = F.struct((F.col("start") + F.col("more") + 1).alias("end"), "start", F.coalesce("score", F.lit(BYTES_SCORE)).alias("score"),
-                    F.coalesce("id", -1 - F.col("start")).alias("id"))
-    edges = matched.groupBy("word").agg(F.sort_array(F.collect_list(edge)).alias("edges"))
-    # The state holds the best path to every position so far; edges arrive by
-    # their end, so a path is complete when an edge starts from it.
-    start = F.array(F.struct(F.lit(0.0).alias("score"), F.array().cast("array<int>").alias("ids")))
-
-    def extend(best: Column, e: Column) -> Column:
-        old = F.get(best, e["end"])
-
-        def step(came: Column) -> Column:
-            score = came["score"] + e["score"]
-            path = F.array(F.struct(score.alias("score"), F.concat(came["ids"], F.array(e["id"])).alias("ids")))
-            return (F.when(old.isNull(), F.concat(best, path))
-                    .when(score > old["score"], F.concat(F.slice(best, F.lit(1), e["end"]), path)).otherwise(best))
-
-        return let(F.get(best, e["start"]), step)
-
-    paths = edges.select("word", F.aggregate("edges", start, extend, lambda best: F.get(best, F.size(best) - 1)["ids"]).alias("ids"))
-
-    def as_bytes(i: Column) -> Column:
-        hexed = F.hex(F.encode(F.substring("word", -i, F.lit(1)), "utf-8"))
-        return F.transform(F.sequence(F.lit(1), F.length(hexed), F.lit(2)),
-                           lambda k: F.conv(F.substring(hexed, k, F.lit(2)), 16, 10).cast("int") + first_byte)
-
-    written = F.flatten(F.transform("ids", lambda i: F.when(i < 0, as_bytes(i)).otherwise(F.array(i))))
-    return paths.select("word", F.when(F.exists("ids", lambda i: i < 0), written).otherwise(F.col("ids")).alias("ids"))
+    sought = np.where(chars == ord(" "), ord(SPACE), np.where(chars == ord(SPACE), 0xFFFF, chars))
+
+    # Edges of the lattices: the pieces that begin at each character, or the character itself.
+    at = np.flatnonzero(inside)
+    left = np.repeat(ends, lengths) - at
+    prefix, edges = np.zeros(len(at), dtype=np.int64), []
+    for size in range(1, PIECE_CHARS + 1):
+        step = (prefix << 21) + sought[at + size - 1]
+        place = np.searchsorted(pieces.steps, step)
+        prefix = np.where(pieces.steps[place] == step, pieces.to[place], 0)
+        kept = np.flatnonzero(pieces.ids[prefix] >= 0) if size > 1 else slice(None)
+        edges.append((at[kept], at[kept] + size, prefix[kept]))
+        more = np.flatnonzero((prefix > 0) & (left > size))
+        at, left, prefix = at[more], left[more], prefix[more]
+    begin, end, prefix = (np.concatenate(column) for column in zip(*edges))
+    # Edges into a position follow all those into earlier positions of the word.
+    depth = end - np.repeat(starts, lengths + 1)[end]
+    order = np.argsort((depth * len(chars) + end) * (PIECE_CHARS + 1) + begin - end + PIECE_CHARS)
+    begin, end, depth, prefix = begin[order], end[order], depth[order], prefix[order]
+    ids, scores = pieces.ids[prefix], pieces.scores[prefix]
+    best, last = np.zeros(len(chars)), np.zeros(len(chars), dtype=np.int64)
+    bounds = np.searchsorted(depth, np.arange(1, lengths.max(initial=0) + 2))
+    for low, high in zip(bounds[:-1], bounds[1:]):
+        score, to = best[begin[low:high]] + scores[low:high], end[low:high]
+        groups = np.flatnonzero(np.diff(to, prepend=-1))
+        top = np.maximum.reduceat(score, groups)
+        winners = np.flatnonzero(score == np.repeat(top, np.diff(groups, append=high - low)))
+        winners = winners[np.diff(to[winners], prepend=-1) > 0]
+        best[to[winners]], last[to[winners]] = top, winners + low
+
+    # Back from the end of each word; ids are put where their piece begins.
+    path, to = [], ends[lengths > 0]
+    first = starts[lengths > 0]
+    while len(to):
+        path.append(last[to])
+        to = begin[path[-1]]
+        to, first = to[to > first], first[to > first]
+    path = np.concatenate(path) if path else np.empty(0, np.int64)
+    data = np.frombuffer(joined.encode(), dtype=np.uint8)
+    offsets = np.flatnonzero((data & 0xC0) != 0x80)
+    found = np.full(len(data), -1, dtype=np.int32)
+    found[offsets[begin[path]]] = ids[path]
+    as_bytes = np.zeros(len(chars), dtype=bool)
+    as_bytes[begin[path][ids[path] < 0]] = True
+    spelled = np.repeat(as_bytes, np.diff(offsets, append=len(data)))
+    found[spelled] = data[spelled].astype(np.int32) + pieces.first_byte
+    edge = np.concatenate([[0], np.cumsum(found >= 0)[offsets[ends]]]) * 4 if len(words) else [0]
+    packed = found[found >= 0].tobytes()
+    return [packed[a:b] for a, b in zip(edge[:-1], edge[1:])]
 
 
 def encode_texts(docs: DataFrame, model: str | None = None, frequent: int = FREQUENT) -> DataFrame:
     """``docs`` with ``ids``, the piece ids of each whole ``text``.
 
     A space is put before the first word, as the model expects.  NULL and
-    empty texts have no ids.  Repeated rows are encoded alike.
+    empty texts have no ids.  Repeated rows are encoded alike.  Each task
+    keeps the ids of the first ``frequent`` words that it meets.
     """
     model = model or default_model()
-    text = F.coalesce("text", F.lit(""))
-    body = F.when(text == "", text).otherwise(F.concat(F.lit(" "), text))
-    found = F.regexp_extract_all(body, F.lit(WORD), F.lit(0))
-    counts = stage(docs.select(F.explode(found).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n")), "words")
-    table = stage(encode_words(counts, model), "word-ids")
-    top = counts.orderBy(F.desc("n"), "word").limit(frequent).select("word")
-    known = docs.sparkSession.sparkContext.broadcast(
-        {r["word"]: array("i", r["ids"]).tobytes() for r in table.join(top, "word").toLocalIterator()})
-
-    def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        split, common = re.compile(WORD), known.value
-        for batch in batches:
-            keys, words = [], []
-            for key, value in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                missing = {w for w in split.findall(" " + value) if w not in common} if value else ()
-                keys += [key] * len(missing)
-                words += missing
-            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.binary()), pa.array(words, pa.string())], ["_key", "word"])
-
+    tree = docs.sparkSession.sparkContext.broadcast(
+        tuple(piece_tree(scored_pieces(model), _processor(model).piece_to_id("<0x00>"))))
     columns = docs.columns
+    text = columns.index("text")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        split, common = re.compile(WORD), known.value
-        for batch in batches:
-            for at in range(0, batch.num_rows, 200):
-                rows = batch.slice(at, 200)
-                ids = []
-                for value, extra in zip(rows.column("text").to_pylist(), rows.column("_own").to_pylist()):
-                    own = {x["word"]: array("i", x["ids"]).tobytes() for x in extra or ()}
-                    found = b"".join([common.get(w) or own[w] for w in split.findall(" " + value)]) if value else b""
-                    ids.append(np.frombuffer(found, dtype=np.int32))
-                yield pa.RecordBatch.from_arrays(
-                    [*(rows.column(c) for c in columns), pa.array(ids, pa.list_(pa.int32()))], [*columns, "ids"])
-
-    own = (docs.select(F.unhex(F.md5(text)).alias("_key"), text.alias("text")).mapInArrow(rare, "_key binary, word string")
-           .join(table, "word").groupBy("_key").agg(F.collect_set(F.struct("word", "ids")).alias("_own")))
-    schema = StructType([*docs.schema, StructField("ids", ArrayType(IntegerType()))])
-    return docs.withColumn("_key", F.unhex(F.md5(text))).join(own, "_key", "left").drop("_key").mapInArrow(encode, schema)
+        split, pieces, known = re.compile(WORD), Pieces(*tree.value), {}
+        for rows in (part for batch in batches for part in slices(batch, text)):
+            texts = [split.findall(" " + value) if value else [] for value in rows.column(text).to_pylist()]
+            room = max(0, frequent - len(known))
+            new = list(set(chain.from_iterable(texts)).difference(known))
+            for i in range(0, len(new), BLOCK):
+                known.update(zip(new[i:i + BLOCK], encode_words(new[i:i + BLOCK], pieces)))
+            found = [b"".join(map(known.__getitem__, words)) for words in texts]
+            for word in new[room:]:
+                del known[word]
+            ends = np.cumsum([0, *(len(x) // 4 for x in found)], dtype=np.int32)
+            values = pa.array(np.frombuffer(b"".join(found), dtype=np.int32))
+            yield pa.RecordBatch.from_arrays([*rows.columns, pa.ListArray.from_arrays(pa.array(ends), values)], [*columns, "ids"])
+
+    return docs.mapInArrow(encode, StructType([*docs.schema, StructField("ids", ArrayType(IntegerType()))]))
 
 
 def decode_ids(encoded: DataFrame, model: str | None = None) -> DataFrame:

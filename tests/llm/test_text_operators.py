@@ -15,7 +15,7 @@ from firecube.llm.fingerprints import build_lexicon, fingerprint, likeness
 from firecube.llm.mixing import draw_mixture, mix_sources, plan_mixture, split_quotas
 from firecube.llm.near_duplicates import band_table, document_frequency, drop_near_duplicates, near_duplicate_classes
 from firecube.llm.page_text import BREAK, extract_text, split_page
-from firecube.llm.piece_lattice import decode_ids, encode_rows, encode_texts
+from firecube.llm.piece_lattice import BYTES_SCORE, decode_ids, encode_rows, encode_texts, encode_words, piece_tree
 from firecube.llm.quality_model import score_documents
 from firecube.llm.quality_rules import BASE, drop_low_quality, score_rules
 from firecube.llm.secrets import mask_live_secrets, scan_secrets
@@ -175,6 +175,29 @@ def test_templates_round_trip_control_strings(spark):
     assert read_turns(format_conversations(turns).first().formatted) == [("", ""), ("user", "a"), ("assistant", "b")]
 
 
+def test_piece_paths_equal_brute_force_and_move_no_rows(spark, odd):
+    rnd = random.Random(8)
+    pieces = {"".join(rnd.choice("ab▁é") for _ in range(rnd.randrange(1, 5))): (300 + i, -float(rnd.randrange(1, 9))) for i in range(60)}
+    pieces.pop("é", None)
+    words = ["", "é", "▁", *("".join(rnd.choice("ab é🎉▁") for _ in range(rnd.randrange(1, 12))) for _ in range(300))]
+
+    def path(word: str) -> list[int]:
+        marked, best = word.replace("▁", "\uffff").replace(" ", "▁"), [(0.0, [])]
+        for end in range(1, len(word) + 1):
+            ways = []
+            for start in range(end):
+                i, score = pieces.get(marked[start:end], (None, BYTES_SCORE))
+                if i is not None or end == start + 1:
+                    ids = [i] if i is not None else list(word[start].encode())
+                    ways.append((best[start][0] + score, best[start][1] + ids))
+            best.append(max(ways, key=lambda way: way[0]))
+        return best[-1][1]
+
+    found = encode_words(words, piece_tree(pieces, first_byte=0))
+    assert [memoryview(ids).cast("i").tolist() for ids in found] == [path(w) for w in words]
+    assert "Exchange" not in encode_texts(odd)._jdf.queryExecution().executedPlan().toString()
+
+
 def test_mixture_meets_its_targets(spark):
     docs = table(spark, [(i, prose(i, 20 + i % 50), f"s{i % 3}") for i in range(300)] + [(999, prose(5), None), (1000, None, "s0")])
     rows = plan_mixture(docs).collect()
