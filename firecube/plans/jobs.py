@@ -157,9 +157,10 @@ def fire_forecast_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
     wh = warehouse_for(spark, source_dir)
     location = new_work_dir(spark, "fire-forecast")
-    trends.next_year_forecast(wh).write.parquet(location)
+    by_month = trends.fires_by_month(wh)
+    trends.next_year_forecast(wh, by_month).write.parquet(location)
     publish(spark, "fire_forecast_next_year", location)
-    return trends.fire_forecast(wh)
+    return trends.fire_forecast(wh, by_month)
 
 
 def olap_query_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,8 +1,10 @@
 """Analyses over the years: long-term change, the effect of fires on the air, and a forecast of fires.
 
-Each function takes a ``Warehouse`` and returns a lazy DataFrame.  Facts are
+Each function takes a ``Warehouse`` and returns a DataFrame.  Facts are
 reduced to one row per place and month (or day) before they meet anything
 else, so a municipality with very many fires costs no task more than others.
+Monthly counts that a result reads several times are written once, so each
+fact meets its dimensions once.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ from pyspark.sql import functions as F
 
 from firecube.operators.joins import star_join
 from firecube.plans.warehouse import Warehouse
+from firecube.session import written
 
 # Slopes below this size are rounding noise of a constant series.
 SLOPE_EPS = 1e-9
@@ -85,12 +88,16 @@ def fire_air_quality_impact(wh: Warehouse) -> DataFrame:
         F.count_if("exposed").alias("n_com_focos"), F.count_if(~F.col("exposed")).alias("n_sem_focos"), *means)
 
 
+def fires_by_month(wh: Warehouse) -> DataFrame:
+    """(id_municipio, m, n): fires per municipality and month, written once; those without a readable code count under NULL."""
+    fires = star_join(wh.fct_queimada.select("id_data", "id_local"), [
+        (wh.dim_data, "id_data", ["ano", "mes"]), (wh.dim_local_queimada, "id_local", ["id_municipio"])])
+    return written(fires.groupBy("id_municipio", month_number().alias("m")).agg(F.count(F.lit(1)).alias("n")), "monthly-fires")
+
+
 def monthly_fires(wh: Warehouse) -> DataFrame:
     """(id_municipio, m, n): fires per municipality and month; fires without a readable code are left out."""
-    fires = star_join(wh.fct_queimada.select("id_data", "id_local"), [
-        (wh.dim_data, "id_data", ["ano", "mes"]),
-        (wh.dim_local_queimada.where("id_municipio is not null"), "id_local", ["id_municipio"])])
-    return fires.groupBy("id_municipio", month_number().alias("m")).agg(F.count(F.lit(1)).alias("n"))
+    return fires_by_month(wh).where("id_municipio is not null")
 
 
 def forecast_year(counts: DataFrame, start: DataFrame) -> DataFrame:
@@ -110,24 +117,31 @@ def forecast_year(counts: DataFrame, start: DataFrame) -> DataFrame:
             .select("id_municipio", "m", F.coalesce(F.col("total") * F.col("_share"), F.lit(0.0)).alias("previsao")))
 
 
-def fire_forecast(wh: Warehouse) -> DataFrame:
-    """Forecast and true number of fires per municipality for the latest twelve months."""
-    counts = monthly_fires(wh)
-    forecast = forecast_year(counts, _latest_month(wh, -11))
+def fire_forecast(wh: Warehouse, by_month: DataFrame | None = None) -> DataFrame:
+    """Forecast and true number of fires per municipality for the latest twelve months.
+
+    ``by_month`` is the result of :func:`fires_by_month`, if it is at hand.
+    """
+    by_month = fires_by_month(wh) if by_month is None else by_month
+    counts = by_month.where("id_municipio is not null")
+    forecast = forecast_year(counts, _latest_month(by_month, -11))
     return forecast.join(counts, ["id_municipio", "m"], "left").select(
         "id_municipio", *_year_and_month(), F.coalesce("n", F.lit(0)).alias("count_focus"), "previsao")
 
 
-def next_year_forecast(wh: Warehouse) -> DataFrame:
-    """Forecast number of fires per municipality for the twelve months after the latest data."""
-    return forecast_year(monthly_fires(wh), _latest_month(wh, 1)).select("id_municipio", *_year_and_month(), "previsao")
+def next_year_forecast(wh: Warehouse, by_month: DataFrame | None = None) -> DataFrame:
+    """Forecast number of fires per municipality for the twelve months after the latest data.
+
+    ``by_month`` is the result of :func:`fires_by_month`, if it is at hand.
+    """
+    by_month = fires_by_month(wh) if by_month is None else by_month
+    counts = by_month.where("id_municipio is not null")
+    return forecast_year(counts, _latest_month(by_month, 1)).select("id_municipio", *_year_and_month(), "previsao")
 
 
-def _latest_month(wh: Warehouse, shift: int) -> DataFrame:
+def _latest_month(by_month: DataFrame, shift: int) -> DataFrame:
     """The month number of the latest fire, moved by ``shift`` months."""
-    fires = star_join(wh.fct_queimada.select("id_data", "id_local"),
-                      [(wh.dim_data, "id_data", ["ano", "mes"]), (wh.dim_local_queimada, "id_local", [])])
-    return fires.agg((F.max(month_number()) + shift).alias("m"))
+    return by_month.agg((F.max("m") + shift).alias("m"))
 
 
 def _year_and_month() -> list[Column]:

@@ -32,3 +32,12 @@ def test_forecast_reads_earlier_months_only(spark):
     assert got[0][2022, 8][1] == pytest.approx(1.0) and got[0][2022, 3][1] == 0
     ahead = {(r.ano, r.mes) for r in trends.next_year_forecast(wh).collect()}
     assert min(ahead) == (2022, 9) and max(ahead) == (2023, 8)
+
+
+@pytest.mark.parametrize("query, reads", [
+    # Monthly counts are written once, so the plan that reads them several times holds no fact.
+    (trends.fire_forecast, 0),
+])
+def test_fires_meet_their_dimensions_once(spark, sf0001, query, reads):
+    plan = query(warehouse_for(spark, sf0001))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count(".fct_queimada_") == reads
