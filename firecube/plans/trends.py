@@ -44,7 +44,7 @@ def long_term_trends(wh: Warehouse) -> DataFrame:
     fires = star_join(wh.fct_queimada.select("id_data", "id_local"), [
         (wh.dim_data, "id_data", ["ano", "mes"]),
         (wh.dim_local_queimada.where("regiao_uf is not null"), "id_local", ["regiao_uf"])])
-    counts = fires.groupBy("regiao_uf", month_number().alias("m")).agg(F.count(F.lit(1)).alias("n"))
+    counts = written(fires.groupBy("regiao_uf", month_number().alias("m")).agg(F.count(F.lit(1)).alias("n")), "region-months")
     months = _with_months(counts.select("regiao_uf").distinct(), counts.agg(F.min("m")), counts.agg(F.max("m")))
     fire_years = months.join(counts, ["regiao_uf", "m"], "left").select(
         "regiao_uf", (F.col("m") % 12 + 1).alias("mes"), F.floor(F.col("m") / 12).cast("int").alias("ano"),
