@@ -74,8 +74,10 @@ def fire_air_quality_impact(wh: Warehouse) -> DataFrame:
     daily = fires.groupBy(F.col("id_local_clima").alias("id_local"), day.alias("dia")).agg(
         F.min("date_time_iso").alias("first"), F.max("date_time_iso").alias("last"))
     none = F.lit(None).cast("timestamp_ntz")
-    near = (daily.select("id_local", "dia", "first", none.alias("before"))
-            .unionByName(daily.select("id_local", F.date_add("dia", 1).alias("dia"), none.alias("first"), F.col("last").alias("before")))
+    # Each day of fires counts for itself and for the day after it.
+    near = (daily.select("id_local", F.inline(F.array(
+                F.struct("dia", "first", none.alias("before")),
+                F.struct(F.date_add("dia", 1).alias("dia"), none.alias("first"), F.col("last").alias("before")))))
             .groupBy("id_local", "dia").agg(F.max("first").alias("first"), F.max("before").alias("before")))
     readings = star_join(wh.fct_clima.select("id_data", "id_local", *POLLUTANTS.values()), [
         (wh.dim_data, "id_data", ["date_time_iso", "mes"]), (wh.dim_local_clima, "id_local", [])])

@@ -38,6 +38,7 @@ def test_forecast_reads_earlier_months_only(spark):
     # Monthly counts are written once, so the plan that reads them several times holds no fact.
     (trends.fire_forecast, 0),
     (trends.long_term_trends, 0),
+    (trends.fire_air_quality_impact, 1),
 ])
 def test_fires_meet_their_dimensions_once(spark, sf0001, query, reads):
     plan = query(warehouse_for(spark, sf0001))._jdf.queryExecution().optimizedPlan().toString()
