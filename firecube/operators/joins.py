@@ -53,9 +53,18 @@ def unique_lookup(lookup: DataFrame, key: Sequence[str], values: Sequence[str])
 NULL_KEY_SPREAD = 1024
 
 
+def null_spread(key: Sequence[str], by: Sequence[str]) -> Column:
+    """0 for rows with a whole ``key``; for others a bucket from 1 on, chosen by the columns ``by``."""
+    any_null = F.lit(False)
+    for c in key:
+        any_null = any_null | F.col(c).isNull()
+    bucket = F.lit(1) + F.pmod(F.xxhash64(*[F.col(c) for c in by]), F.lit(NULL_KEY_SPREAD))
+    return F.when(any_null, bucket).otherwise(F.lit(0)).cast("int")
+
+
 def key_lookup(df: DataFrame, dim: DataFrame, on: Mapping[str, str | Column], key: str,
                alias: str | None = None, null_safe: bool = False,
-               known_small: bool = False) -> DataFrame:
+               known_small: bool = False, spread: str | None = None) -> DataFrame:
     """Swap natural keys for the dimension's surrogate key (left join).
 
     ``on`` maps dimension columns to expressions over ``df``.  With plain
@@ -63,6 +72,8 @@ def key_lookup(df: DataFrame, dim: DataFrame, on: Mapping[str, str | Column], ke
     matches NULL to NULL instead.  ``known_small`` broadcasts a dimension of
     fixed size; otherwise Spark decides by size.  In a shuffle join, rows with a NULL
     key part carry a spreading salt, so they do not pile up in one task.
+    ``spread`` names a column of ``df`` that holds such a salt already (see
+    ``null_spread``), so rows laid out by it and the key are not shuffled again.
     """
     out_name = alias or key
     plain = not null_safe and all(isinstance(e, str) for e in on.values())
@@ -73,16 +84,12 @@ def key_lookup(df: DataFrame, dim: DataFrame, on: Mapping[str, str | Column], ke
             # Join by name, so the output keeps the left columns.
             out = df.join(F.broadcast(right), cols, "left")
             return out.select(*df.columns, F.col(f"_lk_key_{out_name}").alias(out_name))
-        any_null = F.lit(False)
-        for c in cols:
-            any_null = any_null | F.col(c).isNull()
-        salt = F.when(any_null, F.lit(1) + F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]),
-                                                   F.lit(NULL_KEY_SPREAD))).otherwise(F.lit(0))
-        left = df.withColumn("_lk_salt", salt.cast("int"))
+        salt = spread or "_lk_salt"
+        left = df if spread else df.withColumn(salt, null_spread(cols, df.columns))
         # The dimension side's salt is 0 for every row, written as an
         # expression over a column so that it stays a join key.
-        right = right.withColumn("_lk_salt", (F.col(f"_lk_key_{out_name}") * F.lit(0)).cast("int"))
-        out = left.join(right, ["_lk_salt", *cols], "left")
+        right = right.withColumn(salt, (F.col(f"_lk_key_{out_name}") * F.lit(0)).cast("int"))
+        out = left.join(right, [salt, *cols], "left")
         return out.select(*df.columns, F.col(f"_lk_key_{out_name}").alias(out_name))
     tmp = {d: f"_lk_{i}" for i, d in enumerate(on)}
     left = df

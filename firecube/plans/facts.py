@@ -3,19 +3,22 @@
 Lookups are left joins with plain equality, so a NULL natural key part gives
 a NULL surrogate key.  Rows sharing a key triple (NULL equal to NULL)
 collapse to the first by the measures in schema order, ascending, NULLs
-last -- an aggregate that combines map-side, so a hot key never lands in one
-task whole.  The fire location dimension is nearly as large as its fact and
-is joined by shuffle, never broadcast; the date dimension is broadcast only
-when its row count is under the lookup limit.
+last.  They collapse by timestamp and place, before the lookups: one shuffle by
+timestamp serves this and the lookup of the date, and the keys need none of
+their own.  The fire location dimension is nearly as large as its fact; Spark
+decides by size which dimensions it broadcasts.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firecube.operators.dedupe import dedupe_by_key
-from firecube.operators.joins import key_lookup
+from firecube.operators.joins import key_lookup, null_spread
 from firecube.plans.schemas import (
     FCT_CLIMA,
     FCT_QUEIMADA,
@@ -28,41 +31,63 @@ from firecube.plans.schemas import (
 FACT_KEYS = ["id_data", "id_local", "id_horario"]
 
 
-def keyed_fires(fires: DataFrame, dates: DataFrame, points: DataFrame, minutes: DataFrame, keep_natural: bool = False) -> DataFrame:
-    """Cleaned detections with their three surrogate keys, before deduplication."""
-    rows = fires.select("data_hora", *FIRE_POINT, *FIRE_MEASURES)
-    rows = key_lookup(rows, dates, {"date_time_iso": "data_hora"}, "id_data")
-    rows = key_lookup(rows, points, {c: c for c in FIRE_POINT}, "id_local")
+SPREAD = "_spread"
+
+
+def first_per_time_and_place(rows: DataFrame, place: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """The first row by ``measures`` of each timestamp and place, laid out for the lookup of the timestamp.
+
+    A place with a NULL part has no key, so all such places count as one.
+    Rows without a timestamp are spread by their place, in column ``SPREAD``.
+    """
+    whole = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in place])
+    rows = rows.select("data_hora", *[F.when(whole, F.col(c)).alias(c) for c in place], *measures)
+    dealt = rows.withColumn(SPREAD, null_spread(["data_hora"], place)).repartition(SPREAD, "data_hora")
+    return dedupe_by_key(dealt, [SPREAD, "data_hora", *place], measures)
+
+
+def _date_keys(rows: DataFrame, dates: DataFrame) -> DataFrame:
+    return key_lookup(rows, dates, {"date_time_iso": "data_hora"}, "id_data", spread=SPREAD if SPREAD in rows.columns else None)
+
+
+def keyed_fires(fires: DataFrame, dates: DataFrame, points: DataFrame, minutes: DataFrame) -> DataFrame:
+    """Detections with their three surrogate keys."""
+    rows = _date_keys(fires, dates)
     rows = key_lookup(
         rows, minutes,
         {"hora": F.hour("data_hora"), "minuto": F.minute("data_hora")},
         "id_horario", known_small=True,
     )
-    natural = ["data_hora", *FIRE_POINT] if keep_natural else []
-    return rows.select(*natural, *FACT_KEYS, *FIRE_MEASURES)
+    rows = rows.select("id_data", "id_horario", *FIRE_POINT, *FIRE_MEASURES)
+    rows = key_lookup(rows, points, {c: c for c in FIRE_POINT}, "id_local")
+    return rows.select(*FACT_KEYS, *FIRE_MEASURES)
 
 
 def fact_fire(fires: DataFrame, dates: DataFrame, points: DataFrame, minutes: DataFrame) -> DataFrame:
-    """Fire fact: one row per (date, point, minute) key triple, four measures."""
-    keyed = keyed_fires(fires, dates, points, minutes)
-    out = dedupe_by_key(keyed, FACT_KEYS, FIRE_MEASURES)
-    return out.select(*FCT_QUEIMADA.fieldNames())
+    """Fire fact: one row per (date, point, minute) key triple, four measures.
+
+    The dimensions must hold every timestamp and point of the detections.
+    """
+    first = first_per_time_and_place(fires, FIRE_POINT, FIRE_MEASURES)
+    return keyed_fires(first, dates, points, minutes).select(*FCT_QUEIMADA.fieldNames())
 
 
 def keyed_weather(weather: DataFrame, dates: DataFrame, places: DataFrame, hours: DataFrame) -> DataFrame:
-    """Cleaned readings with their three surrogate keys, before deduplication."""
-    rows = weather.select(
-        "data_hora", *WEATHER_PLACE,
-        *[F.col(m).cast("double").alias(m) for m in WEATHER_MEASURES],
-    )
-    rows = key_lookup(rows, dates, {"date_time_iso": "data_hora"}, "id_data")
-    rows = key_lookup(rows, places, {c: c for c in WEATHER_PLACE}, "id_local")
+    """Readings with their three surrogate keys."""
+    rows = _date_keys(weather, dates)
     rows = key_lookup(rows, hours, {"hora": F.hour("data_hora")}, "id_horario", known_small=True)
+    rows = key_lookup(rows, places, {c: c for c in WEATHER_PLACE}, "id_local")
     return rows.select(*FACT_KEYS, *WEATHER_MEASURES)
 
 
 def fact_weather(weather: DataFrame, dates: DataFrame, places: DataFrame, hours: DataFrame) -> DataFrame:
-    """Weather fact: one row per (date, place, hour) key triple, ten measures."""
-    keyed = keyed_weather(weather, dates, places, hours)
-    out = dedupe_by_key(keyed, FACT_KEYS, WEATHER_MEASURES)
-    return out.select(*FCT_CLIMA.fieldNames())
+    """Weather fact: one row per (date, place, hour) key triple, ten measures.
+
+    The dimensions must hold every timestamp and place of the readings.
+    """
+    typed = weather.select(
+        "data_hora", *WEATHER_PLACE,
+        *[F.col(m).cast("double").alias(m) for m in WEATHER_MEASURES],
+    )
+    first = first_per_time_and_place(typed, WEATHER_PLACE, WEATHER_MEASURES)
+    return keyed_weather(first, dates, places, hours).select(*FCT_CLIMA.fieldNames())

@@ -43,3 +43,18 @@ def test_dense_keys_window_only_over_partition_counts(spark, sf001):
     windows = [line for line in _plan(keyed).splitlines() if "Window" in line]
     assert windows and all("_part" in line for line in windows)
     assert keyed.agg(F.max("k")).first()[0] == keyed.count() - 1
+
+
+def test_facts_shuffle_their_rows_once_per_large_lookup(spark, sf0001):
+    from firecube.plans.facts import fact_fire, fact_weather
+
+    wh = warehouse_for(spark, sf0001)
+    size = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        # By timestamp and by place, on the side of the rows and on that of the dimension.
+        for build, clean, places, times in ((fact_fire, jobs.clean_fires_job, wh.dim_local_queimada, wh.dim_horario_queimada),
+                                            (fact_weather, jobs.clean_weather_job, wh.dim_local_clima, wh.dim_horario_clima)):
+            assert _plan(build(clean(spark, sf0001), wh.dim_data, places, times)).count("Exchange hashpartitioning") == 4
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", size)

@@ -58,6 +58,19 @@ def test_build_on_literal_rows(spark):
     assert readings == {(1, 0, 12): 20.0, (1, 1, 12): 20.0, (1, 2, 12): 20.0, (0, 0, 12): 21.0}
 
 
+def test_facts_without_time_or_place_collapse_to_one_row_per_key_triple(spark):
+    t = at(2023, 1, 1, 12, 0)
+    fires = [fire(t, lat=None, rain=3.0), fire(t, uf=None, rain=2.0), fire(None, lat=None, rain=5.0),
+             fire(None, uf=None, rain=4.0), fire(None, rain=7.0), fire(None, rain=6.0)]
+    weather = [reading(t, code="x", temp=22.0), reading(t, code="x", uf="BQ", temp=21.0),
+               reading(None, temp=24.0), reading(None, temp=23.0)]
+    wh = build_warehouse(spark, raw_sources(spark, fires, weather))
+    found = sorted((r.id_data is None, r.id_local is None, r.precipitacao) for r in wh.fct_queimada.collect())
+    assert found == [(False, True, 2.0), (True, False, 6.0), (True, True, 4.0)]
+    found = sorted((r.id_data is None, r.id_local is None, r.temperatura) for r in wh.fct_clima.collect())
+    assert found == [(False, True, 21.0), (True, False, 23.0)]
+
+
 def test_rebuild_gives_identical_tables(spark):
     t1 = at(2023, 3, 20, 5, 7)
     fires = [fire(t1, lat=-10.0 - i / 10, code=str(1100015 + i % 3)) for i in range(40)]
