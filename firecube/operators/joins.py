@@ -89,7 +89,8 @@ def key_lookup(df: DataFrame, dim: DataFrame, on: Mapping[str, str | Column], ke
         # The dimension side's salt is 0 for every row, written as an
         # expression over a column so that it stays a join key.
         right = right.withColumn(salt, (F.col(f"_lk_key_{out_name}") * F.lit(0)).cast("int"))
-        out = left.join(right, [salt, *cols], "left")
+        # The salt comes last: Spark sorts fastest by a first key with many values.
+        out = left.join(right, [*cols, salt], "left")
         return out.select(*df.columns, F.col(f"_lk_key_{out_name}").alias(out_name))
     tmp = {d: f"_lk_{i}" for i, d in enumerate(on)}
     left = df

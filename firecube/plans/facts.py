@@ -42,8 +42,8 @@ def first_per_time_and_place(rows: DataFrame, place: Sequence[str], measures: Se
     """
     whole = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in place])
     rows = rows.select("data_hora", *[F.when(whole, F.col(c)).alias(c) for c in place], *measures)
-    dealt = rows.withColumn(SPREAD, null_spread(["data_hora"], place)).repartition(SPREAD, "data_hora")
-    return dedupe_by_key(dealt, [SPREAD, "data_hora", *place], measures)
+    dealt = rows.withColumn(SPREAD, null_spread(["data_hora"], place)).repartition("data_hora", SPREAD)
+    return dedupe_by_key(dealt, ["data_hora", SPREAD, *place], measures)
 
 
 def _date_keys(rows: DataFrame, dates: DataFrame) -> DataFrame:
@@ -59,7 +59,8 @@ def keyed_fires(fires: DataFrame, dates: DataFrame, points: DataFrame, minutes:
         "id_horario", known_small=True,
     )
     rows = rows.select("id_data", "id_horario", *FIRE_POINT, *FIRE_MEASURES)
-    rows = key_lookup(rows, points, {c: c for c in FIRE_POINT}, "id_local")
+    # Coordinates first, since they differ most and rows are sorted by the first key.
+    rows = key_lookup(rows, points, {c: c for c in reversed(FIRE_POINT)}, "id_local")
     return rows.select(*FACT_KEYS, *FIRE_MEASURES)
 
 
