@@ -3,10 +3,11 @@
 Lookups are left joins with plain equality, so a NULL natural key part gives
 a NULL surrogate key.  Rows sharing a key triple (NULL equal to NULL)
 collapse to the first by the measures in schema order, ascending, NULLs
-last.  They collapse by timestamp and place, before the lookups: one shuffle by
-timestamp serves this and the lookup of the date, and the keys need none of
-their own.  The fire location dimension is nearly as large as its fact; Spark
-decides by size which dimensions it broadcasts.
+last.  They collapse by timestamp and place, before the lookup of the date: one
+shuffle by timestamp serves both, and the keys need none of their own.  Fires
+find the key of their place first, so that shuffle moves one number in place of
+a point's five columns.  The fire location dimension is nearly as large as its
+fact; Spark decides by size which dimensions it broadcasts.
 """
 
 from __future__ import annotations
@@ -50,27 +51,35 @@ def _date_keys(rows: DataFrame, dates: DataFrame) -> DataFrame:
     return key_lookup(rows, dates, {"date_time_iso": "data_hora"}, "id_data", spread=SPREAD if SPREAD in rows.columns else None)
 
 
-def keyed_fires(fires: DataFrame, dates: DataFrame, points: DataFrame, minutes: DataFrame) -> DataFrame:
-    """Detections with their three surrogate keys."""
-    rows = _date_keys(fires, dates)
+def placed_fires(fires: DataFrame, points: DataFrame) -> DataFrame:
+    """Detections with the key of their point in place of its columns."""
+    rows = fires.select("data_hora", *FIRE_POINT, *FIRE_MEASURES)
+    # Coordinates first, since they differ most and rows are sorted by the first key.
+    rows = key_lookup(rows, points, {c: c for c in reversed(FIRE_POINT)}, "id_local")
+    return rows.select("data_hora", "id_local", *FIRE_MEASURES)
+
+
+def _timed_fires(placed: DataFrame, dates: DataFrame, minutes: DataFrame) -> DataFrame:
     rows = key_lookup(
-        rows, minutes,
+        _date_keys(placed, dates), minutes,
         {"hora": F.hour("data_hora"), "minuto": F.minute("data_hora")},
         "id_horario", known_small=True,
     )
-    rows = rows.select("id_data", "id_horario", *FIRE_POINT, *FIRE_MEASURES)
-    # Coordinates first, since they differ most and rows are sorted by the first key.
-    rows = key_lookup(rows, points, {c: c for c in reversed(FIRE_POINT)}, "id_local")
     return rows.select(*FACT_KEYS, *FIRE_MEASURES)
 
 
+def keyed_fires(fires: DataFrame, dates: DataFrame, points: DataFrame, minutes: DataFrame) -> DataFrame:
+    """Detections with their three surrogate keys."""
+    return _timed_fires(placed_fires(fires, points), dates, minutes)
+
+
 def fact_fire(fires: DataFrame, dates: DataFrame, points: DataFrame, minutes: DataFrame) -> DataFrame:
     """Fire fact: one row per (date, point, minute) key triple, four measures.
 
     The dimensions must hold every timestamp and point of the detections.
     """
-    first = first_per_time_and_place(fires, FIRE_POINT, FIRE_MEASURES)
-    return keyed_fires(first, dates, points, minutes).select(*FCT_QUEIMADA.fieldNames())
+    first = first_per_time_and_place(placed_fires(fires, points), ["id_local"], FIRE_MEASURES)
+    return _timed_fires(first, dates, minutes).select(*FCT_QUEIMADA.fieldNames())
 
 
 def keyed_weather(weather: DataFrame, dates: DataFrame, places: DataFrame, hours: DataFrame) -> DataFrame:

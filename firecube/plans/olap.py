@@ -113,7 +113,8 @@ def _air_quality(wh: Warehouse, months: Sequence[int], region: str, by: Sequence
     w = _weather(wh, "id_data", "id_local", "id_horario", "co_ppb", "pm25_ugm3", "o3_ppb")
     dates = wh.dim_data.where(F.col("mes").isin(list(months)))
     places = wh.dim_local_clima.where(F.col("regiao_uf") == region)
-    dims = [(dates, "id_data", ["dia_ano"]), (places, "id_local", ["nome_municipio"])]
+    # Places first: they are few, so readings of other regions are gone before dates, which are many, are looked up.
+    dims = [(places, "id_local", ["nome_municipio"]), (dates, "id_data", ["dia_ano"])]
     if hours is not None:
         dims.append((wh.dim_horario_clima.where(F.col("hora").between(*hours)), "id_horario", ["hora"]))
     j = star_join(w, dims)

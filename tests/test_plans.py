@@ -58,3 +58,19 @@ def test_facts_shuffle_their_rows_once_per_large_lookup(spark, sf0001):
             assert _plan(build(clean(spark, sf0001), wh.dim_data, places, times)).count("Exchange hashpartitioning") == 4
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", size)
+
+
+def test_air_quality_drops_other_regions_before_dates_are_looked_up(spark, sf0001):
+    plan = olap.dice_air_quality(warehouse_for(spark, sf0001))._jdf.queryExecution().optimizedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join Inner" in line]
+    assert len(joins) == 2 and "id_data" in joins[0] and "id_local" in joins[1]   # the innermost comes last
+
+
+def test_fires_move_by_timestamp_with_the_key_of_their_point(spark, sf0001):
+    from firecube.plans.facts import fact_fire
+
+    wh = warehouse_for(spark, sf0001)
+    df = fact_fire(jobs.clean_fires_job(spark, sf0001), wh.dim_data, wh.dim_local_queimada, wh.dim_horario_queimada)
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    above, below = plan.split("RepartitionByExpression")
+    assert "latitude" not in above and "latitude" in below
