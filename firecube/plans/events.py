@@ -101,16 +101,23 @@ def detection_events(wh: Warehouse) -> DataFrame:
     rows = rows.where(F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180)).select(
         *FACT_KEYS, "id_municipio", "potencia_radiativa_fogo",
         cell_of(F.to_date("date_time_iso"), F.col("latitude"), F.col("longitude")).alias("cell"))
+    # Written once, since both the search for events and its result start from them.
+    rows = written(rows, "located-fires")
     return rows.join(cell_events(rows.select("cell").distinct()), "cell")
 
 
 def fire_events(detections: DataFrame) -> DataFrame:
-    """One row per event of ``detection_events``: first cell, last day, extent, fires and total power."""
-    cells = detections.groupBy("event", "cell", "id_municipio").agg(
+    """One row per event of ``detection_events``: first cell, last day, extent, fires and total power.
+
+    Places are counted as groups.  Each touches few municipalities, so an
+    event gathers no more than the distinct sets of them.
+    """
+    places = detections.groupBy("event", F.col("cell").bitwiseAND(0xFFFFFFFF).alias("place")).agg(
+        F.max("cell").alias("last"), F.sort_array(F.collect_set("id_municipio")).alias("towns"),
         F.count(F.lit(1)).alias("n"), F.sum("potencia_radiativa_fogo").alias("power"))
-    return cells.groupBy("event").agg(
-        F.max("cell").alias("_last"), F.countDistinct(F.col("cell").bitwiseAND(0xFFFFFFFF)).alias("n_celulas"),
-        F.countDistinct("id_municipio").alias("n_municipios"), F.sum("n").alias("count_focus"),
-        F.sum("power").alias("potencia_total")).select(
+    return places.groupBy("event").agg(
+        F.max("last").alias("_last"), F.count(F.lit(1)).alias("n_celulas"),
+        F.size(F.array_distinct(F.flatten(F.collect_set("towns")))).cast("bigint").alias("n_municipios"),
+        F.sum("n").alias("count_focus"), F.sum("power").alias("potencia_total")).select(
         _day(F.col("event")).alias("inicio"), _row(F.col("event")).alias("celula_i"), _column(F.col("event")).alias("celula_j"),
         _day(F.col("_last")).alias("fim"), "n_celulas", "n_municipios", "count_focus", "potencia_total")

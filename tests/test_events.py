@@ -79,3 +79,8 @@ def test_events_hold_every_located_fire_once(spark, sf0001):
     total = events.agg(F.sum("count_focus"), F.sum("potencia_total")).collect()
     assert_same_rows([tuple(total[0])], [tuple(placed.agg(F.count(F.lit(1)), F.sum("potencia_radiativa_fogo")).first())])
     assert events.select("inicio", "celula_i", "celula_j").distinct().count() == events.count()
+
+
+def test_fires_are_located_once(spark, sf0001):
+    found = detection_events(warehouse_for(spark, sf0001))
+    assert not any("dim_local_queimada" in f or "fct_queimada" in f for f in found.inputFiles())
