@@ -10,7 +10,7 @@ last.  If a move fails, the names that already moved go back.
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +19,7 @@ from firecube.plans.cleaning import clean_fires
 from firecube.plans.facts import FACT_KEYS, fact_fire
 from firecube.plans.incremental import append_dates, append_points, replace_rows
 from firecube.plans.maintenance import publish, table_location
-from firecube.plans.partials import FIRE_RESULTS, changed_rows, finish, fire_sums, merge_sums
+from firecube.plans.partials import FIRE_RESULTS, changed_rows, described_fires, finish, fire_sums, merge_sums
 from firecube.plans.schemas import FCT_QUEIMADA, FIRE_MEASURES, WAREHOUSE_TABLES
 from firecube.plans.views import VIEWS
 from firecube.plans.warehouse import Warehouse
@@ -51,6 +51,8 @@ def match_stored(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """``incoming`` fact rows with the stored measures of the same key triple in ``_old``, NULL where there is none."""
     old = stored.select(*[F.col(k).alias(f"_{k}") for k in FACT_KEYS], F.struct(*FIRE_MEASURES).alias("_old"))
     same_key = reduce(lambda a, b: a & b, [incoming[k].eqNullSafe(old[f"_{k}"]) for k in FACT_KEYS])
+    # A delivery is small beside the fact, so stored rows that it leaves alone go first, without a shuffle.
+    old = old.join(incoming.select(*FACT_KEYS), same_key, "left_semi")
     return incoming.join(old, same_key, "left").select(*incoming.columns, "_old")
 
 
@@ -86,7 +88,7 @@ def apply_delivery(spark: SparkSession, tables: Mapping[str, str], views: Mappin
 
     dates = extend("dim_data", append_dates(live.dim_data, fires))
     points = extend("dim_local_queimada", append_points(live.dim_local_queimada, live.dim_local_clima, states, municipalities, fires))
-    incoming = fact_fire(fires, dates, points, live.dim_horario_queimada).select(*FCT_QUEIMADA.fieldNames())
+    incoming = write(fact_fire(fires, dates, points, live.dim_horario_queimada), "delivered")
     found = write(match_stored(live.fct_queimada, incoming), "incoming")
     differs = F.col("_old").isNotNull() & ~F.struct(*FIRE_MEASURES).eqNullSafe(F.col("_old"))
     added["fct_queimada"], changed["fct_queimada"] = found.agg(F.count_if(F.col("_old").isNull()), F.count_if(differs)).first()
@@ -99,6 +101,11 @@ def apply_delivery(spark: SparkSession, tables: Mapping[str, str], views: Mappin
     rows = [(t, counts[t] + added[t], added[t], changed[t]) for t in WAREHOUSE_TABLES]
     results = {}
 
+    @cache
+    def described(part: str) -> DataFrame:
+        """All fires, or those that changed, with what the results group by; looked up once for all results."""
+        return write(described_fires(after, facts.withColumn("sign", F.lit(1)) if part == "all" else changed_rows(found)), f"{part}_fires")
+
     def refresh(view: str) -> DataFrame:
         """The new version of a stored result, from stored sums where there are some."""
         result = FIRE_RESULTS.get(view)
@@ -107,10 +114,10 @@ def apply_delivery(spark: SparkSession, tables: Mapping[str, str], views: Mappin
             return spark.table(views[view]) if spark.catalog.tableExists(views[view]) else keep(VIEWS[view](after), view)
         parts, names = {}, {"sums": f"{views[view]}_sums", "weather": f"{views[view]}_weather"}
         if spark.catalog.tableExists(names["sums"]):
-            change = fire_sums(after, changed_rows(found), result)
+            change = fire_sums(described("changed"), result)
             parts["sums"] = keep(merge_sums(spark.table(names["sums"]), change, result.groups), view, "_sums")
         else:
-            parts["sums"] = keep(fire_sums(after, facts.withColumn("sign", F.lit(1)), result), view, "_sums")
+            parts["sums"] = keep(fire_sums(described("all"), result), view, "_sums")
         if result.weather:
             stored = spark.catalog.tableExists(names["weather"])
             parts["weather"] = spark.table(names["weather"]) if stored else keep(result.weather(after), view, "_weather")

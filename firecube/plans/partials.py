@@ -81,12 +81,23 @@ FIRE_RESULTS = {
 }
 
 
-def fire_sums(wh: Warehouse, fires: DataFrame, result: FireResult) -> DataFrame:
-    """The sums of ``fires`` (fact rows with ``sign``, -1 for rows to take away) per group of a result."""
+def described_fires(wh: Warehouse, fires: DataFrame) -> DataFrame:
+    """``fires`` (fact rows with ``sign``, -1 for rows to take away) with all that results group by.
+
+    Fires without a place are left out; ``dated`` tells which have a date and time.
+    """
+    days = wh.dim_data.select("id_data", F.col("id_data").alias("_day"), "ano", "mes", "trimestre")
+    times = wh.dim_horario_queimada.select("id_horario", F.col("id_horario").alias("_time"), "id_horario_clima")
     rows = fires.join(wh.dim_local_queimada.select("id_local", "regiao_uf", "bioma", "id_local_clima", *PLACE), "id_local")
-    if result.dated:
-        rows = rows.join(wh.dim_data.select("id_data", "ano", "mes", "trimestre"), "id_data").join(
-            wh.dim_horario_queimada.select("id_horario", "id_horario_clima"), "id_horario")
+    rows = rows.join(days, "id_data", "left").join(times, "id_horario", "left")
+    groups = dict.fromkeys(g for r in FIRE_RESULTS.values() for g in r.groups)
+    measures = dict.fromkeys(r.measure for r in FIRE_RESULTS.values() if r.measure)
+    return rows.select(*groups, *measures, "sign", (F.col("_day").isNotNull() & F.col("_time").isNotNull()).alias("dated"))
+
+
+def fire_sums(described: DataFrame, result: FireResult) -> DataFrame:
+    """The sums of ``described_fires`` per group of a result."""
+    rows = described.where("dated") if result.dated else described
     value = F.col(result.measure) if result.measure else F.lit(None).cast("double")
     signed = {"n": F.lit(1), "n_values": F.when(value.isNotNull(), 1), "n_nan": F.when(F.isnan(value), 1), "total": F.nanvl(value, F.lit(0.0))}
     return rows.groupBy(*result.groups).agg(*[F.coalesce(F.sum(F.col("sign") * v), F.lit(0)).alias(c) for c, v in signed.items()])

@@ -90,3 +90,10 @@ def test_results_follow_corrections_from_sums(spark, sf0001, live):
         for view, query in VIEWS.items():
             assert_same_rows(*([tuple(r) for r in df.collect()] for df in (spark.table(views[view]), query(after))), view)
             assert spark.table(views[view]).dtypes == query(after).dtypes
+
+
+def test_results_share_one_lookup_of_the_fires(spark, live, monkeypatch):
+    calls, described = [], deliveries.described_fires
+    monkeypatch.setattr(deliveries, "described_fires", lambda *args: calls.append(args) or described(*args))
+    merge(spark, live, [fire(at(2031, 5, 1, 10, 0))])
+    assert len(calls) == 1
